@@ -8,9 +8,12 @@ write below ``spark.checkpoint.dir``; the load plans also accept explicit locati
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from starmart.plans import cleaning, dimensions, fact, lookups
+from starmart.operators import profile
+from starmart.plans import cleaning, dimensions, fact, lookups, quality, reports
 from starmart.sources.readers import read_feeds, read_raw, union_feeds
+from starmart.sources.schemas import RAW_TABLES
 
 
 class Export:
@@ -206,3 +209,184 @@ def fact_events(spark, source_dir):
 def rejected_events(spark, source_dir):
     """Events the fact drops, with the reason."""
     return fact.rejected_rows(Export(spark, source_dir).resolved())
+
+
+# -- text mappings --------------------------------------------------------------------
+
+def response_days(spark, source_dir):
+    """Distinct raw response-time texts with milliseconds and rounded days."""
+    return quality.response_days_map(Export(spark, source_dir).events())
+
+
+def parse_campaign_dates(spark, source_dir):
+    """Distinct raw campaign date texts with the parsed date."""
+    return quality.campaign_dates_map(read_raw(spark, source_dir, "campaigns"))
+
+
+def campaign_counters(spark, source_dir):
+    """Distinct raw planned-counter texts with their int value."""
+    return quality.campaign_counters_map(read_raw(spark, source_dir, "campaigns"))
+
+
+def marketing_place(spark, source_dir):
+    """Distinct raw team texts with the upper-cased team and place."""
+    return quality.marketing_place_map(read_raw(spark, source_dir, "campaigns"))
+
+
+def campaign_date_parts(spark, source_dir):
+    """Year, month and day of each clean campaign's start."""
+    return quality.campaign_date_parts(Export(spark, source_dir).clean_campaigns())
+
+
+# -- audits ---------------------------------------------------------------------------
+
+def _raw_tables(spark, source_dir) -> dict[str, DataFrame]:
+    ex = Export(spark, source_dir)
+    return {t: ex.raw(t) for t in RAW_TABLES}
+
+
+def row_count_audit(spark, source_dir):
+    """Rows per raw table and cleaned stage, stamped with the run date."""
+    ex = Export(spark, source_dir)
+    tables = {**{t: ex.raw(t) for t in RAW_TABLES},
+              "clean_users": ex.clean_users(), "clean_campaigns": ex.clean_campaigns()}
+    return profile.row_counts(tables).withColumn("run_date", F.current_date())
+
+
+def null_profile(spark, source_dir):
+    """NULL counts per column of every raw table."""
+    return profile.null_profile(_raw_tables(spark, source_dir))
+
+
+def data_quality_report(spark, source_dir):
+    """NULL and unparseable counts of the parsed raw columns."""
+    return quality.data_quality(_raw_tables(spark, source_dir))
+
+
+def duplicate_event_report(spark, source_dir):
+    """Exact repeated rows per event feed."""
+    return profile.duplicate_report(Export(spark, source_dir).feeds())
+
+
+def schema_report(spark, source_dir):
+    """Columns of the five dimensions and the fact."""
+    ex = Export(spark, source_dir)
+    tables = {
+        "dim_user": ex.dim_user(), "dim_country": ex.dim_country(), "dim_device": ex.dim_device(),
+        "dim_campaign": ex.dim_campaign(), "dim_marketing": ex.dim_marketing(),
+        "fact_events": _fact_shape(ex),
+    }
+    return profile.schema_report(spark, tables)
+
+
+def _fact_shape(ex: Export) -> DataFrame:
+    """The fact's columns and types without computing its key."""
+    rows = ex.fact_rows()
+    return rows.select(F.lit(None).cast("bigint").alias("fact_key"), *rows.columns)
+
+
+def preview_rows(spark, source_dir):
+    """The first ten fact rows by fact key."""
+    return Export(spark, source_dir).fact_events().where(F.col("fact_key") <= 10)
+
+
+# -- conflicts ------------------------------------------------------------------------
+
+def campaign_name_conflicts(spark, source_dir):
+    """Campaign ids with several clean names and the name kept."""
+    return quality.campaign_name_conflicts(Export(spark, source_dir).clean_campaigns())
+
+
+def user_id_conflicts(spark, source_dir):
+    """User numbers with several id texts and the text kept."""
+    return quality.user_id_conflicts(Export(spark, source_dir).clean_users())
+
+
+def state_timezone_conflicts(spark, source_dir):
+    """Country and state pairs with several timezones."""
+    return quality.state_timezone_conflicts(Export(spark, source_dir).dim_country())
+
+
+# -- reports --------------------------------------------------------------------------
+
+def campaign_funnel(spark, source_dir):
+    """Distinct users per funnel stage and rates, per campaign."""
+    return reports.campaign_funnel(Export(spark, source_dir).fact_rows())
+
+
+def campaign_event_counts(spark, source_dir):
+    """Fact rows, done rows and users per campaign and type."""
+    return reports.campaign_event_counts(Export(spark, source_dir).fact_rows())
+
+
+def daily_event_counts(spark, source_dir):
+    """Events per date and type before matching."""
+    return reports.daily_event_counts(Export(spark, source_dir).clean_events())
+
+
+def monthly_campaign_activity(spark, source_dir):
+    """Fact activity by campaign start month."""
+    return reports.monthly_campaign_activity(Export(spark, source_dir).fact_rows())
+
+
+def team_performance(spark, source_dir):
+    """Done events per marketing team."""
+    ex = Export(spark, source_dir)
+    return reports.team_performance(ex.fact_rows(), ex.dim_marketing())
+
+
+def country_engagement(spark, source_dir):
+    """Engagement per country and state."""
+    return reports.country_engagement(Export(spark, source_dir).fact_rows())
+
+
+def device_engagement(spark, source_dir):
+    """Engagement per device type."""
+    return reports.device_engagement(Export(spark, source_dir).fact_rows())
+
+
+def response_time_stats(spark, source_dir):
+    """Response-time summary per type."""
+    return reports.response_time_stats(Export(spark, source_dir).fact_rows())
+
+
+def top_campaigns_by_clicks(spark, source_dir):
+    """Top ten campaigns by distinct clicking users."""
+    return reports.top_campaigns_by_clicks(Export(spark, source_dir).fact_rows())
+
+
+def top_users_by_engagement(spark, source_dir):
+    """Top hundred users by done opens and clicks."""
+    return reports.top_users_by_engagement(Export(spark, source_dir).fact_rows())
+
+
+def unsubscribed_users(spark, source_dir):
+    """Users with a done unsubscribe."""
+    return reports.unsubscribed_users(Export(spark, source_dir).fact_rows())
+
+
+def never_engaged_users(spark, source_dir):
+    """Users sent mail who never opened or clicked."""
+    return reports.never_engaged_users(Export(spark, source_dir).fact_rows())
+
+
+def campaign_target_vs_actual(spark, source_dir):
+    """Planned against done events per looked-up campaign."""
+    ex = Export(spark, source_dir)
+    return reports.campaign_target_vs_actual(ex.campaign_lookup(), ex.dim_campaign(), ex.fact_rows())
+
+
+def late_event_report(spark, source_dir):
+    """Early, late and undated events per campaign."""
+    ex = Export(spark, source_dir)
+    return reports.late_event_report(ex.clean_events(), ex.campaign_lookup())
+
+
+def user_first_last_event(spark, source_dir):
+    """First and last event per user number."""
+    return reports.user_first_last_event(Export(spark, source_dir).clean_events())
+
+
+def cohort_open_retention(spark, source_dir):
+    """Monthly first-send cohorts and their open share by month offset."""
+    return reports.cohort_open_retention(Export(spark, source_dir).clean_events())
