@@ -11,9 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.operators import profile
-from starmart.plans import cleaning, dimensions, fact, lookups, quality, reports
+from starmart.plans import (
+    cleaning, dimensions, fact, history, identity, literal, loads, lookups, quality, reports, sketches,
+)
 from starmart.sources.readers import read_feeds, read_raw, union_feeds
 from starmart.sources.schemas import RAW_TABLES
+from starmart.sources.store import read_table, scratch_path, write_table
+from starmart.streaming import feeds as streams
 
 
 class Export:
@@ -66,8 +70,7 @@ class Export:
         return self._get("dim_marketing", lambda: dimensions.dim_marketing(self.clean_campaigns()))
 
     def user_lookup(self) -> DataFrame:
-        return self._get("user_lookup", lambda: lookups.user_lookup(
-            self.clean_users(), self.dim_user(), self.dim_country(), self.dim_device()))
+        return self._get("user_lookup", lambda: lookups.user_lookup_from_clean(self.clean_users()))
 
     def campaign_lookup(self) -> DataFrame:
         return self._get("campaign_lookup", lambda: lookups.campaign_lookup(
@@ -76,7 +79,7 @@ class Export:
     def resolved(self, extra: tuple[str, ...] = ()) -> DataFrame:
         def build():
             events = self.clean_events() if not extra else cleaning.clean_events(
-                union_feeds(self.feeds(), feed_column="feed")).select(*fact.EVENT_COLUMNS, *extra)
+                union_feeds(self.feeds(), feed_column="feed"), keep=extra)
             return fact.resolve_events(events, self.user_lookup(), self.campaign_lookup(), extra)
         return self._get(f"resolved:{extra}", build)
 
@@ -390,3 +393,118 @@ def user_first_last_event(spark, source_dir):
 def cohort_open_retention(spark, source_dir):
     """Monthly first-send cohorts and their open share by month offset."""
     return reports.cohort_open_retention(Export(spark, source_dir).clean_events())
+
+
+# -- parity, sketches, history, identity ----------------------------------------------
+
+def fact_events_literal(spark, source_dir):
+    """The fact exactly as the original job's joins and casts produce it."""
+    ex = Export(spark, source_dir)
+    users = literal.literal_user_lookup(ex.raw("users"), ex.dim_user(), ex.dim_country(), ex.dim_device())
+    campaigns = literal.literal_campaign_lookup(ex.raw("campaigns"), ex.dim_campaign(), ex.dim_marketing())
+    return literal.fact_events_literal(ex.events(), users, campaigns)
+
+
+def approx_distinct_users_per_campaign(spark, source_dir):
+    """Estimated distinct users per campaign."""
+    return sketches.approx_distinct_users(Export(spark, source_dir).clean_events())
+
+
+def response_time_percentiles(spark, source_dir):
+    """Approximate response-day percentiles per type."""
+    return sketches.response_time_percentiles(Export(spark, source_dir).fact_rows())
+
+
+def heavy_campaigns(spark, source_dir):
+    """Campaigns with at least one percent of sent rows."""
+    return sketches.heavy_campaigns(read_raw(spark, source_dir, "sent_events"))
+
+
+def scd2_user_dimension(spark, source_dir):
+    """Versioned user history."""
+    return history.scd2_user_dimension(read_raw(spark, source_dir, "users"))
+
+
+def user_identity_groups(spark, source_dir):
+    """User ids grouped by shared e-mail."""
+    return identity.user_identity_groups(read_raw(spark, source_dir, "users"))
+
+
+# -- loads ----------------------------------------------------------------------------
+
+def _raw_inputs(spark, source_dir):
+    ex = Export(spark, source_dir)
+    return ex.raw("users"), ex.raw("campaigns"), ex.feeds()
+
+
+def build_warehouse(spark, source_dir):
+    """Full load into a new warehouse folder below the shared checkpoint folder."""
+    users, campaigns, feeds = _raw_inputs(spark, source_dir)
+    return loads.build_warehouse(users, campaigns, feeds, scratch_path(spark, "warehouse"))
+
+
+def load_user_dimensions(spark, source_dir):
+    """Users flow of the load."""
+    return loads.load_user_dimensions(read_raw(spark, source_dir, "users"), scratch_path(spark, "warehouse"))
+
+
+def load_campaign_dimensions(spark, source_dir):
+    """Campaign flow of the load."""
+    return loads.load_campaign_dimensions(read_raw(spark, source_dir, "campaigns"),
+                                          scratch_path(spark, "warehouse"))
+
+
+def load_event_fact(spark, source_dir):
+    """Event flow of the load, after storing the dimensions it reads."""
+    users, campaigns, feeds = _raw_inputs(spark, source_dir)
+    warehouse = scratch_path(spark, "warehouse")
+    loads.load_user_dimensions(users, warehouse)
+    loads.load_campaign_dimensions(campaigns, warehouse)
+    return loads.load_event_fact(feeds, users, campaigns, warehouse)
+
+
+# -- streaming ------------------------------------------------------------------------
+
+def stream_dedup_events(spark, source_dir):
+    """Streamed feeds without re-delivered copies; returns the output table."""
+    out = scratch_path(spark, "stream-dedup")
+    streams.dedup_events(streams.feed_streams(spark, source_dir), f"{out}/rows", f"{out}/checkpoint").awaitTermination()
+    return streams.read_stream_output(spark, f"{out}/rows")
+
+
+def stream_event_fact(spark, source_dir):
+    """Streamed feeds resolved against stored lookups; returns the fact rows appended."""
+    ex = Export(spark, source_dir)
+    out = scratch_path(spark, "stream-fact")
+    write_table(ex.user_lookup(), f"{out}/user_lookup")
+    write_table(ex.campaign_lookup(), f"{out}/campaign_lookup")
+    queries = streams.event_fact(
+        streams.feed_streams(spark, source_dir), read_table(spark, f"{out}/user_lookup"),
+        read_table(spark, f"{out}/campaign_lookup"), f"{out}/fact", f"{out}/rejects", f"{out}/checkpoint")
+    for q in queries:
+        q.awaitTermination()
+    return streams.read_stream_output(spark, f"{out}/fact")
+
+
+def stream_daily_event_counts(spark, source_dir):
+    """Running per-day counts over the streamed feeds; returns the current table."""
+    out = scratch_path(spark, "stream-daily")
+    streams.daily_event_counts(streams.feed_streams(spark, source_dir), f"{out}/counts",
+                               f"{out}/checkpoint").awaitTermination()
+    return read_table(spark, f"{out}/counts")
+
+
+def stream_user_upsert(spark, source_dir):
+    """User dimension kept current from streamed snapshots; returns the stored table."""
+    out = scratch_path(spark, "stream-users")
+    streams.user_upsert(streams.user_stream(spark, source_dir), f"{out}/warehouse",
+                        f"{out}/checkpoint").awaitTermination()
+    return loads.stored(spark, f"{out}/warehouse", "dim_user")
+
+
+def rejected_event_summary(spark, source_dir):
+    """Rejected events per feed and reason."""
+    ex = Export(spark, source_dir)
+    resolved = ex.resolved(extra=("feed",))
+    events = union_feeds(ex.feeds(), feed_column="feed")
+    return fact.rejected_summary(fact.rejected_rows(resolved, extra=("feed",)), events)

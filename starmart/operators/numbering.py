@@ -7,9 +7,11 @@ row takes its position inside its range.  Per-range row counts -- one row per
 partition, so their size is bounded by the partition count, not the data -- give each
 range its offset.
 
-Both passes must see the same ranges, so the ranged rows are checkpointed to the
-shared checkpoint folder first; a lost executor then re-reads them instead of
-re-sampling the ranges.
+Both passes must see the same ranges, so the ranged rows -- with their range id and
+position stored as columns -- are written once to a new folder below the shared
+checkpoint folder and read back; a lost executor then re-reads files instead of
+re-sampling the ranges.  (``DataFrame.checkpoint`` would compute the plan twice: once
+to count it and once to write it.)
 """
 
 from __future__ import annotations
@@ -19,7 +21,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmart.sources.store import shared_dir
+from starmart.sources.store import scratch_path
 
 _POSITION_BITS = 33  # monotonically_increasing_id keeps the row position in its low 33 bits
 
@@ -32,14 +34,15 @@ def number_rows(df: DataFrame, order: Sequence[Column], name: str, start: int =
     The column is added first; the other columns keep their order.
     """
     spark = df.sparkSession
-    shared_dir(spark)
     ranged = df.repartitionByRange(partitions, *order) if partitions else df.repartitionByRange(*order)
     staged = (
         ranged.sortWithinPartitions(*order)
         .withColumn("_range", F.spark_partition_id())
         .withColumn("_pos", F.monotonically_increasing_id().bitwiseAND((1 << _POSITION_BITS) - 1))
-        .checkpoint(eager=True)
     )
+    cut = scratch_path(spark, f"numbered-{name}")
+    staged.write.parquet(cut)
+    staged = spark.read.parquet(cut)
     before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
         staged.groupBy("_range")

@@ -76,8 +76,11 @@ def clean_campaigns(campaigns: DataFrame) -> DataFrame:
     return require_not_null(earliest, ["campaign_id"])
 
 
-def clean_events(events: DataFrame) -> DataFrame:
-    """Typed events: bigint user id and response time, int status, parsed date, days."""
+def clean_events(events: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Typed events: bigint user id and response time, int status, parsed date, days.
+
+    ``keep`` names extra columns (such as the source feed) to pass through unchanged.
+    """
     typed = events.select(
         "campaign_id",
         "course_campaign_name",
@@ -89,6 +92,7 @@ def clean_events(events: DataFrame) -> DataFrame:
         "event_type",
         "marketing_product",
         int_text("user_response_time").alias("user_response_time"),
+        *keep,
     )
     return typed.withColumn("user_response_time_in_days", response_days("user_response_time"))
 
@@ -138,3 +142,5 @@ SELECT {', '.join(EVENT_COLS)} FROM (
   SELECT *, row_number() OVER (PARTITION BY campaign_id, user_id ORDER BY campaign_date ASC NULLS FIRST,
     {q.ties(EVENT_COLS, ('campaign_id', 'user_id'))}) AS rn
   FROM clean_events WHERE user_id IS NOT NULL AND campaign_id IS NOT NULL) WHERE rn = 1"""
+
+DISTINCT_EVENTS_SQL = f"SELECT DISTINCT * FROM {q.FEED_UNION}"

@@ -159,3 +159,41 @@ FROM clean_events e
 LEFT JOIN users_by_number u ON e.user_id = u.user_number
 LEFT JOIN campaign_lookup c ON e.campaign_id = c.campaign_id
 WHERE u.user_number IS NULL OR c.campaign_id IS NULL"""
+
+
+def rejected_summary(rejected: DataFrame, events: DataFrame, feed: str = "feed") -> DataFrame:
+    """Rejected rows per (feed, reason) and their share of the feed's rows.
+
+    ``rejected`` and ``events`` both carry the ``feed`` column naming the source table.
+    """
+    totals = events.groupBy(feed).agg(F.count(F.lit(1)).alias("_total"))
+    counts = rejected.groupBy(feed, "reject_reason").agg(F.count(F.lit(1)).alias("rejected"))
+    return counts.join(totals, feed).select(
+        feed, "reject_reason", "rejected", (F.col("rejected") / F.col("_total")).alias("share")
+    )
+
+
+def _summary_sql() -> str:
+    from starmart.sources.schemas import FEEDS
+    tagged = " UNION ALL ".join(f"SELECT *, '{f}' AS feed FROM {f}" for f in FEEDS)
+    events = q.CLEAN_EVENTS_CTE.replace(q.FEED_UNION, f"({tagged})").replace(
+        "user_response_time_in_days\n  FROM", "user_response_time_in_days, feed\n  FROM").replace(
+        "AS user_response_time\n    FROM", "AS user_response_time, feed\n    FROM")
+    resolved = RESOLVED_CTE.replace(q.CLEAN_EVENTS_CTE, events)
+    return f"""WITH {resolved},
+totals AS (SELECT feed, count(*) AS total FROM clean_events GROUP BY feed)
+SELECT e.feed, CASE WHEN u.user_number IS NULL THEN '{UNKNOWN_USER}' ELSE '{UNKNOWN_CAMPAIGN}' END AS reject_reason,
+  count(*) AS rejected, count(*) / any_value(t.total) AS share
+FROM clean_events e
+LEFT JOIN users_by_number u ON e.user_id = u.user_number
+LEFT JOIN campaign_lookup c ON e.campaign_id = c.campaign_id
+JOIN totals t ON t.feed = e.feed
+WHERE u.user_number IS NULL OR c.campaign_id IS NULL
+GROUP BY 1, 2"""
+
+
+REJECTED_EVENT_SUMMARY_SQL = _summary_sql()
+
+FACT_ROWS_SQL = f"WITH {FACT_ROWS_CTE} SELECT * FROM fact_rows"
+
+PREVIEW_ROWS_SQL = f"WITH {FACT_EVENTS_CTE} SELECT * FROM fact_events WHERE fact_key <= 10"

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.functions import int_text
+from starmart.functions import concat_key, int_text, stable_key
 from starmart.operators.dedup import keep_first
 from starmart.plans import duckdb_sql as q
 from starmart.plans.dimensions import DIM_MARKETING_CTE
@@ -46,6 +46,28 @@ def user_lookup(clean_users: DataFrame, dim_user: DataFrame, dim_country: DataFr
     )
 
 
+def user_lookup_from_clean(clean_users: DataFrame) -> DataFrame:
+    """The user lookup when the three dimensions are built from these same clean users.
+
+    Each key is then a function of the clean row itself -- the dimension row matching
+    the user is built from that row -- so no join is needed: ``user_key`` and
+    ``country_key`` are the same text keys, ``device_key`` the same digest, and the
+    country join matches exactly when the country is not NULL (the state never is).
+    The result equals :func:`user_lookup` over freshly built dimensions, with one pass
+    over clean users instead of four.
+    """
+    return clean_users.where(F.col("user_country").isNotNull()).select(
+        concat_key("user_id", "user_name").alias("user_key"),
+        concat_key("user_country", "user_state").alias("country_key"),
+        stable_key("user_device_type").alias("device_key"),
+        "user_id",
+        "user_name",
+        "user_country",
+        "user_state",
+        "user_device_type",
+    )
+
+
 def users_by_number(user_lookup: DataFrame) -> DataFrame:
     """The lookup keyed by the numeric user id the events carry.
 

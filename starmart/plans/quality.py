@@ -184,3 +184,15 @@ DUPLICATE_EVENT_REPORT_SQL = " UNION ALL ".join(
   sum(n) - count(*) AS extra_copies, count(*) FILTER (WHERE n > 1) AS repeated_rows
 FROM (SELECT count(*) AS n FROM {feed} GROUP BY {', '.join(EVENT_RAW_COLUMNS)})""" for feed in FEEDS
 )
+
+
+def _null_profile_sql() -> str:
+    from starmart.sources.schemas import RAW_TABLES
+    return " UNION ALL ".join(
+        f"SELECT '{t}' AS table_name, '{c}' AS column_name, count(*) AS row_count, "
+        f"count(*) FILTER (WHERE {c} IS NULL) AS null_count FROM {t}"
+        for t, schema in RAW_TABLES.items() for c in schema.names
+    )
+
+
+NULL_PROFILE_SQL = _null_profile_sql()

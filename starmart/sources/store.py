@@ -73,6 +73,12 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath, jvm
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` names an existing plain file (not a folder)."""
+    fs, hpath, _ = _fs(spark, path)
+    return bool(fs.exists(hpath)) and not fs.getFileStatus(hpath).isDirectory()
+
+
 def snapshots(spark: SparkSession, table: str) -> list[Snapshot]:
     """All snapshot folders of a table, committed or not, in commit order."""
     fs, root, jvm = _fs(spark, table)
