@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from starmart.operators import profile
 from starmart.plans import (
-    cleaning, dimensions, fact, history, identity, literal, loads, lookups, quality, reports, sketches,
+    cleaning, dimensions, fact, history, identity, literal, loads, lookups, propensity, quality, reports,
+    sketches,
 )
 from starmart.sources.readers import read_feeds, read_raw, union_feeds
 from starmart.sources.schemas import RAW_TABLES
@@ -508,3 +509,8 @@ def rejected_event_summary(spark, source_dir):
     resolved = ex.resolved(extra=("feed",))
     events = union_feeds(ex.feeds(), feed_column="feed")
     return fact.rejected_summary(fact.rejected_rows(resolved, extra=("feed",)), events)
+
+
+def unsubscribe_propensity(spark, source_dir):
+    """Learned unsubscribe score per user in the fact."""
+    return propensity.unsubscribe_propensity(Export(spark, source_dir).fact_rows())

@@ -164,10 +164,11 @@ DATA_QUALITY_REPORT_SQL = " UNION ALL ".join(
 )
 
 CAMPAIGN_NAME_CONFLICTS_SQL = f"""WITH {q.CLEAN_CAMPAIGNS_CTE}
-SELECT campaign_id, count(*) AS names,
-  arg_min(course_campaign_name, (campaign_start_date IS NULL, campaign_start_date,
-    course_campaign_name IS NULL, course_campaign_name)) AS kept_name
-FROM clean_campaigns GROUP BY campaign_id HAVING count(*) >= 2"""
+SELECT campaign_id, count(*) AS names, any_value(course_campaign_name) FILTER (WHERE rn = 1) AS kept_name
+FROM (SELECT *, row_number() OVER (PARTITION BY campaign_id
+        ORDER BY campaign_start_date ASC NULLS LAST, course_campaign_name ASC NULLS LAST) AS rn
+      FROM clean_campaigns)
+GROUP BY campaign_id HAVING count(*) >= 2"""
 
 USER_ID_CONFLICTS_SQL = f"""WITH {q.CLEAN_USERS_CTE}
 SELECT user_number, count(DISTINCT user_id) AS id_texts, min(user_id) AS kept_id
