@@ -86,7 +86,8 @@ class Export:
 
     def fact_rows(self) -> DataFrame:
         """Matched fact rows without the key: the input of every fact report."""
-        return self._get("fact_rows", lambda: fact.fact_rows(self.resolved()))
+        return self._get("fact_rows", lambda: fact.fact_rows(fact.match_events(
+            self.clean_events(), self.user_lookup(), self.campaign_lookup())))
 
     def fact_events(self) -> DataFrame:
         return self._get("fact_events", lambda: fact.number_fact(self.fact_rows()))

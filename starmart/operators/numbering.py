@@ -34,9 +34,14 @@ def number_rows(df: DataFrame, order: Sequence[Column], name: str, start: int =
     The column is added first; the other columns keep their order.
     """
     spark = df.sparkSession
-    ranged = df.repartitionByRange(partitions, *order) if partitions else df.repartitionByRange(*order)
+    # Exact copies share every sort value, so no range bound could split a huge group of
+    # them; a random last tie-breaker spreads them.  Copies are interchangeable, so which
+    # copy gets which number does not change the numbered table.
+    full = [*order, F.col("_copy")]
+    spread = df.withColumn("_copy", F.rand(seed=17))
+    ranged = spread.repartitionByRange(partitions, *full) if partitions else spread.repartitionByRange(*full)
     staged = (
-        ranged.sortWithinPartitions(*order)
+        ranged.sortWithinPartitions(*full)
         .withColumn("_range", F.spark_partition_id())
         .withColumn("_pos", F.monotonically_increasing_id().bitwiseAND((1 << _POSITION_BITS) - 1))
     )

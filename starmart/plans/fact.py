@@ -34,32 +34,41 @@ FACT_COLUMNS = (
 )
 
 
+# NULL join keys never match; salting them spreads such rows over this many shuffle
+# partitions instead of sending all of them to the one partition NULL hashes to.
+NULL_KEY_SPREAD = 1024
+
+
+def _lookup_columns(user_lookup: DataFrame, campaign_lookup: DataFrame) -> tuple[DataFrame, DataFrame]:
+    users = users_by_number(user_lookup).select(
+        *[F.col(c).alias(f"u_{c}") for c in ("user_number", "user_key", "country_key", "device_key",
+                                              "user_name", "user_country", "user_state", "user_device_type")]
+    )
+    camps = campaign_lookup.select(*[F.col(c).alias(f"c_{c}") for c in campaign_lookup.columns])
+    return users, camps
+
+
+def _salted(key: Column, salt: Column) -> Column:
+    """Join key (key, 0) for a present key, (NULL, salt) for a missing one."""
+    return F.struct(key.alias("key"), F.when(key.isNull(), salt).otherwise(F.lit(0)).alias("salt"))
+
+
 def resolve_events(clean_events: DataFrame, user_lookup: DataFrame, campaign_lookup: DataFrame,
                    extra: tuple[str, ...] = ()) -> DataFrame:
     """Each event with its lookup columns (prefixed ``u_`` / ``c_``) and ``reject_reason``.
 
     ``reject_reason`` is NULL for a matched event, else 'unknown_user' (NULL id, or no
     lookup row with that number) before 'unknown_campaign'.  ``extra`` names further
-    event columns to carry along (such as the source feed).
+    event columns to carry along (such as the source feed).  One pass of two left
+    joins; events whose key is NULL are salted so they spread over many tasks.
     """
-    users = users_by_number(user_lookup).select(
-        *[F.col(c).alias(f"u_{c}") for c in ("user_number", "user_key", "country_key", "device_key",
-                                              "user_name", "user_country", "user_state", "user_device_type")]
-    )
-    camps = campaign_lookup.select(*[F.col(c).alias(f"c_{c}") for c in campaign_lookup.columns])
+    users, camps = _lookup_columns(user_lookup, campaign_lookup)
     events = clean_events.select(*EVENT_COLUMNS, *extra)
-
-    no_user_id = events.where(F.col("user_id").isNull())
-    by_user = events.where(F.col("user_id").isNotNull()).join(
-        users, F.col("user_id") == F.col("u_user_number"), "left"
-    )
-    no_campaign_id = by_user.where(F.col("campaign_id").isNull())
-    by_campaign = by_user.where(F.col("campaign_id").isNotNull()).join(
-        camps, F.col("campaign_id") == F.col("c_campaign_id"), "left"
-    )
-    resolved = by_campaign.unionByName(no_campaign_id, allowMissingColumns=True).unionByName(
-        no_user_id, allowMissingColumns=True
-    )
+    salt = F.pmod(F.xxhash64(*EVENT_COLUMNS), F.lit(NULL_KEY_SPREAD)) + 1
+    by_user = events.join(
+        users, _salted(F.col("user_id"), salt) == _salted(F.col("u_user_number"), F.lit(0)), "left")
+    resolved = by_user.join(
+        camps, _salted(F.col("campaign_id"), salt) == _salted(F.col("c_campaign_id"), F.lit(0)), "left")
     reason = (
         F.when(F.col("u_user_number").isNull(), F.lit(UNKNOWN_USER))
         .when(F.col("c_campaign_id").isNull(), F.lit(UNKNOWN_CAMPAIGN))
@@ -67,6 +76,19 @@ def resolve_events(clean_events: DataFrame, user_lookup: DataFrame, campaign_loo
     return resolved.withColumn("reject_reason", reason)
 
 
+def match_events(clean_events: DataFrame, user_lookup: DataFrame, campaign_lookup: DataFrame) -> DataFrame:
+    """The matched events only, by inner joins, in the shape of :func:`resolve_events`.
+
+    Inner joins let Spark drop NULL keys before the shuffle, so this is the cheaper
+    path when the rejects are not needed.
+    """
+    users, camps = _lookup_columns(user_lookup, campaign_lookup)
+    events = clean_events.select(*EVENT_COLUMNS)
+    matched = events.join(users, F.col("user_id") == F.col("u_user_number")).join(
+        camps, F.col("campaign_id") == F.col("c_campaign_id"))
+    return matched.withColumn("reject_reason", F.lit(None).cast("string"))
+
+
 def fact_rows(resolved: DataFrame) -> DataFrame:
     """The matched events as fact rows, without the fact key."""
     start = F.col("c_course_campaign_start_date")
@@ -113,7 +135,7 @@ def number_fact(rows: DataFrame, start: int = 1) -> DataFrame:
 
 def fact_events(clean_events: DataFrame, user_lookup: DataFrame, campaign_lookup: DataFrame) -> DataFrame:
     """The conformed fact: at most one row per event, numbered 1..n."""
-    return number_fact(fact_rows(resolve_events(clean_events, user_lookup, campaign_lookup)))
+    return number_fact(fact_rows(match_events(clean_events, user_lookup, campaign_lookup)))
 
 
 def rejected_events(clean_events: DataFrame, user_lookup: DataFrame, campaign_lookup: DataFrame) -> DataFrame:

@@ -100,3 +100,13 @@ def test_store_commits_appends_once_and_ignores_partial_writes(spark):
     write_table(spark.range(7, 8), table)
     assert [r.id for r in read_table(spark, table).collect()] == [7]
     assert [s.number for s in snapshots(spark, table)] == [1, 2, 9, 10]
+
+
+def test_number_rows_spreads_a_huge_group_of_copies(spark):
+    copies = spark.range(4000).select(F.lit("same").alias("v"))
+    others = spark.range(2000).select(F.col("id").cast("string").alias("v"))
+    df = copies.unionByName(others)
+    numbered = number_rows(df, [F.col("v").asc()], "key", partitions=8)
+    got = numbered.orderBy("key").collect()
+    assert [r.key for r in got] == list(range(1, 6001))
+    assert [r.v for r in got] == sorted(["same"] * 4000 + [str(i) for i in range(2000)])
