@@ -515,3 +515,13 @@ def rejected_event_summary(spark, source_dir):
 def unsubscribe_propensity(spark, source_dir):
     """Learned unsubscribe score per user in the fact."""
     return propensity.unsubscribe_propensity(Export(spark, source_dir).fact_rows())
+
+
+def user_key_collisions(spark, source_dir):
+    """User keys shared by several user ids."""
+    return quality.user_key_collisions(Export(spark, source_dir).dim_user())
+
+
+def feed_type_mismatches(spark, source_dir):
+    """Event types that disagree with the feed they arrived in."""
+    return quality.feed_type_mismatches(Export(spark, source_dir).feeds())

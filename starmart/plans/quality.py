@@ -197,3 +197,53 @@ def _null_profile_sql() -> str:
 
 
 NULL_PROFILE_SQL = _null_profile_sql()
+
+
+def user_key_collisions(dim_user: DataFrame) -> DataFrame:
+    """User keys shared by several user ids, as '<id>_<name>' allows ('1_2' + '3', '1' + '2_3')."""
+    per_key = dim_user.groupBy("user_key").agg(
+        F.count(F.lit(1)).alias("user_ids"), F.min("user_id").alias("first_id"), F.max("user_id").alias("last_id")
+    )
+    return per_key.where(F.col("user_ids") >= 2)
+
+
+def feed_type_mismatches(feeds: Mapping[str, DataFrame]) -> DataFrame:
+    """Per feed: rows whose own event type names the feed's stage, another stage, or none.
+
+    The event type is taken from the row, not from the feed it arrived in, so these
+    counts show how far the two disagree.
+    """
+    from starmart.functions import event_kind
+    from starmart.sources.schemas import EVENT_KINDS
+    parts = []
+    for feed, df in feeds.items():
+        stage = feed.removesuffix("_events")
+        kind = event_kind("event_type")
+        parts.append(df.agg(
+            F.count(F.lit(1)).alias("row_count"),
+            F.count_if(kind == stage).alias("matching"),
+            F.count_if(kind.isin(*EVENT_KINDS) & (kind != stage)).alias("other_stage"),
+            F.count_if(kind.isNotNull() & ~kind.isin(*EVENT_KINDS)).alias("unknown_type"),
+            F.count_if(kind.isNull()).alias("null_type"),
+        ).select(F.lit(feed).alias("feed"), "*"))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+USER_KEY_COLLISIONS_SQL = f"""WITH {q.CLEAN_USERS_CTE}
+SELECT concat_ws('_', user_id, user_name) AS user_key, count(*) AS user_ids, min(user_id) AS first_id,
+  max(user_id) AS last_id
+FROM clean_users GROUP BY 1 HAVING count(*) >= 2"""
+
+FEED_TYPE_MISMATCHES_SQL = " UNION ALL ".join(
+    f"""SELECT '{feed}' AS feed, count(*) AS row_count,
+  count(*) FILTER (WHERE lower(trim(event_type)) = '{feed.removesuffix('_events')}') AS matching,
+  count(*) FILTER (WHERE lower(trim(event_type)) IN ('sent', 'open', 'click', 'unsubscribe')
+                   AND lower(trim(event_type)) <> '{feed.removesuffix('_events')}') AS other_stage,
+  count(*) FILTER (WHERE event_type IS NOT NULL
+                   AND lower(trim(event_type)) NOT IN ('sent', 'open', 'click', 'unsubscribe')) AS unknown_type,
+  count(*) FILTER (WHERE event_type IS NULL) AS null_type
+FROM {feed}""" for feed in FEEDS
+)

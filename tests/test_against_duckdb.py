@@ -64,6 +64,8 @@ STATEMENTS = {
     "stream_daily_event_counts": reports.DAILY_EVENT_COUNTS_SQL,
     "stream_dedup_events": cleaning.DISTINCT_EVENTS_SQL,
     "stream_user_upsert": dimensions.DIM_USER_SQL,
+    "user_key_collisions": quality.USER_KEY_COLLISIONS_SQL,
+    "feed_type_mismatches": quality.FEED_TYPE_MISMATCHES_SQL,
 }
 
 

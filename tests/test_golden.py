@@ -119,3 +119,15 @@ def test_literal_fact_multiplies_rows_like_the_original(export):
     assert all(r.user_response_time_in_days is None for r in unsub)
     assert {(r.campaign_year, r.campaign_month, r.campaign_date) for r in unsub} == {
         (2024, 4, 2), (None, None, None)}
+
+
+def test_user_key_collisions_are_reported(spark):
+    from starmart.plans import quality
+    # Made-up users whose id and name texts join to the same key.
+    users = spark.createDataFrame([
+        ("1_2", "3", "a@example.com", "US", "TX", "CST", 5, "mobile"),
+        ("1", "2_3", "b@example.com", "US", "TX", "CST", 5, "mobile"),
+        ("7", "x", "c@example.com", "US", "TX", "CST", 5, "mobile"),
+    ], USERS_SCHEMA)
+    got = quality.user_key_collisions(dimensions.dim_user(cleaning.clean_users(users))).collect()
+    assert [tuple(r) for r in got] == [("1_2_3", 2, "1", "1_2")]
