@@ -157,6 +157,16 @@ def clean_events(spark, source_dir):
     return Export(spark, source_dir).clean_events()
 
 
+def keep_earliest(spark, source_dir):
+    """Earliest typed row per (campaign id, name), before the id is required."""
+    return cleaning.keep_earliest(read_raw(spark, source_dir, "campaigns"))
+
+
+def sql_over_view(spark, source_dir):
+    """The event measures the fact keeps, selected by SQL over the clean events."""
+    return fact.event_measures(Export(spark, source_dir).clean_events())
+
+
 def filter_campaign_duration(spark, source_dir):
     """Clean campaigns lasting exactly 14 days."""
     return cleaning.filter_campaign_duration(Export(spark, source_dir).clean_campaigns())

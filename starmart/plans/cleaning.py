@@ -66,14 +66,21 @@ def typed_campaigns(campaigns: DataFrame) -> DataFrame:
     )
 
 
-def clean_campaigns(campaigns: DataFrame) -> DataFrame:
-    """One typed row per (campaign id, name): earliest start, NULL first; id required."""
-    earliest = keep_first(
+def keep_earliest(campaigns: DataFrame) -> DataFrame:
+    """One typed row per (campaign id, name), NULLs as values: earliest start, NULL first.
+
+    An unparseable start therefore wins; ties go to the other columns ascending, NULL last.
+    """
+    return keep_first(
         typed_campaigns(campaigns),
         ["campaign_id", "course_campaign_name"],
         [F.col("campaign_start_date").asc_nulls_first()],
     )
-    return require_not_null(earliest, ["campaign_id"])
+
+
+def clean_campaigns(campaigns: DataFrame) -> DataFrame:
+    """One typed row per (campaign id, name): earliest start, NULL first; id required."""
+    return require_not_null(keep_earliest(campaigns), ["campaign_id"])
 
 
 def clean_events(events: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -124,6 +131,13 @@ CLEAN_USERS_SQL = f"WITH {q.CLEAN_USERS_CTE} SELECT * FROM clean_users"
 
 CLEAN_CAMPAIGNS_SQL = f"WITH {q.CLEAN_CAMPAIGNS_CTE} SELECT * FROM clean_campaigns"
 
+KEEP_EARLIEST_SQL = f"""WITH {q.CLEAN_CAMPAIGNS_CTE.split(',' + chr(10) + 'clean_campaigns AS')[0]}
+SELECT {', '.join(q.CAMPAIGN_COLS)} FROM (
+  SELECT *, row_number() OVER (PARTITION BY campaign_id, course_campaign_name
+    ORDER BY campaign_start_date ASC NULLS FIRST,
+    {q.ties(q.CAMPAIGN_COLS, ('campaign_id', 'course_campaign_name'))}) AS rn
+  FROM typed_campaigns) WHERE rn = 1"""
+
 CLEAN_EVENTS_SQL = f"WITH {q.CLEAN_EVENTS_CTE} SELECT * FROM clean_events"
 
 CAMPAIGN_DURATION_SQL = (

@@ -89,6 +89,20 @@ def match_events(clean_events: DataFrame, user_lookup: DataFrame, campaign_looku
     return matched.withColumn("reject_reason", F.lit(None).cast("string"))
 
 
+# The event measures the fact keeps, as a query over the events registered as a view.
+EVENT_MEASURES_QUERY = """SELECT campaign_id, user_id, event_type, user_response_time_in_days,
+  event_status AS event_count
+FROM {events}"""
+
+
+def event_measures(clean_events: DataFrame) -> DataFrame:
+    """The five event columns the fact keeps, ``event_status`` renamed to ``event_count``.
+
+    Written as Spark SQL over the events bound as a view, so analysts can adapt the text.
+    """
+    return clean_events.sparkSession.sql(EVENT_MEASURES_QUERY, events=clean_events)
+
+
 def fact_rows(resolved: DataFrame) -> DataFrame:
     """The matched events as fact rows, without the fact key."""
     start = F.col("c_course_campaign_start_date")
@@ -218,4 +232,6 @@ REJECTED_EVENT_SUMMARY_SQL = _summary_sql()
 
 FACT_ROWS_SQL = f"WITH {FACT_ROWS_CTE} SELECT * FROM fact_rows"
 
+EVENT_MEASURES_SQL = f"WITH {q.CLEAN_EVENTS_CTE} " + EVENT_MEASURES_QUERY.format(events="clean_events")
+
 PREVIEW_ROWS_SQL = f"WITH {FACT_EVENTS_CTE} SELECT * FROM fact_events WHERE fact_key <= 10"
