@@ -501,9 +501,10 @@ def stream_event_fact(spark, source_dir):
 def stream_daily_event_counts(spark, source_dir):
     """Running per-day counts over the streamed feeds; returns the current table."""
     out = scratch_path(spark, "stream-daily")
-    streams.daily_event_counts(streams.feed_streams(spark, source_dir), f"{out}/counts",
-                               f"{out}/checkpoint").awaitTermination()
-    return read_table(spark, f"{out}/counts")
+    for q in streams.daily_event_counts(streams.feed_streams(spark, source_dir), f"{out}/counts",
+                                        f"{out}/checkpoint"):
+        q.awaitTermination()
+    return streams.read_daily_counts(spark, f"{out}/counts")
 
 
 def stream_user_upsert(spark, source_dir):

@@ -98,10 +98,13 @@ def snapshots(spark: SparkSession, table: str) -> list[Snapshot]:
 
 
 def live_snapshots(spark: SparkSession, table: str) -> list[Snapshot]:
-    """The committed snapshots that make up the table now: last base plus later appends."""
+    """The committed snapshots that make up the table now: last base plus later appends.
+
+    A table built only by appends has no base; all its committed appends are live.
+    """
     done = [s for s in snapshots(spark, table) if s.committed]
     bases = [i for i, s in enumerate(done) if s.kind == "base"]
-    return done[bases[-1]:] if bases else []
+    return done[bases[-1]:] if bases else done
 
 
 def table_exists(spark: SparkSession, table: str) -> bool:
@@ -140,15 +143,13 @@ def append_table(df: DataFrame, table: str, batch_id: str, fmt: str = "parquet",
     """Add the rows of ``df`` to an existing table as batch ``batch_id``.
 
     Existing snapshots are never rewritten.  If a committed append with the same batch id
-    already belongs to the live table, nothing is written and its path is returned.
+    already belongs to the live table, nothing is written and its path is returned.  The
+    first append creates the table.
     """
     spark = df.sparkSession
     if not re.fullmatch(r"[A-Za-z0-9_.=]+", batch_id):
         raise ValueError(f"batch id must be a plain token: {batch_id!r}")
-    live = live_snapshots(spark, table)
-    if not live:
-        raise FileNotFoundError(f"no committed table at {table}")
-    for snap in live:
+    for snap in live_snapshots(spark, table):
         if snap.kind == "append" and snap.batch == batch_id:
             return snap.path
     return _commit(spark, df, table, "append", batch_id, fmt, partitions, partition_by, options)

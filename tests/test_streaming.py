@@ -39,3 +39,24 @@ def test_streamed_fact_and_counts_match_batch(spark):
     assert rows(counts.collect()) == rows(jobs.daily_event_counts(spark, src).collect())
     users = jobs.stream_user_upsert(spark, src)
     assert rows(users.collect()) == rows(jobs.dim_user(spark, src).collect())
+
+
+def test_daily_counts_survive_restart_and_late_arrivals(spark):
+    src = data("sf0.001")
+    folder = tempfile.mkdtemp(prefix="arrivals-")
+    sent = spark.read.parquet(f"{src}/sent_events.parquet")
+    sent.write.parquet(f"{folder}/part1")
+    out = tempfile.mkdtemp(prefix="daily-")
+
+    def run():
+        stream = streams.stream_source(spark, folder + "/*", sent.schema)
+        for q in streams.daily_event_counts({"sent_events": stream}, f"{out}/t", f"{out}/ck"):
+            q.awaitTermination()
+        return rows(streams.read_daily_counts(spark, f"{out}/t").collect())
+
+    first = run()
+    assert run() == first
+    sent.write.parquet(f"{folder}/part2")
+    second = {r[:2]: r[2:] for r in run()}
+    for (day, kind, events, done, users), n in first.items():
+        assert second[(day, kind)] == (2 * events, 2 * done, users)
