@@ -110,3 +110,11 @@ def test_number_rows_spreads_a_huge_group_of_copies(spark):
     got = numbered.orderBy("key").collect()
     assert [r.key for r in got] == list(range(1, 6001))
     assert [r.v for r in got] == sorted(["same"] * 4000 + [str(i) for i in range(2000)])
+
+
+def test_connected_components_settle_a_long_chain(spark):
+    # Made-up chain: item i shares value v(i) with item i + 1, so the chain has 200 links.
+    pairs = [(f"i{i:04d}", f"v{i}") for i in range(201)] + [(f"i{i + 1:04d}", f"v{i}") for i in range(200)]
+    df = spark.createDataFrame(pairs, "item string, value string")
+    got = {(r.component, r.component_size) for r in connected_components(df, "item", "value").collect()}
+    assert got == {("i0000", 201)}
