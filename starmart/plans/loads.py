@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from starmart.operators.profile import row_counts
 from starmart.plans import cleaning, dimensions, fact, history, lookups
+from starmart.plans.duckdb_sql import FEED_UNION
 from starmart.sources.readers import union_feeds
 from starmart.sources.store import append_table, live_snapshots, read_table, table_exists, write_table
 
@@ -168,12 +169,11 @@ def upsert_user_dimension(batch: DataFrame, warehouse: str, partitions: int | No
 
 def _counts_sql(names) -> str:
     """DuckDB statement of the stored row count of each named warehouse table."""
-    from starmart.plans import dimensions as d
-    from starmart.plans import fact as f
     contents = {
-        "dim_user": d.DIM_USER_SQL, "dim_country": d.DIM_COUNTRY_SQL, "dim_device": d.DIM_DEVICE_SQL,
-        "dim_campaign": d.DIM_CAMPAIGN_SQL, "dim_marketing": d.DIM_MARKETING_SQL,
-        "fact_events": f.FACT_ROWS_SQL, "rejected_events": f.REJECTED_EVENTS_SQL,
+        "dim_user": dimensions.DIM_USER_SQL, "dim_country": dimensions.DIM_COUNTRY_SQL,
+        "dim_device": dimensions.DIM_DEVICE_SQL, "dim_campaign": dimensions.DIM_CAMPAIGN_SQL,
+        "dim_marketing": dimensions.DIM_MARKETING_SQL, "fact_events": fact.FACT_ROWS_SQL,
+        "rejected_events": fact.REJECTED_EVENTS_SQL,
     }
     return " UNION ALL ".join(
         f"(WITH t AS ({contents[n]}) SELECT '{n}' AS table_name, count(*) AS row_count FROM t)" for n in names
@@ -186,11 +186,9 @@ CAMPAIGN_DIMENSION_COUNTS_SQL = _counts_sql(CAMPAIGN_DIMENSIONS)
 
 
 def _event_load_sql() -> str:
-    from starmart.plans import duckdb_sql as q
-    from starmart.plans import fact as f
-    return f"""SELECT (SELECT count(*) FROM {q.FEED_UNION}) AS events_read,
-  (WITH t AS ({f.FACT_ROWS_SQL}) SELECT count(*) FROM t) AS fact_rows,
-  (WITH t AS ({f.REJECTED_EVENTS_SQL}) SELECT count(*) FROM t) AS rejected_rows"""
+    return f"""SELECT (SELECT count(*) FROM {FEED_UNION}) AS events_read,
+  (WITH t AS ({fact.FACT_ROWS_SQL}) SELECT count(*) FROM t) AS fact_rows,
+  (WITH t AS ({fact.REJECTED_EVENTS_SQL}) SELECT count(*) FROM t) AS rejected_rows"""
 
 
 EVENT_LOAD_COUNTS_SQL = _event_load_sql()

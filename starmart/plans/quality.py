@@ -9,11 +9,11 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.functions import int_text, mdy_date, response_days, second_token
+from starmart.functions import event_kind, int_text, mdy_date, response_days, second_token
 from starmart.operators import profile
 from starmart.plans import duckdb_sql as q
 from starmart.plans.dimensions import DIM_COUNTRY_SQL
-from starmart.sources.schemas import EVENTS_SCHEMA, FEEDS
+from starmart.sources.schemas import EVENT_KINDS, EVENTS_SCHEMA, FEEDS, RAW_TABLES
 
 COUNTER_COLUMNS = (
     "campaign_agenda_sent", "campaign_agenda_open", "campaign_agenda_click", "campaign_agenda_unsubscribe",
@@ -188,7 +188,6 @@ FROM (SELECT count(*) AS n FROM {feed} GROUP BY {', '.join(EVENT_RAW_COLUMNS)})"
 
 
 def _null_profile_sql() -> str:
-    from starmart.sources.schemas import RAW_TABLES
     return " UNION ALL ".join(
         f"SELECT '{t}' AS table_name, '{c}' AS column_name, count(*) AS row_count, "
         f"count(*) FILTER (WHERE {c} IS NULL) AS null_count FROM {t}"
@@ -213,8 +212,6 @@ def feed_type_mismatches(feeds: Mapping[str, DataFrame]) -> DataFrame:
     The event type is taken from the row, not from the feed it arrived in, so these
     counts show how far the two disagree.
     """
-    from starmart.functions import event_kind
-    from starmart.sources.schemas import EVENT_KINDS
     parts = []
     for feed, df in feeds.items():
         stage = feed.removesuffix("_events")

@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions import event_kind
+from starmart.plans import duckdb_sql as q
+from starmart.plans.fact import FACT_ROWS_CTE, RESOLVED_CTE
 from starmart.sources.schemas import EVENT_KINDS
 
 
@@ -264,13 +266,11 @@ def cohort_open_retention(clean_events: DataFrame) -> DataFrame:
 
 # What each report returns, stated in DuckDB SQL over the raw tables.
 def _over_fact(body: str) -> str:
-    from starmart.plans.fact import FACT_ROWS_CTE
     return f"WITH {FACT_ROWS_CTE},\nk AS (SELECT *, lower(trim(event_type)) AS kind FROM fact_rows " \
            f"WHERE lower(trim(event_type)) IN ('sent', 'open', 'click', 'unsubscribe'))\n{body}"
 
 
 def _over_events(body: str) -> str:
-    from starmart.plans import duckdb_sql as q
     return f"WITH {q.CLEAN_EVENTS_CTE},\nk AS (SELECT *, lower(trim(event_type)) AS kind FROM clean_events " \
            f"WHERE lower(trim(event_type)) IN ('sent', 'open', 'click', 'unsubscribe'))\n{body}"
 
@@ -300,8 +300,6 @@ FROM fact_rows GROUP BY campaign_year, campaign_month""")
 
 
 def _team_sql() -> str:
-    from starmart.plans.dimensions import DIM_MARKETING_CTE
-    from starmart.plans.fact import FACT_ROWS_CTE
     return f"""WITH {FACT_ROWS_CTE},
 k AS (SELECT *, lower(trim(event_type)) AS kind FROM fact_rows
       WHERE lower(trim(event_type)) IN ('sent', 'open', 'click', 'unsubscribe'))
@@ -361,7 +359,6 @@ HAVING count(*) FILTER (WHERE kind = 'sent') > 0 AND count(*) FILTER (WHERE kind
 
 
 def _target_sql() -> str:
-    from starmart.plans.fact import FACT_ROWS_CTE
     return f"""WITH {FACT_ROWS_CTE},
 k AS (SELECT *, lower(trim(event_type)) AS kind FROM fact_rows WHERE event_count = 1),
 actual AS (SELECT campaign_id,
@@ -381,7 +378,6 @@ CAMPAIGN_TARGET_VS_ACTUAL_SQL = _target_sql()
 
 
 def _late_sql() -> str:
-    from starmart.plans.fact import RESOLVED_CTE
     return f"""WITH {RESOLVED_CTE}
 SELECT e.campaign_id, count(*) AS events, count(*) FILTER (WHERE e.campaign_date IS NULL) AS undated,
   count(*) FILTER (WHERE e.campaign_date < c.course_campaign_start_date) AS early_events,

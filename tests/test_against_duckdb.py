@@ -83,3 +83,30 @@ def test_query_matches_statement(spark, duck, folder, name):
 def test_scans_return_every_row_as_stored(spark, duck, table):
     df = getattr(jobs, f"scan_{table}")(spark, data("odd"))
     assert_same(df, duck("odd"), f"SELECT * FROM {table}")
+
+
+def test_row_count_audit_counts_and_one_run_date(spark, duck):
+    got = jobs.row_count_audit(spark, data("odd")).collect()
+    assert len({r.run_date for r in got}) == 1
+    con = duck("odd")
+    want = {t: con.sql(f"SELECT count(*) FROM {t}").fetchall()[0][0] for t in
+            ("users", "campaigns", "sent_events", "open_events", "click_events", "unsubscribe_events")}
+    want["clean_users"] = con.sql(f"SELECT count(*) FROM ({cleaning.CLEAN_USERS_SQL})").fetchall()[0][0]
+    want["clean_campaigns"] = con.sql(f"SELECT count(*) FROM ({cleaning.CLEAN_CAMPAIGNS_SQL})").fetchall()[0][0]
+    assert {r.table_name: r.row_count for r in got} == want
+
+
+def test_schema_report_lists_the_stored_types(spark):
+    got = jobs.schema_report(spark, data("sf0.001")).collect()
+    by_table = {}
+    for r in sorted(got, key=lambda r: (r.table_name, r.ordinal)):
+        by_table.setdefault(r.table_name, []).append(f"{r.column_name} {r.data_type}")
+    assert by_table["dim_marketing"] == ["marketing_key int", "marketing_team string", "marketing_place string"]
+    assert by_table["dim_device"] == ["device_key string", "device_type string"]
+    assert by_table["fact_events"][:7] == [
+        "fact_key bigint", "campaign_key string", "user_key string", "marketing_key int", "country_key string",
+        "device_key string", "user_id bigint"]
+    assert by_table["fact_events"][-6:] == [
+        "user_response_time_in_days double", "event_type string", "event_count int", "campaign_year int",
+        "campaign_month int", "campaign_date int"]
+    assert set(by_table) == {"dim_user", "dim_country", "dim_device", "dim_campaign", "dim_marketing", "fact_events"}
