@@ -43,6 +43,8 @@ def read_export(spark: SparkSession, path: str, schema: StructType, fmt: str = "
             .option("header", True)
             .option("mode", "PERMISSIVE")
             .option("enforceSchema", True)
+            .option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False)
             .csv(path)
         )
     stored = spark.read.format(fmt).load(path)

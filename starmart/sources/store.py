@@ -118,6 +118,9 @@ def _commit(spark: SparkSession, df: DataFrame, table: str, kind: str, batch: st
     name = f"_v{number:05d}-{kind}" + (f"-{batch}" if batch else "")
     target = f"{table.rstrip('/')}/{name}"
     out = df.repartition(partitions) if partitions else df
+    if fmt == "csv":
+        # Spark's CSV writer trims spaces by default; stored text must stay as it was.
+        options = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, **options}
     writer = out.write.format(fmt).mode("errorifexists").options(**options)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
