@@ -26,11 +26,13 @@ def _skewed(spark, n=3000, seed=7):
 def test_keep_first_is_top_one_with_full_tie_break(spark):
     df, rows = _skewed(spark)
     got = {r.k: (r.n, r.v) for r in keep_first(df, ["k"], [F.col("n").desc_nulls_last()]).collect()}
+    def rank(t):
+        return (0 if t[0] is not None else 1, -(t[0] or 0), t[1])
+
     want = {}
     for k, n, v in rows:
         best = want.get(k)
         cand = (n, v)
-        rank = lambda t: (0 if t[0] is not None else 1, -(t[0] or 0), t[1])
         if best is None or rank(cand) < rank(best):
             want[k] = cand
     assert got == want
