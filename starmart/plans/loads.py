@@ -12,7 +12,6 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
@@ -21,7 +20,9 @@ from starmart.operators.profile import row_counts
 from starmart.plans import cleaning, dimensions, fact, history, lookups
 from starmart.plans.duckdb_sql import FEED_UNION
 from starmart.sources.readers import union_feeds
-from starmart.sources.store import append_table, live_snapshots, read_table, table_exists, write_table
+from starmart.sources.store import (
+    append_table, live_snapshots, read_table, scratch_path, table_exists, write_table,
+)
 
 USER_DIMENSIONS = ("dim_user", "dim_country", "dim_device")
 CAMPAIGN_DIMENSIONS = ("dim_campaign", "dim_marketing")
@@ -47,6 +48,15 @@ COUNTS_SCHEMA = StructType([StructField("table_name", StringType(), False),
                             StructField("row_count", LongType(), False)])
 
 
+def cut_lineage(df: DataFrame, name: str) -> DataFrame:
+    """``df`` computed once: written to a new folder below the shared checkpoint folder and
+    read back, so several outputs -- and tasks retried after a lost executor -- reuse it."""
+    spark = df.sparkSession
+    cut = scratch_path(spark, name)
+    df.write.parquet(cut)
+    return spark.read.parquet(cut)
+
+
 def write_counted(df: DataFrame, warehouse: str, name: str, partitions: int | None = None) -> int:
     """Store ``df`` as warehouse table ``name`` and return the rows written.
 
@@ -64,29 +74,23 @@ def _counts(spark: SparkSession, counts: dict[str, int]) -> DataFrame:
 def load_user_dimensions(users: DataFrame, warehouse: str, partitions: int | None = None) -> DataFrame:
     """Clean users once and store dim_user, dim_country and dim_device."""
     spark = users.sparkSession
-    clean = cleaning.clean_users(users).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        counts = {
-            "dim_user": write_counted(dimensions.dim_user(clean), warehouse, "dim_user", partitions),
-            "dim_country": write_counted(dimensions.dim_country(clean), warehouse, "dim_country", partitions),
-            "dim_device": write_counted(dimensions.dim_device(clean), warehouse, "dim_device", partitions),
-        }
-    finally:
-        clean.unpersist()
+    clean = cut_lineage(cleaning.clean_users(users), "clean-users")
+    counts = {
+        "dim_user": write_counted(dimensions.dim_user(clean), warehouse, "dim_user", partitions),
+        "dim_country": write_counted(dimensions.dim_country(clean), warehouse, "dim_country", partitions),
+        "dim_device": write_counted(dimensions.dim_device(clean), warehouse, "dim_device", partitions),
+    }
     return _counts(spark, counts)
 
 
 def load_campaign_dimensions(campaigns: DataFrame, warehouse: str, partitions: int | None = None) -> DataFrame:
     """Clean campaigns once and store dim_campaign and dim_marketing."""
     spark = campaigns.sparkSession
-    clean = cleaning.clean_campaigns(campaigns).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        counts = {
-            "dim_campaign": write_counted(dimensions.dim_campaign(clean), warehouse, "dim_campaign", partitions),
-            "dim_marketing": write_counted(dimensions.dim_marketing(clean), warehouse, "dim_marketing", partitions),
-        }
-    finally:
-        clean.unpersist()
+    clean = cut_lineage(cleaning.clean_campaigns(campaigns), "clean-campaigns")
+    counts = {
+        "dim_campaign": write_counted(dimensions.dim_campaign(clean), warehouse, "dim_campaign", partitions),
+        "dim_marketing": write_counted(dimensions.dim_marketing(clean), warehouse, "dim_marketing", partitions),
+    }
     return _counts(spark, counts)
 
 
@@ -112,13 +116,13 @@ def _resolve(events: DataFrame, users: DataFrame, campaigns: DataFrame, warehous
 
 def _store_events(events: DataFrame, users: DataFrame, campaigns: DataFrame, warehouse: str,
                   partitions: int | None) -> tuple[int, int]:
-    """Store the fact and the rejects of ``events``; return (fact rows, rejected rows)."""
-    resolved = _resolve(events, users, campaigns, warehouse).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        rejected = write_counted(fact.rejected_rows(resolved), warehouse, "rejected_events", partitions)
-        matched = write_counted(fact.number_fact(fact.fact_rows(resolved)), warehouse, "fact_events", partitions)
-    finally:
-        resolved.unpersist()
+    """Store the fact and the rejects of ``events``; return (fact rows, rejected rows).
+
+    The resolved events feed both tables, so they are computed once (:func:`cut_lineage`).
+    """
+    resolved = cut_lineage(_resolve(events, users, campaigns, warehouse), "resolved-events")
+    rejected = write_counted(fact.rejected_rows(resolved), warehouse, "rejected_events", partitions)
+    matched = write_counted(fact.number_fact(fact.fact_rows(resolved)), warehouse, "fact_events", partitions)
     return matched, rejected
 
 
