@@ -12,9 +12,8 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from starmart.operators.profile import row_counts
 from starmart.plans import cleaning, dimensions, fact, history, lookups
@@ -40,14 +39,10 @@ def stored(spark: SparkSession, warehouse: str, name: str) -> DataFrame:
 
 
 def stored_counts(spark: SparkSession, warehouse: str, names) -> DataFrame:
-    """(table_name, row_count) of stored warehouse tables, by reading them."""
+    """(table_name, row_count) of stored warehouse tables, counted from the stored files."""
     return row_counts({n: stored(spark, warehouse, n) for n in names})
 
 
-COUNTS_SCHEMA = StructType([StructField("table_name", StringType(), False),
-                            StructField("row_count", LongType(), False)])
-
-
 def cut_lineage(df: DataFrame, name: str) -> DataFrame:
     """``df`` computed once: written to a new folder below the shared checkpoint folder and
     read back, so several outputs -- and tasks retried after a lost executor -- reuse it."""
@@ -57,41 +52,21 @@ def cut_lineage(df: DataFrame, name: str) -> DataFrame:
     return spark.read.parquet(cut)
 
 
-def write_counted(df: DataFrame, warehouse: str, name: str, partitions: int | None = None) -> int:
-    """Store ``df`` as warehouse table ``name`` and return the rows written.
-
-    The count is observed while the write runs, so it costs no second pass.
-    """
-    seen = Observation(f"rows_{name}")
-    write_table(df.observe(seen, F.count(F.lit(1)).alias("rows")), table(warehouse, name), partitions=partitions)
-    return int(seen.get["rows"])
-
-
-def _counts(spark: SparkSession, counts: dict[str, int]) -> DataFrame:
-    return spark.createDataFrame(list(counts.items()), COUNTS_SCHEMA)
-
-
 def load_user_dimensions(users: DataFrame, warehouse: str, partitions: int | None = None) -> DataFrame:
     """Clean users once and store dim_user, dim_country and dim_device."""
-    spark = users.sparkSession
     clean = cut_lineage(cleaning.clean_users(users), "clean-users")
-    counts = {
-        "dim_user": write_counted(dimensions.dim_user(clean), warehouse, "dim_user", partitions),
-        "dim_country": write_counted(dimensions.dim_country(clean), warehouse, "dim_country", partitions),
-        "dim_device": write_counted(dimensions.dim_device(clean), warehouse, "dim_device", partitions),
-    }
-    return _counts(spark, counts)
+    write_table(dimensions.dim_user(clean), table(warehouse, "dim_user"), partitions=partitions)
+    write_table(dimensions.dim_country(clean), table(warehouse, "dim_country"), partitions=partitions)
+    write_table(dimensions.dim_device(clean), table(warehouse, "dim_device"), partitions=partitions)
+    return stored_counts(users.sparkSession, warehouse, USER_DIMENSIONS)
 
 
 def load_campaign_dimensions(campaigns: DataFrame, warehouse: str, partitions: int | None = None) -> DataFrame:
     """Clean campaigns once and store dim_campaign and dim_marketing."""
-    spark = campaigns.sparkSession
     clean = cut_lineage(cleaning.clean_campaigns(campaigns), "clean-campaigns")
-    counts = {
-        "dim_campaign": write_counted(dimensions.dim_campaign(clean), warehouse, "dim_campaign", partitions),
-        "dim_marketing": write_counted(dimensions.dim_marketing(clean), warehouse, "dim_marketing", partitions),
-    }
-    return _counts(spark, counts)
+    write_table(dimensions.dim_campaign(clean), table(warehouse, "dim_campaign"), partitions=partitions)
+    write_table(dimensions.dim_marketing(clean), table(warehouse, "dim_marketing"), partitions=partitions)
+    return stored_counts(campaigns.sparkSession, warehouse, CAMPAIGN_DIMENSIONS)
 
 
 def stored_lookups(users: DataFrame, campaigns: DataFrame, warehouse: str) -> tuple[DataFrame, DataFrame]:
@@ -115,15 +90,14 @@ def _resolve(events: DataFrame, users: DataFrame, campaigns: DataFrame, warehous
 
 
 def _store_events(events: DataFrame, users: DataFrame, campaigns: DataFrame, warehouse: str,
-                  partitions: int | None) -> tuple[int, int]:
-    """Store the fact and the rejects of ``events``; return (fact rows, rejected rows).
+                  partitions: int | None) -> None:
+    """Store the fact and the rejects of ``events``.
 
     The resolved events feed both tables, so they are computed once (:func:`cut_lineage`).
     """
     resolved = cut_lineage(_resolve(events, users, campaigns, warehouse), "resolved-events")
-    rejected = write_counted(fact.rejected_rows(resolved), warehouse, "rejected_events", partitions)
-    matched = write_counted(fact.number_fact(fact.fact_rows(resolved)), warehouse, "fact_events", partitions)
-    return matched, rejected
+    write_table(fact.rejected_rows(resolved), table(warehouse, "rejected_events"), partitions=partitions)
+    write_table(fact.number_fact(fact.fact_rows(resolved)), table(warehouse, "fact_events"), partitions=partitions)
 
 
 def load_event_fact(feeds: Mapping[str, DataFrame] | DataFrame, users: DataFrame, campaigns: DataFrame,
@@ -132,24 +106,24 @@ def load_event_fact(feeds: Mapping[str, DataFrame] | DataFrame, users: DataFrame
 
     Returns one row: events read, fact rows and rejected rows as stored.
     """
+    spark = users.sparkSession
     events = union_feeds(feeds) if isinstance(feeds, Mapping) else feeds
-    matched, rejected = _store_events(events, users, campaigns, warehouse, partitions)
+    _store_events(events, users, campaigns, warehouse, partitions)
     return events.agg(F.count(F.lit(1)).alias("events_read")).select(
-        "events_read", F.lit(matched).cast("bigint").alias("fact_rows"),
-        F.lit(rejected).cast("bigint").alias("rejected_rows"))
+        "events_read",
+        stored(spark, warehouse, "fact_events").select(F.count(F.lit(1))).scalar().alias("fact_rows"),
+        stored(spark, warehouse, "rejected_events").select(F.count(F.lit(1))).scalar().alias("rejected_rows"),
+    )
 
 
 def build_warehouse(users: DataFrame, campaigns: DataFrame, feeds: Mapping[str, DataFrame],
                     warehouse: str, partitions: int | None = None) -> DataFrame:
     """Full load of the six raw tables; one (table_name, row_count) row per stored table."""
-    parts = [
-        load_user_dimensions(users, warehouse, partitions),
-        load_campaign_dimensions(campaigns, warehouse, partitions),
-    ]
-    matched, rejected = _store_events(union_feeds(feeds), users, campaigns, warehouse, partitions)
-    counts = {r.table_name: r.row_count for p in parts for r in p.collect()}
-    counts.update(fact_events=matched, rejected_events=rejected)
-    return _counts(users.sparkSession, {n: counts[n] for n in WAREHOUSE_TABLES})
+    load_user_dimensions(users, warehouse, partitions)
+    load_campaign_dimensions(campaigns, warehouse, partitions)
+    _store_events(union_feeds(feeds), users, campaigns, warehouse, partitions)
+    return stored_counts(users.sparkSession, warehouse, WAREHOUSE_TABLES)
+
 
 
 def append_event_batch(events: DataFrame, users: DataFrame, campaigns: DataFrame, warehouse: str,

@@ -77,3 +77,14 @@ def test_propensity_learns_a_planted_signal(spark):
     auc = BinaryClassificationEvaluator(rawPredictionCol="score", labelCol="unsubscribed").evaluate(held)
     assert auc > 0.85
     assert scored.where((F.col("score") < 0) | (F.col("score") > 1)).count() == 0
+
+
+def test_model_fit_after_a_load_in_the_same_session(spark):
+    import tempfile
+
+    from starmart.plans import loads
+    from starmart.sources.readers import read_feeds, read_raw
+    src = data("sf0.001")
+    users, campaigns = read_raw(spark, src, "users"), read_raw(spark, src, "campaigns")
+    loads.build_warehouse(users, campaigns, read_feeds(spark, src), tempfile.mkdtemp(prefix="wh-")).collect()
+    assert jobs.unsubscribe_propensity(spark, src).count() > 0
