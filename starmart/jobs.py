@@ -410,7 +410,7 @@ def cohort_open_retention(spark, source_dir):
 # -- parity, sketches, history, identity ----------------------------------------------
 
 def fact_events_literal(spark, source_dir):
-    """The fact exactly as the original job's joins and casts produce it."""
+    """The fact exactly as the legacy load's joins and casts produced it."""
     ex = Export(spark, source_dir)
     users = literal.literal_user_lookup(ex.raw("users"), ex.dim_user(), ex.dim_country(), ex.dim_device())
     campaigns = literal.literal_campaign_lookup(ex.raw("campaigns"), ex.dim_campaign(), ex.dim_marketing())

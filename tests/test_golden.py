@@ -103,7 +103,7 @@ def test_conformed_fact_and_rejects(export):
     assert [r.reject_reason for r in rejected if r.user_id is None] == ["unknown_user"]
 
 
-def test_literal_fact_multiplies_rows_like_the_original(export):
+def test_literal_fact_multiplies_rows_like_the_legacy_load(export):
     cu, cc = export["clean_users"], export["clean_campaigns"]
     users = literal.literal_user_lookup(export["users"], dimensions.dim_user(cu), dimensions.dim_country(cu),
                                         dimensions.dim_device(cu))
