@@ -25,3 +25,15 @@ def test_report_scans_read_only_needed_columns(spark):
     df = jobs.daily_event_counts(spark, data("sf0.001"))
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "user_name" not in plan and "marketing_product" not in plan
+
+
+def test_fact_rows_never_pass_through_one_partition(spark):
+    df = jobs.fact_events(spark, data("sf0.001"))
+    df.write.format("noop").mode("overwrite").save()
+    lines = df._jdf.queryExecution().executedPlan().toString().split("\n")
+    singles = [i for i, line in enumerate(lines) if "SinglePartition" in line]
+    assert singles, "the per-range offsets are expected to be gathered"
+    for i in singles:
+        # Only the per-range row counts are gathered: one row per range, never fact rows.
+        below = "\n".join(lines[i + 1:i + 5])
+        assert "keys=[_range" in below and "campaign_key" not in below
