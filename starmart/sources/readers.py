@@ -15,6 +15,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from starmart.sources.schemas import FEEDS, RAW_TABLES
+from starmart.sources.store import file_version
+
+# Stored schemas of export files already read by this process, by file version.
+_STORED_SCHEMAS: dict[tuple, StructType] = {}
 
 
 def table_path(source_dir: str, table: str, fmt: str = "parquet") -> str:
@@ -30,6 +34,23 @@ def _bind(stored: Column, stored_type, field) -> Column:
     return stored.try_cast(field.dataType).alias(field.name)
 
 
+def stored_schema(spark: SparkSession, path: str, fmt: str) -> StructType:
+    """The schema an export file or folder was written with.
+
+    Inferring it runs a small Spark job; it is remembered per path, modification time
+    and length, so reading the same unchanged export again skips that job, and a
+    rewritten export is inferred afresh.
+    """
+    version = file_version(spark, path)
+    key = (path, fmt, version) if version else None
+    if key in _STORED_SCHEMAS:
+        return _STORED_SCHEMAS[key]
+    schema = spark.read.format(fmt).load(path).schema
+    if key:
+        _STORED_SCHEMAS[key] = schema
+    return schema
+
+
 def read_export(spark: SparkSession, path: str, schema: StructType, fmt: str = "parquet") -> DataFrame:
     """Read one export file or folder with ``schema``, binding fields by position.
 
@@ -47,7 +68,7 @@ def read_export(spark: SparkSession, path: str, schema: StructType, fmt: str = "
             .option("ignoreTrailingWhiteSpace", False)
             .csv(path)
         )
-    stored = spark.read.format(fmt).load(path)
+    stored = spark.read.format(fmt).schema(stored_schema(spark, path, fmt)).load(path)
     fields = stored.schema.fields
     cols = []
     for i, field in enumerate(schema.fields):

@@ -79,6 +79,15 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath)) and not fs.getFileStatus(hpath).isDirectory()
 
 
+def file_version(spark: SparkSession, path: str) -> tuple[int, int] | None:
+    """(modification time, length) of an existing file or folder; None if there is none."""
+    fs, hpath, _ = _fs(spark, path)
+    if not fs.exists(hpath):
+        return None
+    status = fs.getFileStatus(hpath)
+    return int(status.getModificationTime()), int(status.getLen())
+
+
 def snapshots(spark: SparkSession, table: str) -> list[Snapshot]:
     """All snapshot folders of a table, committed or not, in commit order."""
     fs, root, jvm = _fs(spark, table)
