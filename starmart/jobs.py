@@ -517,10 +517,7 @@ def stream_user_upsert(spark, source_dir):
 
 def rejected_event_summary(spark, source_dir):
     """Rejected events per feed and reason."""
-    ex = Export(spark, source_dir)
-    resolved = ex.resolved(extra=("feed",))
-    events = union_feeds(ex.feeds(), feed_column="feed")
-    return fact.rejected_summary(fact.rejected_rows(resolved, extra=("feed",)), events)
+    return fact.rejected_summary(Export(spark, source_dir).resolved(extra=("feed",)))
 
 
 def unsubscribe_propensity(spark, source_dir):

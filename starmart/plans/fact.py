@@ -198,16 +198,25 @@ LEFT JOIN campaign_lookup c ON e.campaign_id = c.campaign_id
 WHERE u.user_number IS NULL OR c.campaign_id IS NULL"""
 
 
-def rejected_summary(rejected: DataFrame, events: DataFrame, feed: str = "feed") -> DataFrame:
+def rejected_summary(resolved: DataFrame, feed: str = "feed") -> DataFrame:
     """Rejected rows per (feed, reason) and their share of the feed's rows.
 
-    ``rejected`` and ``events`` both carry the ``feed`` column naming the source table.
+    ``resolved`` is :func:`resolve_events` output carrying the ``feed`` column.  Feed
+    totals and rejects come from one grouped pass; reasons with no row are left out.
     """
-    totals = events.groupBy(feed).agg(F.count(F.lit(1)).alias("_total"))
-    counts = rejected.groupBy(feed, "reject_reason").agg(F.count(F.lit(1)).alias("rejected"))
-    return counts.join(totals, feed).select(
-        feed, "reject_reason", "rejected", (F.col("rejected") / F.col("_total")).alias("share")
+    reason = F.col("reject_reason")
+    per_feed = resolved.groupBy(feed).agg(
+        F.count(F.lit(1)).alias("_total"),
+        F.count_if(reason == UNKNOWN_USER).alias("_users"),
+        F.count_if(reason == UNKNOWN_CAMPAIGN).alias("_campaigns"),
     )
+    long = per_feed.select(
+        feed, "_total",
+        F.stack(F.lit(2), F.lit(UNKNOWN_USER), F.col("_users"), F.lit(UNKNOWN_CAMPAIGN), F.col("_campaigns"))
+        .alias("reject_reason", "rejected"),
+    )
+    return long.where(F.col("rejected") > 0).select(
+        feed, "reject_reason", "rejected", (F.col("rejected") / F.col("_total")).alias("share"))
 
 
 def _summary_sql() -> str:
