@@ -78,13 +78,23 @@ def _responded() -> Column:
 
 
 def monthly_campaign_activity(fact: DataFrame) -> DataFrame:
-    """Fact rows, campaigns, users and mean response days by campaign start month."""
+    """Fact rows, campaigns, users and mean response days by campaign start month.
+
+    Rows are first combined per (month, campaign, user), carrying counts and sums, so
+    the two distinct counts expand that smaller table rather than every fact row.
+    """
     days = F.col("user_response_time_in_days")
-    return fact.groupBy("campaign_year", "campaign_month").agg(
-        F.count(F.lit(1)).alias("events"),
+    keys = ["campaign_year", "campaign_month"]
+    per_pair = fact.groupBy(*keys, "campaign_id", "user_id").agg(
+        F.count(F.lit(1)).alias("_rows"),
+        F.sum(F.when(_responded(), days)).alias("_days"),
+        F.count_if(_responded()).alias("_responses"),
+    )
+    return per_pair.groupBy(*keys).agg(
+        F.sum("_rows").cast("bigint").alias("events"),
         F.count_distinct("campaign_id").alias("campaigns"),
         F.count_distinct("user_id").alias("users"),
-        F.avg(F.when(_responded(), days)).alias("mean_response_days"),
+        F.try_divide(F.sum("_days"), F.sum("_responses")).alias("mean_response_days"),
     )
 
 
