@@ -525,6 +525,11 @@ def unsubscribe_propensity(spark, source_dir):
     return propensity.unsubscribe_propensity(Export(spark, source_dir).fact_rows())
 
 
+def rejected_event_trend(spark, source_dir):
+    """Events and rejects per feed and event month."""
+    return fact.rejected_trend(Export(spark, source_dir).resolved(extra=("feed",)))
+
+
 def user_key_collisions(spark, source_dir):
     """User keys shared by several user ids."""
     return quality.user_key_collisions(Export(spark, source_dir).dim_user())

@@ -219,6 +219,23 @@ def rejected_summary(resolved: DataFrame, feed: str = "feed") -> DataFrame:
         feed, "reject_reason", "rejected", (F.col("rejected") / F.col("_total")).alias("share"))
 
 
+def rejected_trend(resolved: DataFrame, feed: str = "feed") -> DataFrame:
+    """Events and rejects per feed and event month (NULL month for undated events).
+
+    Shows whether matching degrades over time: ``rejected`` counts both reasons,
+    ``unknown_users`` and ``unknown_campaigns`` split them, ``share`` is rejected / events.
+    """
+    reason = F.col("reject_reason")
+    month = F.trunc("campaign_date", "month").alias("event_month")
+    per_month = resolved.groupBy(feed, month).agg(
+        F.count(F.lit(1)).alias("events"),
+        F.count_if(reason.isNotNull()).alias("rejected"),
+        F.count_if(reason == UNKNOWN_USER).alias("unknown_users"),
+        F.count_if(reason == UNKNOWN_CAMPAIGN).alias("unknown_campaigns"),
+    )
+    return per_month.withColumn("share", F.col("rejected") / F.col("events"))
+
+
 def _summary_sql() -> str:
     tagged = " UNION ALL ".join(f"SELECT *, '{f}' AS feed FROM {f}" for f in FEEDS)
     events = q.CLEAN_EVENTS_CTE.replace(q.FEED_UNION, f"({tagged})").replace(
@@ -239,6 +256,24 @@ GROUP BY 1, 2"""
 
 REJECTED_EVENT_SUMMARY_SQL = _summary_sql()
 
+
+def _trend_sql() -> str:
+    summary = _summary_sql()
+    head = summary[:summary.index("totals AS (")].rstrip().rstrip(",")
+    return f"""{head}
+SELECT e.feed, CAST(date_trunc('month', e.campaign_date) AS DATE) AS event_month, count(*) AS events,
+  count(*) FILTER (WHERE u.user_number IS NULL OR c.campaign_id IS NULL) AS rejected,
+  count(*) FILTER (WHERE u.user_number IS NULL) AS unknown_users,
+  count(*) FILTER (WHERE u.user_number IS NOT NULL AND c.campaign_id IS NULL) AS unknown_campaigns,
+  count(*) FILTER (WHERE u.user_number IS NULL OR c.campaign_id IS NULL) / count(*) AS share
+FROM clean_events e
+LEFT JOIN users_by_number u ON e.user_id = u.user_number
+LEFT JOIN campaign_lookup c ON e.campaign_id = c.campaign_id
+GROUP BY 1, 2"""
+
+
+REJECTED_EVENT_TREND_SQL = _trend_sql()
+
 FACT_ROWS_SQL = f"WITH {FACT_ROWS_CTE} SELECT * FROM fact_rows"
 
 EVENT_MEASURES_SQL = f"WITH {q.CLEAN_EVENTS_CTE} " + EVENT_MEASURES_QUERY.format(events="clean_events")

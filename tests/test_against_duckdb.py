@@ -65,6 +65,7 @@ STATEMENTS = {
     "stream_dedup_events": cleaning.DISTINCT_EVENTS_SQL,
     "stream_user_upsert": dimensions.DIM_USER_SQL,
     "user_key_collisions": quality.USER_KEY_COLLISIONS_SQL,
+    "rejected_event_trend": fact.REJECTED_EVENT_TREND_SQL,
     "keep_earliest": cleaning.KEEP_EARLIEST_SQL,
     "sql_over_view": fact.EVENT_MEASURES_SQL,
     "feed_type_mismatches": quality.FEED_TYPE_MISMATCHES_SQL,
