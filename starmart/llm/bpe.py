@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from starmart.llm.text_hashing import chunks, text_buffer, words
 
-_MOST_PIECES = 1_500_000  # remembered per worker; beyond this the memory starts afresh
+_MOST_PIECES = 600_000  # remembered per worker; beyond this the memory starts afresh
 
 
 def _byte_characters() -> list[str]:
@@ -71,12 +71,16 @@ class Rows:
     values: np.ndarray
     sizes: np.ndarray
 
+    @functools.cached_property
+    def begins(self) -> np.ndarray:
+        return np.cumsum(self.sizes) - self.sizes
+
     def __add__(self, other: Rows) -> Rows:
         return Rows(np.concatenate([self.values, other.values]), np.concatenate([self.sizes, other.sizes]))
 
     def replaced(self, by: Rows) -> Rows:
         """The lists with each number replaced by the list of that number in ``by``."""
-        begin, size = (np.cumsum(by.sizes) - by.sizes)[self.values], by.sizes[self.values]
+        begin, size = by.begins[self.values], by.sizes[self.values]
         total = np.concatenate([[0], np.cumsum(size)])
         values = by.values[np.repeat(begin - total[:-1], size) + np.arange(total[-1])]
         ends = np.concatenate([[0], np.cumsum(self.sizes)])
@@ -90,11 +94,12 @@ class Encoder:
     become Python strings.
     """
 
-    _word = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\t-\r\x85\p{Z}\p{L}\p{N}]+")
+    # Pieces hold no white space, so a line feed can end a piece and a tab can mark a special token.
+    _word = regex.compile(r"\n|\t.|'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\t-\r\x85\p{Z}\p{L}\p{N}]+")
 
     def __init__(self, vocabulary: Vocabulary):
         self.vocabulary = vocabulary
-        self.markers = regex.compile("(" + "|".join(map(regex.escape, vocabulary.special)) + ")") if vocabulary.special else None
+        self.special = {token: f"\t{chr(33 + i)}" for i, token in enumerate(vocabulary.special)}
         spelled = _byte_characters()
         self.inner = np.array([vocabulary.ids[c] for c in spelled])
         self.last = np.array([vocabulary.ids[c + vocabulary.end] for c in spelled])
@@ -106,56 +111,57 @@ class Encoder:
 
     def _forget(self) -> None:
         """Start with the special tokens as the only known words."""
-        special = self.vocabulary.special
-        self.words = {word: i for i, word in enumerate(special)}
-        self.word_ids = Rows(np.array(list(special.values()), np.int64), np.ones(len(special), np.int64))
+        self.words = {"\n": -1} | {mark: i for i, mark in enumerate(self.special.values())}
+        self.word_ids = Rows(np.array(list(self.vocabulary.special.values()), np.int64), np.ones(len(self.special), np.int64))
         self.hashes, self.numbers = np.zeros(0, np.uint64), np.zeros(0, np.int64)
         self.piece_words = Rows(np.zeros(0, np.int64), np.zeros(0, np.int64))
-        self.unread: list[str] = []
+        self.unread: list[bytes] = []
 
-    def look_up(self, texts: pa.Array) -> Rows:
+    def _look_up(self, texts: pa.Array) -> Rows:
         """The numbers of each text's pieces."""
         found = words(texts)
         data, offsets = text_buffer(texts)
         hashes, first, number = np.unique(found.hashes, return_index=True, return_inverse=True)
         new = ~np.isin(hashes, self.hashes, assume_unique=True)
-        fresh, begin = first[new], offsets[found.text[first[new]]]
-        raw = data.tobytes()
-        spans = zip((begin + found.starts[fresh]).tolist(), (begin + found.ends[fresh]).tolist(), strict=True)
-        self.unread.extend(raw[i:j].decode() for i, j in spans)
+        fresh = first[new]
+        begin, size = offsets[found.text[fresh]] + found.starts[fresh], found.ends[fresh] - found.starts[fresh] + 1
+        stop = np.cumsum(size) - 1
+        spelled = np.append(data, np.uint8(10))[np.minimum(np.repeat(begin - stop + size - 1, size) + np.arange(size.sum()), len(data))]
+        spelled[stop] = 10
+        self.unread.append(spelled.tobytes())
         known = np.concatenate([self.hashes, hashes[new]])
         order = np.argsort(known, kind="stable")
         self.numbers = np.concatenate([self.numbers, len(self.numbers) + np.arange(len(fresh))])[order]
         self.hashes = known[order]
-        return Rows(self.numbers[np.searchsorted(self.hashes, hashes)][number], np.diff(found.bounds))
-
-    def ids(self, pieces: Rows) -> Rows:
-        """The ids of texts given by their pieces' numbers; first encodes all pieces met since the last call."""
-        if self.unread:
-            own = [self._parts(p) for p in self.unread]
-            new = list(set().union(*own).difference(self.words))
-            self.words.update(zip(new, range(len(self.words), len(self.words) + len(new)), strict=True))
-            self.piece_words = self.piece_words + Rows(np.array([self.words[w] for p in own for w in p], np.int64), np.array([len(p) for p in own], np.int64))
-            self.word_ids = self.word_ids + self._merge(new)
-            self.unread = []
-        return pieces.replaced(self.piece_words).replaced(self.word_ids)
+        return Rows(self.numbers[np.searchsorted(self.hashes, hashes)][number].astype(np.int32), np.diff(found.bounds))
+
+    def _read(self) -> None:
+        """Split the pieces met since the last call into words, and encode those that are new."""
+        split = self._split(b"".join(self.unread).decode())
+        self.unread = []
+        new = list(set(split).difference(self.words))
+        first = len(self.word_ids.sizes)
+        self.words.update(zip(new, range(first, first + len(new)), strict=True))
+        number = np.fromiter(map(self.words.__getitem__, split), np.int64, len(split))
+        stop = np.flatnonzero(number < 0)
+        self.piece_words = self.piece_words + Rows(number[number >= 0], np.diff(stop, prepend=-1) - 1)
+        self.word_ids = self.word_ids + self._merge(new)
 
     def encode(self, texts: pa.Array) -> Iterator[Rows]:
-        """The ids of each text, in parts of a few megabytes of text."""
-        if len(self.numbers) > _MOST_PIECES:
-            self._forget()
-        for pieces in [self.look_up(texts[lo:hi]) for lo, hi in chunks(texts, 2 << 20)]:
-            yield self.ids(pieces)
-
-    def _parts(self, text: str) -> list[str]:
-        """Words of a text in lower case, and the special tokens that it spells out."""
-        if self.markers is None or "<" not in text:
-            return self._split(text)
-        return [w for s in self.markers.split(text) for w in ([s] if s in self.vocabulary.special else self._split(s))]
+        """The ids of each text, in parts of about a megabyte of text."""
+        for lo, hi in chunks(texts, 8 << 20):
+            if len(self.numbers) > _MOST_PIECES:
+                self._forget()
+            some = texts[lo:hi]
+            pieces = [self._look_up(some[i:j]) for i, j in chunks(some, 1 << 20)]
+            self._read()
+            for part in pieces:
+                yield part.replaced(self.piece_words).replaced(self.word_ids)
 
     def _split(self, text: str) -> list[str]:
-        if text.isascii() and text.isalpha():
-            return [text.lower()]
+        """Words in lower case, marks of special tokens and ends of pieces."""
+        for token, mark in self.special.items():
+            text = text.replace(token, mark)
         if not text.isascii():
             # Each character is lowered by itself: a capital sigma never becomes a final one.
             text = unicodedata.normalize("NFC", text).replace("Σ", "σ")
