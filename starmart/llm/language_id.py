@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from starmart.llm.text_hashing import chunks, text_buffer
 
 WINDOW = 256
-WIDTHS = (2, 3, 4)
+WIDTHS = (4, 3, 2)
+PLACES = WINDOW - max(WIDTHS) + 1
 UNDETERMINED = "und"
 
 
@@ -44,12 +45,23 @@ class ByteNetwork:
 
     def _spans(self, windows: np.ndarray, width: int) -> np.ndarray:
         seen = self.weights["bytes"][windows]
-        count = WINDOW - width + 1
-        return np.concatenate([seen[:, k:k + count] for k in range(width)], axis=2)
+        return np.concatenate([seen[:, k:k + PLACES] for k in range(width)], axis=2)
+
+    def _tables(self) -> list[np.ndarray]:
+        """What each byte adds to the filters' responses, by its distance from where they start."""
+        filters = {w: self.weights[f"filter{w}"].reshape(w, self.depth, self.filters) for w in WIDTHS}
+        return [np.concatenate([self.weights["bytes"] @ filters[w][k] for w in WIDTHS if w > k], axis=1) for k in range(max(WIDTHS))]
 
     def probabilities(self, windows: np.ndarray) -> np.ndarray:
         """Softmax over the languages for each row of bytes."""
-        peaks = np.concatenate([(self._spans(windows, w) @ self.weights[f"filter{w}"]).max(axis=1) for w in WIDTHS], axis=1)
+        tables = self._tables()
+        peaks = np.empty((len(windows), tables[0].shape[1]), np.float32)
+        for at in range(0, len(windows), 16):
+            some = windows[at:at + 16]
+            response = tables[0].take(some[:, :PLACES], axis=0)
+            for k, table in enumerate(tables[1:], 1):
+                response[:, :, :table.shape[1]] += table.take(some[:, k:k + PLACES], axis=0)
+            response.max(axis=1, out=peaks[at:at + 16])
         score = np.maximum(peaks, 0) @ self.weights["out"] + self.weights["bias"]
         score = np.exp(score - score.max(axis=1, keepdims=True))
         return score / score.sum(axis=1, keepdims=True)
