@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from starmart.llm.text_hashing import chunks, text_buffer, words
 
-_MOST_PIECES = 600_000  # remembered per worker; beyond this the memory starts afresh
+_MOST_PIECES = 300_000  # remembered per worker; beyond this the memory starts afresh
 
 
 def _byte_characters() -> list[str]:
