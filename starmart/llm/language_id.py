@@ -66,7 +66,7 @@ class ByteNetwork:
         score = np.exp(score - score.max(axis=1, keepdims=True))
         return score / score.sum(axis=1, keepdims=True)
 
-    def train(self, windows: np.ndarray, labels: np.ndarray, epochs: int = 8, batch: int = 64, rate: float = 0.01) -> None:
+    def train(self, windows: np.ndarray, labels: np.ndarray, epochs: int = 6, batch: int = 64, rate: float = 0.01) -> None:
         """Minimise the cross-entropy of ``labels`` with Adam."""
         rng = np.random.default_rng(7)
         first, second = ({k: np.zeros_like(v) for k, v in self.weights.items()} for _ in range(2))
@@ -123,7 +123,7 @@ def windows_of(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return cut, text
 
 
-def fit(labelled: DataFrame, per_language: int = 1500) -> ByteNetwork:
+def fit(labelled: DataFrame, per_language: int = 600) -> ByteNetwork:
     """Train a network on (text, lang) rows: at most ``per_language`` texts of each language.
 
     The sample is the texts with the smallest hashes, so it is the same in every run.  Rows without
