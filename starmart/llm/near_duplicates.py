@@ -158,7 +158,9 @@ def near_duplicate_groups(docs: DataFrame, threshold: float = 0.8, shingle: int
     reach = keyed.groupBy("id").agg(F.sum("members").alias("reach"))
     leaders = keyed.join(reach, "id").groupBy("key").agg(F.max(F.struct("reach", "id"))["id"].alias("b"))
     pairs = stored(keyed.join(leaders, "key").where("id <> b").select(F.col("id").alias("a"), "b").distinct(), "pairs")
-    links = stored(verified(pairs, _needed(rows, pairs), threshold, shingle), "links")
+    # Only texts that share a bucket are ever compared; they are picked once, by a join that works at every size.
+    texts = stored(rows.join(keyed.select("id").distinct().hint("merge"), "id", "left_semi"), "texts")
+    links = stored(verified(pairs, _needed(texts, pairs), threshold, shingle), "links")
 
     # What the leaders left apart: pairs across components, in the buckets that still hold several.
     label = components(links).toDF("id", "component")
@@ -167,8 +169,8 @@ def near_duplicate_groups(docs: DataFrame, threshold: float = 0.8, shingle: int
     members = members.join(mixed, "key", "left_semi").join(distinct.select("id", "signature"), "id")
     a = members.toDF("a", "key", "component_a", "signature_a")
     b = members.toDF("b", "key", "component_b", "signature_b")
-    # Five standard deviations of the estimate below the threshold.
-    least = threshold - 5 * math.sqrt(threshold * (1 - threshold) / SIZE)
+    # Three standard deviations of the estimate below the threshold.
+    least = threshold - 3 * math.sqrt(threshold * (1 - threshold) / SIZE)
     rest = stored(
         a.join(b, "key").where(F.col("component_a") < F.col("component_b")).withColumn("alike", _agreement("signature_a", "signature_b"))
         .where(F.col("alike") >= least).select("a", "b", "component_a", "component_b", "alike").distinct()
@@ -177,14 +179,14 @@ def near_duplicate_groups(docs: DataFrame, threshold: float = 0.8, shingle: int
     )
     best = Window.partitionBy("a", "component_b").orderBy(F.desc("alike"), "b")
     first = rest.withColumn("rank", F.row_number().over(best)).where("rank = 1")
-    links = stored(links.union(verified(first, _needed(rows, first), threshold, shingle)), "links")
+    links = stored(links.union(verified(first, _needed(texts, first), threshold, shingle)), "links")
     label = components(links).toDF("id", "component")
     far = (
         rest.select("a", "b").join(first.select("a", "b"), ["a", "b"], "left_anti")
         .join(label.toDF("a", "of_a"), "a", "left").join(label.toDF("b", "of_b"), "b", "left")
         .where(F.coalesce("of_a", "a") != F.coalesce("of_b", "b"))
     )
-    links = stored(links.union(verified(far, _needed(rows, far), threshold, shingle)), "links")
+    links = stored(links.union(verified(far, _needed(texts, far), threshold, shingle)), "links")
 
     label = components(links).toDF("text_id", "component")
     grouped = copies.join(label, "text_id", "left").groupBy("id").agg(F.min(F.coalesce("component", "text_id")).alias("group_id"))
