@@ -156,7 +156,7 @@ def predict(docs: DataFrame, network: ByteNetwork) -> DataFrame:
                 part = batch.slice(lo, hi - lo)
                 windows, text = windows_of(part["text"])
                 total = np.zeros((hi - lo, len(known.languages)))
-                for at in range(0, len(windows), 256):
+                for at in range(0, len(windows) if known.languages else 0, 256):
                     np.add.at(total, text[at:at + 256], known.probabilities(windows[at:at + 256]))
                 mean = total / np.maximum(np.bincount(text, minlength=hi - lo), 1)[:, None]
                 best = mean.argmax(axis=1) if known.languages else np.zeros(hi - lo, int)
