@@ -3,7 +3,7 @@
     spark-submit --py-files starmart.zip -m starmart JOB EXPORT_DIR [--output PATH] [--format parquet|csv]
     python -m starmart fact_events /data/exports/2024-06-30 --output /data/out/fact
 
-Without ``--output`` the first rows are shown.  ``--list`` prints the jobs.
+Tables of the export folder are Parquet or CSV.  Without ``--output`` the first rows are shown.  ``--list`` prints the jobs.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ def available() -> dict[str, object]:
     for name, fn in inspect.getmembers(jobs, inspect.isfunction):
         if name.startswith("_") or fn.__module__ != jobs.__name__:
             continue
-        if list(inspect.signature(fn).parameters) == ["spark", "source_dir"]:
+        if list(inspect.signature(fn).parameters)[:2] == ["spark", "source_dir"]:
             found[name] = fn
     return found
 
@@ -34,6 +34,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("export_dir", nargs="?")
     parser.add_argument("--output", help="where to write the result (a new folder)")
     parser.add_argument("--format", default="parquet", choices=["parquet", "csv", "json"])
+    parser.add_argument("--warehouse", help="folder in which a load stores its tables")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     args = parser.parse_args(argv)
     table = available()
@@ -44,7 +45,9 @@ def main(argv: list[str] | None = None) -> int:
     if args.job not in table or not args.export_dir:
         parser.error(f"unknown job or missing export folder: {args.job}")
     spark = SparkSession.builder.appName(f"starmart-{args.job}").getOrCreate()
-    result = table[args.job](spark, args.export_dir)
+    if args.warehouse and "warehouse" not in inspect.signature(table[args.job]).parameters:
+        parser.error(f"{args.job} stores no tables")
+    result = table[args.job](spark, args.export_dir, *([args.warehouse] if args.warehouse else []))
     if args.output:
         writer = result.write.format(args.format).mode("errorifexists")
         if args.format == "csv":

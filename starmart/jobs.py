@@ -17,7 +17,7 @@ from starmart.plans import (
 )
 from starmart.sources.readers import read_feeds, read_raw, union_feeds
 from starmart.sources.schemas import RAW_TABLES
-from starmart.sources.store import read_table, scratch_path, write_table
+from starmart.sources.store import read_table, scratch_path, shared_dir, write_table
 from starmart.streaming import feeds as streams
 
 
@@ -28,7 +28,7 @@ class Export:
     same subtree twice and Spark reuses its shuffle.
     """
 
-    def __init__(self, spark: SparkSession, source_dir: str, fmt: str = "parquet"):
+    def __init__(self, spark: SparkSession, source_dir: str, fmt: str | None = None):
         self.spark, self.source_dir, self.fmt = spark, source_dir, fmt
         self._cache: dict[str, DataFrame] = {}
 
@@ -449,27 +449,31 @@ def _raw_inputs(spark, source_dir):
     return ex.raw("users"), ex.raw("campaigns"), ex.feeds()
 
 
-def build_warehouse(spark, source_dir):
-    """Full load into a new warehouse folder below the shared checkpoint folder."""
+def warehouse_dir(spark):
+    """Where loads store their tables unless told otherwise: one folder, so a rerun replaces them."""
+    return f"{shared_dir(spark)}/warehouse"
+
+
+def build_warehouse(spark, source_dir, warehouse=None):
+    """Full load into the warehouse folder."""
     users, campaigns, feeds = _raw_inputs(spark, source_dir)
-    return loads.build_warehouse(users, campaigns, feeds, scratch_path(spark, "warehouse"))
+    return loads.build_warehouse(users, campaigns, feeds, warehouse or warehouse_dir(spark))
 
 
-def load_user_dimensions(spark, source_dir):
+def load_user_dimensions(spark, source_dir, warehouse=None):
     """Users flow of the load."""
-    return loads.load_user_dimensions(read_raw(spark, source_dir, "users"), scratch_path(spark, "warehouse"))
+    return loads.load_user_dimensions(read_raw(spark, source_dir, "users"), warehouse or warehouse_dir(spark))
 
 
-def load_campaign_dimensions(spark, source_dir):
+def load_campaign_dimensions(spark, source_dir, warehouse=None):
     """Campaign flow of the load."""
-    return loads.load_campaign_dimensions(read_raw(spark, source_dir, "campaigns"),
-                                          scratch_path(spark, "warehouse"))
+    return loads.load_campaign_dimensions(read_raw(spark, source_dir, "campaigns"), warehouse or warehouse_dir(spark))
 
 
-def load_event_fact(spark, source_dir):
+def load_event_fact(spark, source_dir, warehouse=None):
     """Event flow of the load, after storing the dimensions it reads."""
     users, campaigns, feeds = _raw_inputs(spark, source_dir)
-    warehouse = scratch_path(spark, "warehouse")
+    warehouse = warehouse or warehouse_dir(spark)
     loads.load_user_dimensions(users, warehouse)
     loads.load_campaign_dimensions(campaigns, warehouse)
     return loads.load_event_fact(feeds, users, campaigns, warehouse)

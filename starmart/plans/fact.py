@@ -66,10 +66,10 @@ def resolve_events(clean_events: DataFrame, user_lookup: DataFrame, campaign_loo
     users, camps = _lookup_columns(user_lookup, campaign_lookup)
     events = clean_events.select(*EVENT_COLUMNS, *extra)
     salt = F.pmod(F.xxhash64(*EVENT_COLUMNS), F.lit(NULL_KEY_SPREAD)) + 1
-    by_user = events.join(
-        users, _salted(F.col("user_id"), salt) == _salted(F.col("u_user_number"), F.lit(0)), "left")
-    resolved = by_user.join(
+    by_campaign = events.join(
         camps, _salted(F.col("campaign_id"), salt) == _salted(F.col("c_campaign_id"), F.lit(0)), "left")
+    resolved = by_campaign.join(
+        users, _salted(F.col("user_id"), salt) == _salted(F.col("u_user_number"), F.lit(0)), "left")
     reason = (
         F.when(F.col("u_user_number").isNull(), F.lit(UNKNOWN_USER))
         .when(F.col("c_campaign_id").isNull(), F.lit(UNKNOWN_CAMPAIGN))
@@ -81,19 +81,19 @@ def match_events(clean_events: DataFrame, user_lookup: DataFrame, campaign_looku
     """The matched events only, by inner joins, in the shape of :func:`resolve_events`.
 
     Inner joins let Spark drop NULL keys before the shuffle, so this is the cheaper
-    path when the rejects are not needed.
+    path when the rejects are not needed.  Campaigns join first: the shuffle for the users then
+    follows, which lets adaptive execution split a campaign that holds many of the events.
     """
     users, camps = _lookup_columns(user_lookup, campaign_lookup)
     events = clean_events.select(*EVENT_COLUMNS)
-    matched = events.join(users, F.col("user_id") == F.col("u_user_number")).join(
-        camps, F.col("campaign_id") == F.col("c_campaign_id"))
+    matched = events.join(camps, F.col("campaign_id") == F.col("c_campaign_id")).join(
+        users, F.col("user_id") == F.col("u_user_number"))
     return matched.withColumn("reject_reason", F.lit(None).cast("string"))
 
 
-# The event measures the fact keeps, as a query over the events registered as a view.
-EVENT_MEASURES_QUERY = """SELECT campaign_id, user_id, event_type, user_response_time_in_days,
-  event_status AS event_count
-FROM {events}"""
+# Columns of the fact that come from the event itself, by the name of the event's column.
+EVENT_MEASURES = {c: c for c in ("campaign_id", "user_id", "event_type", "user_response_time_in_days")} | {"event_status": "event_count"}
+EVENT_MEASURES_QUERY = f"select {', '.join(f'{a} as {b}' for a, b in EVENT_MEASURES.items())} from {{events}}"
 
 
 def event_measures(clean_events: DataFrame) -> DataFrame:

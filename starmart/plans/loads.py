@@ -133,7 +133,7 @@ def append_event_batch(events: DataFrame, users: DataFrame, campaigns: DataFrame
     The batch is resolved on its own against the stored dimensions and numbered after
     the current largest key.  Existing snapshots are never rewritten, and a batch id
     that is already committed is skipped, so restarting a stopped batch adds nothing
-    twice.  The first batch of an empty warehouse becomes the base of both tables.
+    twice.  This holds for the first batch of an empty warehouse as well.
     """
     spark = users.sparkSession
     fact_table, reject_table = table(warehouse, "fact_events"), table(warehouse, "rejected_events")
@@ -143,18 +143,13 @@ def append_event_batch(events: DataFrame, users: DataFrame, campaigns: DataFrame
 
     resolved = _resolve(events, users, campaigns, warehouse)
     if not committed(reject_table):
-        rejects = fact.rejected_rows(resolved)
-        if table_exists(spark, reject_table):
-            append_table(rejects, reject_table, batch_id, partitions=partitions)
-        else:
-            write_table(rejects, reject_table, partitions=partitions)
+        append_table(fact.rejected_rows(resolved), reject_table, batch_id, partitions=partitions)
     if not committed(fact_table):
+        last = 0
         if table_exists(spark, fact_table):
             last = read_table(spark, fact_table).agg(F.max("fact_key")).first()[0] or 0
-            numbered = fact.number_fact(fact.fact_rows(resolved), start=last + 1)
-            append_table(numbered, fact_table, batch_id, partitions=partitions)
-        else:
-            write_table(fact.number_fact(fact.fact_rows(resolved)), fact_table, partitions=partitions)
+        numbered = fact.number_fact(fact.fact_rows(resolved), start=last + 1)
+        append_table(numbered, fact_table, batch_id, partitions=partitions)
 
 
 def upsert_user_dimension(batch: DataFrame, warehouse: str, partitions: int | None = None) -> DataFrame:

@@ -8,6 +8,8 @@ broadcast threshold and otherwise keeps a sort-merge join, splitting skewed keys
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +19,12 @@ from starmart.plans import duckdb_sql as q
 from starmart.plans.dimensions import DIM_MARKETING_CTE
 
 
+def with_key(rows: DataFrame, dimension: DataFrame, key: str, on: Mapping[str, str]) -> DataFrame:
+    """``rows`` with the ``key`` of every dimension row whose columns equal theirs, by ``on`` (row's: dimension's)."""
+    known = dimension.select(key, *[F.col(theirs).alias(f"_{own}") for own, theirs in on.items()])
+    return rows.join(known, [F.col(own) == F.col(f"_{own}") for own in on]).drop(*[f"_{own}" for own in on])
+
+
 def user_lookup(clean_users: DataFrame, dim_user: DataFrame, dim_country: DataFrame,
                 dim_device: DataFrame) -> DataFrame:
     """User, country and device keys of each clean user; a NULL country matches nothing.
@@ -24,26 +32,16 @@ def user_lookup(clean_users: DataFrame, dim_user: DataFrame, dim_country: DataFr
     The country key comes from the distinct (key, country, state), so a state with two
     timezones does not duplicate the user.
     """
-    u = clean_users.alias("u")
-    d = dim_user.select("user_id", "user_key").alias("d")
-    c = dim_country.select("country_key", "user_country", "user_state").distinct().alias("c")
-    v = dim_device.select("device_key", "device_type").alias("v")
-    joined = (
-        u.join(d, F.col("u.user_id") == F.col("d.user_id"))
-        .join(c, (F.col("u.user_country") == F.col("c.user_country"))
-              & (F.col("u.user_state") == F.col("c.user_state")))
-        .join(v, F.col("u.user_device_type") == F.col("v.device_type"))
-    )
-    return joined.select(
-        "d.user_key",
-        "c.country_key",
-        "v.device_key",
-        "u.user_id",
-        "u.user_name",
-        "u.user_country",
-        "u.user_state",
-        "u.user_device_type",
-    )
+    places = dim_country.select("country_key", "user_country", "user_state").distinct()
+    return with_user_keys(clean_users, dim_user, places, dim_device)
+
+
+def with_user_keys(users: DataFrame, dim_user: DataFrame, dim_country: DataFrame, dim_device: DataFrame) -> DataFrame:
+    """User rows with the keys of all dimension rows that match them, in the lookup's columns."""
+    keyed = with_key(users, dim_user, "user_key", {"user_id": "user_id"})
+    keyed = with_key(keyed, dim_country, "country_key", {"user_country": "user_country", "user_state": "user_state"})
+    keyed = with_key(keyed, dim_device, "device_key", {"user_device_type": "device_type"})
+    return keyed.select("user_key", "country_key", "device_key", "user_id", "user_name", "user_country", "user_state", "user_device_type")
 
 
 def user_lookup_from_clean(clean_users: DataFrame) -> DataFrame:

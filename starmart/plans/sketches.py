@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.plans.reports import with_kind
+from starmart.plans.reports import event_kind
 
 # log2 of the HLL sketch's bucket count: about 0.8% relative standard error, and small
 # sets are kept as exact coupon lists, so counts up to a few hundred come out exact.
@@ -29,11 +29,14 @@ def approx_distinct_users(clean_events: DataFrame) -> DataFrame:
 
 
 def response_time_percentiles(fact: DataFrame) -> DataFrame:
-    """Approximate median, 90th and 99th percentile of response days per type."""
+    """Approximate median, 90th and 99th percentile of response days per type.
+
+    Every type that occurs has its row, a missing type too.
+    """
     days = F.col("user_response_time_in_days")
-    responded = with_kind(fact).where(days.isNotNull() & (days != -1))
+    responded = fact.where(days.isNotNull() & (days != -1))
     q = F.percentile_approx(days, [0.5, 0.9, 0.99], PERCENTILE_ACCURACY)
-    return responded.groupBy(F.col("kind").alias("event_type")).agg(
+    return responded.groupBy(event_kind("event_type").alias("event_type")).agg(
         F.count(F.lit(1)).alias("responses"), q.alias("_q")
     ).select("event_type", "responses", F.col("_q")[0].alias("p50_days"),
              F.col("_q")[1].alias("p90_days"), F.col("_q")[2].alias("p99_days"))

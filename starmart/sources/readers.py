@@ -3,11 +3,13 @@
 A raw table is read with a fixed schema and no inference.  Fields bind by position,
 as they do for a headerless CSV export: the n-th stored column feeds the n-th schema
 field whatever its stored name, a field that cannot be read as its type is NULL, and a
-missing trailing field is NULL.  Nothing is trimmed, case-folded or validated.
+missing trailing field is NULL.  Nothing is trimmed, case-folded or validated.  Files of one
+folder may name their columns differently: each naming is bound on its own.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,12 +17,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from starmart.sources.schemas import FEEDS, RAW_TABLES
-from starmart.sources.store import file_version
+from starmart.sources.store import file_version, is_file
 
 # Stored schemas of export files already read by this process, by file version.
 _STORED_SCHEMAS: dict[tuple, StructType] = {}
 
 
+def source_format(spark: SparkSession, source_dir: str, table: str) -> str:
+    """``csv`` for a table that is only there as ``<table>.csv``, else ``parquet``."""
+    missing = file_version(spark, table_path(source_dir, table)) is None
+    return "csv" if missing and file_version(spark, table_path(source_dir, table, "csv")) else "parquet"
+
+
 def table_path(source_dir: str, table: str, fmt: str = "parquet") -> str:
     """Location of one raw table inside an export folder: ``<dir>/<table>.<fmt>``."""
     return f"{source_dir.rstrip('/')}/{table}.{fmt}"
@@ -35,17 +43,16 @@ def _bind(stored: Column, stored_type, field) -> Column:
 
 
 def stored_schema(spark: SparkSession, path: str, fmt: str) -> StructType:
-    """The schema an export file or folder was written with.
+    """The schema an export file was written with, or the merged schema of a folder's files.
 
-    Inferring it runs a small Spark job; it is remembered per path, modification time
-    and length, so reading the same unchanged export again skips that job, and a
-    rewritten export is inferred afresh.
+    Inferring it runs a small Spark job; for a single file it is remembered per path, modification
+    time and length.  A folder's own time says nothing about its files, so it is inferred each time.
     """
-    version = file_version(spark, path)
+    version = file_version(spark, path) if is_file(spark, path) else None
     key = (path, fmt, version) if version else None
     if key in _STORED_SCHEMAS:
         return _STORED_SCHEMAS[key]
-    schema = spark.read.format(fmt).load(path).schema
+    schema = spark.read.format(fmt).option("mergeSchema", True).load(path).schema
     if key:
         _STORED_SCHEMAS[key] = schema
     return schema
@@ -68,7 +75,19 @@ def read_export(spark: SparkSession, path: str, schema: StructType, fmt: str = "
             .option("ignoreTrailingWhiteSpace", False)
             .csv(path)
         )
-    stored = spark.read.format(fmt).schema(stored_schema(spark, path, fmt)).load(path)
+    if is_file(spark, path):
+        return bind_fields(spark.read.format(fmt).schema(stored_schema(spark, path, fmt)).load(path), schema)
+    first = spark.read.format(fmt).load(path)
+    if stored_schema(spark, path, fmt).names == first.schema.names:
+        return bind_fields(first, schema)
+    namings = defaultdict(list)
+    for file in first.inputFiles():
+        namings[tuple(stored_schema(spark, file, fmt).names)].append(file)
+    return reduce(DataFrame.unionByName, (bind_fields(spark.read.format(fmt).load(files), schema) for files in namings.values()))
+
+
+def bind_fields(stored: DataFrame, schema: StructType) -> DataFrame:
+    """The n-th stored column as the n-th field of ``schema``."""
     fields = stored.schema.fields
     cols = []
     for i, field in enumerate(schema.fields):
@@ -79,12 +98,16 @@ def read_export(spark: SparkSession, path: str, schema: StructType, fmt: str = "
     return stored.select(*cols)
 
 
-def read_raw(spark: SparkSession, source_dir: str, table: str, fmt: str = "parquet") -> DataFrame:
-    """Read raw table ``table`` (users, campaigns or one of the feeds) of an export folder."""
+def read_raw(spark: SparkSession, source_dir: str, table: str, fmt: str | None = None) -> DataFrame:
+    """Read raw table ``table`` (users, campaigns or one of the feeds) of an export folder.
+
+    Without ``fmt`` the table is read from ``<table>.parquet`` or, where that is missing, ``<table>.csv``.
+    """
+    fmt = fmt or source_format(spark, source_dir, table)
     return read_export(spark, table_path(source_dir, table, fmt), RAW_TABLES[table], fmt)
 
 
-def read_feeds(spark: SparkSession, source_dir: str, fmt: str = "parquet") -> dict[str, DataFrame]:
+def read_feeds(spark: SparkSession, source_dir: str, fmt: str | None = None) -> dict[str, DataFrame]:
     """The four event feeds of an export folder, keyed by feed name."""
     return {feed: read_raw(spark, source_dir, feed, fmt) for feed in FEEDS}
 

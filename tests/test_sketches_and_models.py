@@ -34,8 +34,6 @@ def test_percentiles_within_rank_error(spark):
     for r in fact.where(days.isNotNull() & (days != -1)).select(F.lower(F.trim("event_type")).alias("k"), days).collect():
         values.setdefault(r.k, []).append(r.user_response_time_in_days)
     for kind, vals in values.items():
-        if kind not in ("sent", "open", "click", "unsubscribe"):
-            continue
         vals.sort()
         n = len(vals)
         assert got[kind].responses == n
