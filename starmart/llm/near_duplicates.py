@@ -10,19 +10,17 @@ Jaccard similarity.
 
 Texts that agree in a whole band of components are compared exactly.  To keep that linear
 in large groups, each text is first compared with the best connected member of each of its
-buckets.  Only texts that are still in different components after that are paired with
-each other, and of those only pairs whose signatures are alike enough.
+buckets.  Buckets that still hold several components after that are compared in blocks of
+bounded size, each within a task that returns no more links than it has texts.
 """
 
 from __future__ import annotations
 
-import functools
 import math
-import operator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm.components import components
@@ -31,6 +29,9 @@ from starmart.llm.text_hashing import Words, chunks, mix, shingles, words
 
 BANDS, ROWS = 24, 5
 SIZE = BANDS * ROWS
+#: Text of one block of a bucket; two blocks are compared in one task.
+BLOCK_BYTES = 1 << 20
+_RARE, _COLUMNS = 16, 2048
 _LOW48 = np.uint64((1 << 48) - 1)
 
 
@@ -96,12 +97,10 @@ def _signatures(shingle: int):
                 band = np.broadcast_to(np.arange(1, BANDS + 1, dtype=np.uint64), (len(some), BANDS)).copy()
                 for r in range(ROWS):
                     band = mix(band * np.uint64(0x9E3779B97F4A7C15) + lanes[:, r::ROWS])
-                packed = np.ascontiguousarray(lanes).view(np.int64)
                 yield pa.RecordBatch.from_arrays([
                     part["id"].take(pa.array(some)), part["digest"].take(pa.array(some)),
                     pa.FixedSizeListArray.from_arrays(pa.array(band.view(np.int64).ravel()), BANDS).cast(pa.list_(pa.int64())),
-                    pa.FixedSizeListArray.from_arrays(pa.array(packed.ravel()), SIZE // 4).cast(pa.list_(pa.int64())),
-                ], names=["id", "digest", "bands", "signature"])
+                ], names=["id", "digest", "bands"])
     return run
 
 
@@ -128,11 +127,82 @@ def verified(pairs: DataFrame, texts: DataFrame, threshold: float, shingle: int)
     return pairs.select("a", "b").join(b, "b").join(a, "a").select("a", "b", "text_a", "text_b").mapInArrow(run, "a long, b long")
 
 
-def _agreement(a: str, b: str) -> Column:
-    """Share of equal 14-bit lanes of two packed signatures."""
-    # Adding a lane's highest value carries into its unused 15th bit unless the lane is zero.
-    terms = [F.expr(f"bit_count((({a}[{i}] ^ {b}[{i}]) + {0x3FFF3FFF3FFF3FFF}L) & {0x4000400040004000}L)") for i in range(SIZE // 4)]
-    return 1 - functools.reduce(operator.add, terms) / SIZE
+def links_within(texts: pa.Array, threshold: float, shingle: int) -> np.ndarray:
+    """For each text, the first one it is linked with, directly or through others of the same column."""
+    keys, counts = multisets(words(texts), shingle)
+    # The k-th copy of a shingle is an element of its own, so sizes of plain intersections are sums of minima.
+    copy = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+    text = np.repeat((keys >> np.uint64(48)).astype(np.int64), counts)
+    element = mix(np.repeat(keys & _LOW48, counts) + (copy.astype(np.uint64) << np.uint64(48)))
+    order = np.argsort(element, kind="stable")
+    element, text = element[order], text[order]
+    n, size = len(texts), np.bincount(text, minlength=len(texts))
+    first = np.flatnonzero(np.concatenate([[True], element[1:] != element[:-1]])) if len(element) else np.zeros(0, np.int64)
+    held = np.diff(np.append(first, len(element)))
+
+    # Elements of few texts are counted pair by pair, the others by a product of incidence matrices.
+    rare = np.repeat(held <= _RARE, held)
+    few, owner = element[rare], text[rare]
+    shared = np.zeros(n * n, np.float32)
+    for step in range(1, min(_RARE, len(few))):
+        same = np.flatnonzero(few[step:] == few[:-step])
+        shared += np.bincount(owner[same] * n + owner[same + step], minlength=n * n).astype(np.float32)
+    shared = shared.reshape(n, n)
+    shared += shared.T
+    column, owner = np.repeat(np.cumsum(held > _RARE) - 1, held)[~rare], text[~rare]
+    for lo in range(0, int((held > _RARE).sum()), _COLUMNS):
+        i, j = np.searchsorted(column, [lo, lo + _COLUMNS])
+        holds = np.zeros((n, _COLUMNS), np.float32)
+        holds[owner[i:j], column[i:j] - lo] = 1
+        shared += holds @ holds.T
+
+    alike = shared >= (threshold - 1e-9) * np.maximum(size[:, None] + size[None, :] - shared, 1)
+    np.fill_diagonal(alike, True)
+    a, b = np.nonzero(alike)
+    label = np.arange(n)
+    while True:
+        lower = label.copy()
+        np.minimum.at(lower, a, label[b])
+        lower = lower[lower]
+        if (lower == label).all():
+            return label
+        label = lower
+
+
+def _linked(threshold: float, shingle: int):
+    def run(block: pa.Table) -> pa.Table:
+        ids, texts = block["id"].combine_chunks(), block["text"].combine_chunks()
+        label = links_within(texts, threshold, shingle)
+        own = np.flatnonzero(label != np.arange(len(label)))
+        return pa.table({"a": ids.take(pa.array(own)), "b": ids.take(pa.array(label[own]))})
+    return run
+
+
+def _blocks(keyed: DataFrame, label: DataFrame, texts: DataFrame) -> DataFrame:
+    """Texts of the buckets that still hold several components, in pairs of blocks (key, x, y).
+
+    The members outside a bucket's largest component are compared with all members, those
+    inside it aren't compared with each other.  Both kinds are dealt into blocks of bounded
+    size, and every block of the first kind meets every other block once.
+    """
+    weighed = texts.select("id", (F.octet_length("text") + 1000).alias("weight"))
+    members = keyed.join(label, "id", "left").join(weighed, "id").select("key", "id", "weight", F.coalesce("component", "id").alias("component"))
+    parts = members.groupBy("key", "component").agg(F.sum("weight").alias("weight"))
+    buckets = parts.groupBy("key").agg(
+        F.count(F.lit(1)).alias("parts"), F.sum("weight").alias("all"), F.max(F.struct("weight", "component")).alias("largest")
+    ).where("parts > 1").select(
+        "key", F.col("largest.component").alias("main"),
+        F.ceil((F.col("all") - F.col("largest.weight")) / BLOCK_BYTES).cast("int").alias("others"),
+        F.ceil(F.col("largest.weight") / BLOCK_BYTES).cast("int").alias("mains"),
+    )
+    inside = F.col("component") == F.col("main")
+    dealt = members.join(buckets, "key").select(
+        "key", "id", "others", "mains", inside.alias("inside"),
+        F.when(inside, F.col("others") + F.pmod(F.xxhash64("id"), "mains")).otherwise(F.pmod(F.xxhash64("id"), "others")).cast("int").alias("block"),
+    )
+    last = F.when(F.col("inside"), F.col("others")).otherwise(F.col("others") + F.col("mains")) - 1
+    met = dealt.select("key", "id", "block", F.explode(F.sequence(F.lit(0), last)).alias("other")).where("block <> other")
+    return met.select("key", "id", F.least("block", "other").alias("x"), F.greatest("block", "other").alias("y")).join(texts, "id")
 
 
 def near_duplicate_groups(docs: DataFrame, threshold: float = 0.8, shingle: int = 5) -> DataFrame:
@@ -147,7 +217,7 @@ def near_duplicate_groups(docs: DataFrame, threshold: float = 0.8, shingle: int
     """
     rows = docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("id"), "text")
     signed = stored(
-        rows.withColumn("digest", F.unhex(F.md5("text"))).mapInArrow(_signatures(shingle), "id long, digest binary, bands array<long>, signature array<long>"),
+        rows.withColumn("digest", F.unhex(F.md5("text"))).mapInArrow(_signatures(shingle), "id long, digest binary, bands array<long>"),
         "signatures",
     )
     copies = stored(signed.join(signed.groupBy("digest").agg(F.min("id").alias("text_id")), "digest").select("id", "text_id"), "copies")
@@ -162,31 +232,8 @@ def near_duplicate_groups(docs: DataFrame, threshold: float = 0.8, shingle: int
     texts = stored(rows.join(keyed.select("id").distinct().hint("merge"), "id", "left_semi"), "texts")
     links = stored(verified(pairs, _needed(texts, pairs), threshold, shingle), "links")
 
-    # What the leaders left apart: pairs across components, in the buckets that still hold several.
-    label = components(links).toDF("id", "component")
-    members = keyed.join(label, "id", "left").select("key", "id", F.coalesce("component", "id").alias("component"))
-    mixed = members.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y").select("key")
-    members = members.join(mixed, "key", "left_semi").join(distinct.select("id", "signature"), "id")
-    a = members.toDF("a", "key", "component_a", "signature_a")
-    b = members.toDF("b", "key", "component_b", "signature_b")
-    # Three standard deviations of the estimate below the threshold.
-    least = threshold - 3 * math.sqrt(threshold * (1 - threshold) / SIZE)
-    rest = stored(
-        a.join(b, "key").where(F.col("component_a") < F.col("component_b")).withColumn("alike", _agreement("signature_a", "signature_b"))
-        .where(F.col("alike") >= least).select("a", "b", "component_a", "component_b", "alike").distinct()
-        .join(pairs.union(pairs.select("b", "a")), ["a", "b"], "left_anti"),
-        "rest",
-    )
-    best = Window.partitionBy("a", "component_b").orderBy(F.desc("alike"), "b")
-    first = rest.withColumn("rank", F.row_number().over(best)).where("rank = 1")
-    links = stored(links.union(verified(first, _needed(texts, first), threshold, shingle)), "links")
-    label = components(links).toDF("id", "component")
-    far = (
-        rest.select("a", "b").join(first.select("a", "b"), ["a", "b"], "left_anti")
-        .join(label.toDF("a", "of_a"), "a", "left").join(label.toDF("b", "of_b"), "b", "left")
-        .where(F.coalesce("of_a", "a") != F.coalesce("of_b", "b"))
-    )
-    links = stored(links.union(verified(far, _needed(texts, far), threshold, shingle)), "links")
+    apart = _blocks(keyed, components(links).toDF("id", "component"), texts)
+    links = links.union(apart.groupBy("key", "x", "y").applyInArrow(_linked(threshold, shingle), "a long, b long"))
 
     label = components(links).toDF("text_id", "component")
     grouped = copies.join(label, "text_id", "left").groupBy("id").agg(F.min(F.coalesce("component", "text_id")).alias("group_id"))

@@ -54,6 +54,25 @@ def test_near_duplicates_equal_all_pairs(docs):
     assert near_duplicates.near_duplicate_groups(docs.limit(0)).count() == 0
 
 
+def test_buckets_compared_in_blocks_equal_all_pairs(spark, monkeypatch):
+    """Many texts just around the threshold, in blocks so small that every bucket is split."""
+    monkeypatch.setattr(near_duplicates, "BLOCK_BYTES", 80_000)
+    rng = random.Random(5)
+    base = _prose(rng, 120)
+    texts = [[rng.choice("xyz") if rng.random() < 0.02 else w for w in base] for _ in range(150)]
+    bags = [collections.Counter(tuple(w[k:k + 5]) for k in range(len(w) - 4)) for w in texts]
+    group = list(range(len(texts)))
+    for _ in range(9):
+        for a, x in enumerate(bags):
+            for b, y in enumerate(bags[:a]):
+                both = (x & y).total()
+                if both >= 0.8 * (x.total() + y.total() - both):
+                    group[a] = group[b] = min(group[a], group[b])
+    assert 1 < len(set(group)) < len(texts)
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    assert {r.doc_id: r.group_id for r in near_duplicates.near_duplicate_groups(docs).collect()} == dict(enumerate(group))
+
+
 def test_repeated_passages_equal_all_windows(docs):
     words = _texts(docs)
     first = {}
