@@ -302,7 +302,7 @@ def _fact_shape(ex: Export) -> DataFrame:
 
 def preview_rows(spark, source_dir):
     """The first ten fact rows by fact key."""
-    return Export(spark, source_dir).fact_events().where(F.col("fact_key") <= 10)
+    return fact.first_fact_rows(Export(spark, source_dir).fact_rows(), 10)
 
 
 # -- conflicts ------------------------------------------------------------------------

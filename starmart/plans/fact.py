@@ -9,7 +9,7 @@ them to one task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.operators.numbering import number_rows
@@ -148,6 +148,13 @@ def number_fact(rows: DataFrame, start: int = 1) -> DataFrame:
     return number_rows(rows, fact_order(rows.columns), "fact_key", start=start)
 
 
+def first_fact_rows(rows: DataFrame, n: int) -> DataFrame:
+    """The first ``n`` fact rows with their keys; every task keeps ``n`` rows, and nothing is written."""
+    first = rows.orderBy(*fact_order(rows.columns)).limit(n)
+    key = F.row_number().over(Window.orderBy(*fact_order(rows.columns))).cast("bigint")
+    return first.select(key.alias("fact_key"), *rows.columns)
+
+
 def fact_events(clean_events: DataFrame, user_lookup: DataFrame, campaign_lookup: DataFrame) -> DataFrame:
     """The conformed fact: at most one row per event, numbered 1..n."""
     return number_fact(fact_rows(match_events(clean_events, user_lookup, campaign_lookup)))
