@@ -1,21 +1,20 @@
-"""Passages that repeat across documents, found with a sparse suffix array over words.
+"""Passages that repeat across documents: 50 words in a row that an earlier document has too.
 
-A full suffix array has an entry for every word.  Here only suffixes that start at
-minimisers are kept: of every 20 consecutive positions, the one whose next five words have
-the smallest hash.  The choice depends on the words alone, so equal passages keep equal
-suffixes: any 50 words in a row start at most 19 words before a kept suffix, and 31 of them
-follow its start.
+Every run of 50 words is compared, but not as a row of its own.  Of the first 20 positions of
+such a run, the one whose next five words have the smallest hash is its minimiser, and the 31 words
+from there on, which the run always contains, are its core.  The choice depends on the words
+alone, so equal runs have equal cores.  Neighbouring runs mostly share theirs: a row holds a core
+and the hashes of all runs around it, about ten.
 
-The kept suffixes are sorted by those 31 words and then by the words around them, range
-partitioned so that a passage held by very many documents spreads over tasks.  Neighbours
-that agree are extended word by word to the right and left; 50 words in all make a passage.
+The rows are sorted by core and doc_id, range partitioned so that a passage held by very many
+documents spreads over tasks.  The first document with the same 50 words is where they come from.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.llm.tables import stored
@@ -23,89 +22,80 @@ from starmart.llm.text_hashing import chunks, grams, words
 
 LENGTH, WINDOW, SEED = 50, 20, 5
 CORE = LENGTH - WINDOW + 1
-SIDE = WINDOW - 1
-_SUFFIX = "key long, after binary, before binary, id long, at int"
+BLOCK_ROWS = 100_000
+_CORES = "key long, id long, begin int, runs binary"
+_SPREAD = np.uint64(0x9E3779B97F4A7C15)
 
 
-def minimisers(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """Positions whose seed hash is the smallest of some window of a full passage."""
+def minimisers(hashes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First words of all runs of 50 words that lie in one text, and the minimiser of each."""
     seeds = grams(hashes, SEED)
     if len(hashes) < LENGTH:
-        return np.zeros(0, np.int64)
+        return np.zeros(0, np.int64), np.zeros(0, np.int64)
     # The position in the low bits makes the first of equal seeds the smallest.
     low = (seeds >> np.uint64(24) << np.uint64(24)) | np.arange(len(seeds), dtype=np.uint64)
     for step in (1, 2, 4, 8, WINDOW - 16):
         low = np.minimum(low[:-step], low[step:])
     start = np.arange(len(hashes) - LENGTH + 1)
-    text = np.searchsorted(bounds, start, "right")
-    chosen = low[:len(start)][start + LENGTH <= bounds[text]] & np.uint64((1 << 24) - 1)
-    return np.unique(chosen).astype(np.int64)
+    start = start[start + LENGTH <= bounds[np.searchsorted(bounds, start, "right")]]
+    return start, (low[start] & np.uint64((1 << 24) - 1)).astype(np.int64)
 
 
-def _suffixes(batches):
-    """Kept suffixes of each text, with one byte for each word around the core (0: none there)."""
+def _cores(batches):
+    """Cores of each text, with 32 bits of the hash of each run of 50 words around them."""
     for batch in batches:
         for lo, hi in chunks(batch["text"]):
             found = words(batch["text"].slice(lo, hi - lo))
-            at = minimisers(found.hashes, found.bounds)
-            if not len(at):
+            start, core = minimisers(found.hashes, found.bounds)
+            if not len(start):
                 continue
-            code = np.pad((found.hashes >> np.uint64(32)) % np.uint64(255) + np.uint64(1), SIDE).astype(np.uint8)
-            begin, end = found.bounds[found.text[at]], found.bounds[found.text[at] + 1]
-            step = np.arange(SIDE)
-            right, left = at[:, None] + CORE + step, at[:, None] - 1 - step
-            after = np.where(right < end[:, None], code[np.minimum(right, len(code) - 1 - SIDE) + SIDE], 0).astype(np.uint8)
-            before = np.where(left >= begin[:, None], code[left + SIDE], 0).astype(np.uint8)
+            first = np.flatnonzero(np.concatenate([[True], core[1:] != core[:-1]]))
+            runs = (grams(found.hashes, LENGTH)[start] >> np.uint64(32)).astype(np.uint32)
+            offsets = (np.append(first, len(start)) * 4).astype(np.int32)
+            text = found.text[start[first]]
             yield pa.RecordBatch.from_arrays([
-                pa.array(grams(found.hashes, CORE)[at].view(np.int64)), _fixed(after), _fixed(before),
-                batch["id"].slice(lo, hi - lo).take(pa.array(found.text[at])), pa.array((at - begin).astype(np.int32)),
-            ], names=["key", "after", "before", "id", "at"])
-
-
-def _fixed(rows: np.ndarray) -> pa.Array:
-    return pa.FixedSizeBinaryArray.from_buffers(pa.binary(rows.shape[1]), len(rows), [None, pa.py_buffer(np.ascontiguousarray(rows))]).cast(pa.binary())
-
-
-def _side(column: pa.Array) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(-1, SIDE)
+                pa.array(grams(found.hashes, CORE)[core[first]].view(np.int64)), batch["id"].slice(lo, hi - lo).take(pa.array(text)),
+                pa.array((start[first] - found.bounds[text]).astype(np.int32)),
+                pa.BinaryArray.from_buffers(pa.binary(), len(first), [None, pa.py_buffer(offsets), pa.py_buffer(runs)]),
+            ], names=["key", "id", "begin", "runs"])
 
 
 def _compare(batches):
-    """Compare sorted suffixes with their neighbour and with the first document's of their run.
+    """Find the first document with the same 50 words, for sorted rows of cores.
 
-    Of two documents that share a passage the later one is reported.  ``edge`` rows are the first
-    documents' suffixes of the runs at the ends of a task's range, which may go on in the next.
+    Rows with a ``source`` are spans of words that a document with a smaller id has too.  Rows with a ``run`` are
+    50 words that are first here, of the cores at the ends of a task's range, which may go on in the next.
     """
     parts = [b for b in batches if b.num_rows]
     if not parts:
         return
-    table = pa.Table.from_batches(parts).combine_chunks()
-    key, ids, at = (table[c].to_numpy() for c in ("key", "id", "at"))
-    after, before = (_side(table[c].chunk(0)) for c in ("after", "before"))
-    n = len(key)
-    first = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]]))
-    run = np.repeat(np.arange(len(first)), np.diff(np.append(first, n)))
-    order = np.lexsort((at, ids, run))
-    lead = order[first][run]
-
-    # The order by preceding words brings those together whose longer match lies to the left.
-    leftward = np.lexsort((before.view(f"S{SIDE}").ravel(), run))
-
-    out = []
-    for x, y in ((np.arange(n), lead), (np.arange(1, n), np.arange(n - 1)), (leftward[1:], leftward[:-1])):
-        close = np.flatnonzero((key[x] == key[y]) & (ids[x] != ids[y]))
-        x, y = x[close], y[close]
-        right, left = (np.cumprod((s[x] == s[y]) & (s[x] > 0), axis=1).sum(axis=1) for s in (after, before))
-        long = np.flatnonzero(right + left + CORE >= LENGTH)
-        x, y, right, left = x[long], y[long], right[long], left[long]
-        later = np.where(ids[x] > ids[y], x, y)
-        out.append((ids[later], at[later] - left, at[later] + CORE + right, np.minimum(ids[x], ids[y])))
-    found = [np.concatenate(c) for c in zip(*out, strict=True)]
-    spans = pa.table({"id": found[0], "begin": found[1].astype(np.int32), "end": found[2].astype(np.int32), "source": found[3]})
-    ends = np.unique(order[first][[0, -1]])
-    edges = table.take(pa.array(ends)).select(["key", "after", "before", "id", "at"])
-    whole = pa.concat_tables([spans, edges.rename_columns(["key", "after", "before", "id", "at"])], promote_options="default")
-    yield from whole.select(["id", "begin", "end", "source", "key", "after", "before", "at"]).combine_chunks().to_batches(max_chunksize=100_000)
+    table = pa.Table.from_batches(parts)
+    keys, ids, begins = (table[c].to_numpy() for c in ("key", "id", "begin"))
+    column = table["runs"].cast(pa.large_binary()).combine_chunks()
+    offsets = np.frombuffer(column.buffers()[1], np.int64)[column.offset:column.offset + len(column) + 1] // 4
+    hashes = np.frombuffer(column.buffers()[2], np.uint32)
+    change = np.concatenate([[True], keys[1:] != keys[:-1], [True]])
+    edge = (keys == keys[0]) | (keys == keys[-1])
+    rows = np.flatnonzero(edge | ~(change[:-1] & change[1:]))
+    # Blocks of about as many rows; those of one core stay together.
+    block = np.maximum.accumulate(np.where(change[:-1], np.arange(len(keys)), 0))[rows] // BLOCK_ROWS
+    for part in np.split(rows, np.flatnonzero(np.diff(block)) + 1):
+        count = offsets[part + 1] - offsets[part]
+        row = np.repeat(part, count)
+        step = np.arange(len(row)) - np.repeat(np.cumsum(count) - count, count)
+        run = keys[row].view(np.uint64) + hashes[offsets[row] + step] * _SPREAD
+        _, first, group = np.unique(run, return_index=True, return_inverse=True)
+        own, begin = ids[row], begins[row] + step.astype(np.int32)
+        source = own[first][group]
+        later = source < own
+        # Runs that start one word apart and have the same source are one span.
+        joined = later[1:] & later[:-1] & (row[1:] == row[:-1]) & (source[1:] == source[:-1])
+        lo, hi = np.flatnonzero(later & ~np.append(False, joined)), np.flatnonzero(later & ~np.append(joined, False))
+        ends = np.flatnonzero(edge[row] & ~later)
+        spans = pa.table({"id": own[lo], "begin": begin[lo], "end": begin[hi] + np.int32(LENGTH), "source": source[lo]})
+        open_ = pa.table({"id": own[ends], "begin": begin[ends], "run": run[ends].view(np.int64)})
+        whole = pa.concat_tables([spans, open_], promote_options="default").select(["id", "begin", "end", "source", "run"])
+        yield from whole.combine_chunks().to_batches(max_chunksize=100_000)
 
 
 def repeated_passages(docs: DataFrame) -> DataFrame:
@@ -113,23 +103,20 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
 
     ``docs`` has an integer ``doc_id`` and a ``text``.  Returns one row for each document with such
     passages: (doc_id, passages, copied_from), the passages as ordered word ranges (begin, end)
-    that don't overlap, and the doc_ids they were matched with.  Null and short texts have none, nor have
-    rows without a doc_id; rows that repeat a doc_id are the same document.  Words around the 31 that
-    identify a suffix are compared by one byte each, so an end may be a word too far once in 255.
+    that don't overlap, and doc_ids that have their words, for any 50 in a row at least one.  Null and short
+    texts have none, nor have rows without a doc_id; rows that repeat a doc_id are the same document.
     """
     rows = docs.where("doc_id is not null and text is not null").select(F.col("doc_id").cast("long").alias("id"), "text")
-    suffixes = rows.mapInArrow(_suffixes, _SUFFIX)
-    order = ["key", "after", "before", "id", "at"]
+    order = ["key", "id", "begin"]
     compared = stored(
-        suffixes.repartitionByRange(*order).sortWithinPartitions(*order)
-        .mapInArrow(_compare, "id long, begin int, end int, source long, key long, after binary, before binary, at int"),
+        rows.mapInArrow(_cores, _CORES).repartitionByRange(*order).sortWithinPartitions(*order)
+        .mapInArrow(_compare, "id long, begin int, end int, source long, run long"),
         "passages",
     )
-    # A run cut by range bounds has a first document in each part: at most two rows a task are left to compare.
-    edges = compared.where("key is not null").select(*order)
-    cut = edges.join(edges.groupBy("key").count().where("count > 1").select("key"), "key", "left_semi").select(*order)
-    joined = cut.repartition("key").sortWithinPartitions(*order).mapInArrow(_compare, compared.schema)
-    spans = compared.union(joined).where("key is null").select("id", "begin", "end", "source").distinct()
+    # A core cut by range bounds has first documents in each part; the first of them all is the source of the others.
+    first = F.min("id").over(Window.partitionBy("run"))
+    cut = compared.where("run is not null").select("id", "begin", (F.col("begin") + LENGTH).alias("end"), first.alias("source")).where("source < id")
+    spans = compared.where("run is null").select("id", "begin", "end", "source").union(cut).distinct()
     return spans.groupBy("id").agg(
         F.sort_array(F.collect_set(F.struct("begin", "end"))).alias("found"), F.sort_array(F.collect_set("source")).alias("copied_from")
     ).select(F.col("id").alias("doc_id"), _merged("found").alias("passages"), "copied_from")

@@ -73,8 +73,8 @@ def test_buckets_compared_in_blocks_equal_all_pairs(spark, monkeypatch):
     assert {r.doc_id: r.group_id for r in near_duplicates.near_duplicate_groups(docs).collect()} == dict(enumerate(group))
 
 
-def test_repeated_passages_equal_all_windows(docs):
-    words = _texts(docs)
+def _repeated_words(words):
+    """Positions of each text's words that lie in 50 words of a text with a smaller doc_id."""
     first = {}
     for i in sorted(words):
         for k in range(len(words[i]) - 49):
@@ -84,6 +84,12 @@ def test_repeated_passages_equal_all_windows(docs):
         for k in range(len(w) - 49):
             if first[tuple(w[k:k + 50])] < i:
                 covered[i].update(range(k, k + 50))
+    return covered
+
+
+def test_repeated_passages_equal_all_windows(docs):
+    words = _texts(docs)
+    covered = _repeated_words(words)
     got = repeated_passages.repeated_passages(docs).collect()
     assert {r.doc_id: {p for x in r.passages for p in range(x.begin, x.end)} for r in got} == covered
     left = {r.doc_id: (r.text or "").split() for r in repeated_passages.drop_repeated_passages(docs).collect()}
@@ -91,6 +97,23 @@ def test_repeated_passages_equal_all_windows(docs):
     assert repeated_passages.repeated_passages(docs.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("coalesce", ["true", "false"])
+def test_passages_are_found_where_the_first_document_has_a_part(spark, coalesce):
+    """Quotes shorter than a passage come first; without coalescing, range bounds split the passage's suffixes."""
+    rng = random.Random(6)
+    shared = _prose(rng, 55)
+    parts = [shared[:45], shared[8:47], shared[10:], *[shared] * 120, shared[:52], shared[3:]]
+    words = {i: _prose(rng, rng.randrange(30)) + part + _prose(rng, rng.randrange(30)) for i, part in enumerate(parts)}
+    frame = spark.createDataFrame([(i, " ".join(w)) for i, w in words.items()], "doc_id long, text string")
+    before = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", coalesce)
+    try:
+        got = repeated_passages.repeated_passages(frame).collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", before)
+    assert {r.doc_id: {p for x in r.passages for p in range(x.begin, x.end)} for r in got} == _repeated_words(words)
+
+
 def test_tokens_equal_the_reference_library(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     known, vocabulary = Tokenizer.from_file(path), bpe.Vocabulary.load(path)
