@@ -2,8 +2,9 @@
 
 Elements that are never part of an article (menus, headers, footers, forms, adverts, reader
 comments and so on) are told by their tag, role or class.  What a site repeats on its pages
-without naming it is found by counting: every element subtree outside an article is hashed, and
-subtrees that recur on many pages of a host are deleted from them.
+without naming it is found by counting: every element subtree is hashed, and subtrees that recur
+on many pages of a host are deleted wherever they stand.  Inside an article they must recur on more
+pages, as articles quote each other.
 """
 
 from __future__ import annotations
@@ -12,7 +13,6 @@ import re
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
 
-import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
@@ -122,15 +122,14 @@ def _text_length(element: Element) -> int:
     return total
 
 
-def content(html: str) -> tuple[list[Element], bool]:
+def _content(root: Element) -> tuple[list[Element], bool]:
     """Elements that hold the page's text, and whether the page marks them as its article."""
-    root = parse(html)
     articles = [a for a in _articles(root) if _text_length(a)]
     return (articles, True) if articles else ([root], False)
 
 
 def subtree_hashes(element: Element, found: dict[int, int] | None = None) -> dict[int, int]:
-    """Hash of each element's tag, text and children, by the element's identity."""
+    """Hash of each element's tag, text and children, by the element's identity; 0 if it has no text."""
     found = {} if found is None else found
     todo: list[tuple[Element, bool]] = [(element, False)]
     while todo:
@@ -140,31 +139,36 @@ def subtree_hashes(element: Element, found: dict[int, int] | None = None) -> dic
             todo.append((at, True))
             todo.extend((c, False) for c in inner)
             continue
-        parts = (c.strip() if isinstance(c, str) else str(found[id(c)]) for c in at.children if isinstance(c, str) or not c.dropped)
-        found[id(at)] = xxhash.xxh64_intdigest(f"{at.tag}\0" + "\0".join(parts)) - 2**63
+        parts = [c.strip() if isinstance(c, str) else str(found[id(c)] or "") for c in at.children if isinstance(c, str) or not c.dropped]
+        found[id(at)] = xxhash.xxh64_intdigest(f"{at.tag}\0" + "\0".join(parts)) - 2**63 if any(parts) else 0
     return found
 
 
-def template_candidates(html: str) -> list[int]:
-    """Distinct hashes of the subtrees with text on a page without an article element."""
+def page_subtrees(html: str) -> tuple[int, bool, list[int]]:
+    """Hash of the page's content, whether that is a marked article, and the distinct hashes of all its subtrees with text."""
     root = parse(html)
+    roots, marked = _content(root)
     hashes, out, todo = subtree_hashes(root), set(), [c for c in root.children if isinstance(c, Element)]
     while todo:
         at = todo.pop()
-        if not at.dropped and at.tag not in INLINE and _text_length(at):
+        if not at.dropped and at.tag not in INLINE and hashes[id(at)]:
             out.add(hashes[id(at)])
             todo.extend(c for c in at.children if isinstance(c, Element))
-    return sorted(out)
+    return xxhash.xxh64_intdigest(" ".join(str(hashes[id(r)]) for r in roots)) - 2**63, marked, sorted(out)
 
 
-def main_text(html: str, template: frozenset[int] = frozenset()) -> str:
+def main_text(html: str, template: frozenset[int] = frozenset(), inside: frozenset[int] = frozenset()) -> str:
     """Text of the page's article: its blocks in page order, joined by a space.
 
-    ``template`` holds hashes of subtrees to leave out.  White space of any length is one space;
+    ``template`` holds hashes of subtrees to leave out of a page without an article, ``inside`` those to
+    leave out of articles.  White space of any length is one space;
     inline elements don't separate words, blocks and line breaks do.
     """
-    roots, marked = content(html)
-    hashes = {} if marked or not template else subtree_hashes(roots[0])
+    roots, marked = _content(parse(html))
+    template = inside if marked else template
+    hashes: dict[int, int] = {}
+    for root in roots if template else ():
+        subtree_hashes(root, hashes)
     out: list[str] = []
     todo: list[Element | str] = list(reversed(roots))
     while todo:
@@ -177,46 +181,53 @@ def main_text(html: str, template: frozenset[int] = frozenset()) -> str:
     return " ".join("".join(out).split())
 
 
-def extract_text(pages: DataFrame, least_pages: int = 10, least_share: float = 0.3) -> DataFrame:
+def _templates(subtrees: DataFrame, least_pages: int, least_share: float, least_share_inside: float) -> DataFrame:
+    """(host, template, inside): hashes of each host's recurring subtrees, by where they are left out."""
+    def counts(rows: DataFrame, *by: str) -> DataFrame:
+        return rows.distinct().groupBy(*by).agg(F.count(F.lit(1)).alias("_all"), F.count_if("marked").alias("_marked"))
+
+    of_host = counts(subtrees.select("host", "page", "marked"), "host").toDF("host", "pages", "marked_pages")
+    seen = counts(subtrees.select("host", "page", "marked", F.explode("hashes").alias("hash")), "host", "hash").where(F.col("_all") >= least_pages)
+
+    def often(n, pages, share):
+        return (n >= least_pages) & (n >= share * pages)
+
+    n, marked, pages, marked_pages = (F.col(c) for c in ("_all", "_marked", "pages", "marked_pages"))
+    outside = often(n, pages, least_share) | often(n - marked, pages - marked_pages, least_share)
+    inside = often(n, pages, least_share_inside) | often(marked, marked_pages, least_share_inside)
+    return seen.join(of_host, "host").where(outside | inside).groupBy("host").agg(
+        F.collect_set(F.when(outside, F.col("hash"))).alias("template"), F.collect_set(F.when(inside, F.col("hash"))).alias("inside"))
+
+
+def extract_text(pages: DataFrame, least_pages: int = 10, least_share: float = 0.3, least_share_inside: float = 0.5) -> DataFrame:
     """``pages`` (page_id, url, html) with ``text``, the main text of the whole page, and ``n_chars``.
 
-    On pages without an article element, subtrees that recur on at least ``least_pages`` pages and on
-    ``least_share`` of such pages of the host are template and left out.  Pages with the same html count once.
+    Subtrees that recur on at least ``least_pages`` pages and on ``least_share`` of a host's pages, or of those
+    without an article, are template and left out; inside articles ``least_share_inside`` of its pages, or of
+    those with an article, is asked.  Pages with the same content count once.
     A null or empty page has an empty text; a null url is a host of its own; repeated rows stay.
     """
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), "://([^/?#]*)", 1))
-    plain = F.col("html").isNotNull() & ~F.col("html").rlike(r"(?i)<(article|main)[\s/>]|\brole\s*=\s*[\"']?(article|main)\b")
 
-    def candidates(batches):
+    def subtrees(batches):
         for batch in batches:
-            found = [template_candidates(h) if h else [] for h in batch["html"].to_pylist()]
-            kept = np.flatnonzero([bool(f) for f in found])
-            yield pa.RecordBatch.from_arrays([
-                batch["host"].take(pa.array(kept)), batch["page"].take(pa.array(kept)), pa.array([found[i] for i in kept], pa.list_(pa.int64()))],
-                names=["host", "page", "hashes"])
-
-    keyed = pages.where(plain).select(host.alias("host"), F.unhex(F.md5("html")).alias("page"), "html")
-    unmarked = stored(keyed.mapInArrow(candidates, "host string, page binary, hashes array<long>"), "subtrees").distinct()
-    of_host = unmarked.groupBy("host").agg(F.count(F.lit(1)).alias("pages"))
-    recurring = (
-        unmarked.select("host", F.explode("hashes").alias("hash")).groupBy("host", "hash").agg(F.count(F.lit(1)).alias("seen"))
-        .where(F.col("seen") >= least_pages).join(of_host, "host").where(F.col("seen") >= least_share * F.col("pages")).select("host", "hash")
-    )
-    templates = (
-        unmarked.select("host", "page", F.explode("hashes").alias("hash")).join(recurring, ["host", "hash"])
-        .groupBy("host", "page").agg(F.collect_set("hash").alias("_template"))
-    )
+            found = [page_subtrees(h) for h in batch["html"].to_pylist()]
+            page, marked, hashes = zip(*found, strict=True) if found else ((), (), ())
+            yield pa.RecordBatch.from_arrays(
+                [batch["host"], pa.array(page, pa.int64()), pa.array(marked, pa.bool_()), pa.array(hashes, pa.list_(pa.int64()))],
+                names=["host", "page", "marked", "hashes"])
+
+    keyed = pages.where("html <> ''").select(host.alias("host"), "html")
+    counted = stored(keyed.mapInArrow(subtrees, "host string, page long, marked boolean, hashes array<long>"), "subtrees")
+    templates = stored(_templates(counted, least_pages, least_share, least_share_inside), "templates")
 
     def texts(batches):
         for batch in batches:
-            out = [main_text(h, frozenset(t or ())) if h else "" for h, t in zip(batch["html"].to_pylist(), batch["_template"].to_pylist(), strict=True)]
+            rows = zip(*(batch[c].to_pylist() for c in ("html", "_template", "_inside")), strict=True)
+            out = [main_text(h, frozenset(t or ()), frozenset(i or ())) if h else "" for h, t, i in rows]
             yield pa.RecordBatch.from_arrays([*(batch[c] for c in columns), pa.array(out, pa.string())], names=[*columns, "text"])
 
     columns = [c for c in pages.columns if c not in ("text", "n_chars")]
     schema = pages.select(columns).withColumn("text", F.lit("")).schema
-    if unmarked.limit(1).count():
-        joined = pages.withColumns({"_host": host, "_page": F.unhex(F.md5("html"))}).join(
-            templates.toDF("_host", "_page", "_template"), ["_host", "_page"], "left")
-    else:
-        joined = pages.withColumn("_template", F.lit(None).cast("array<long>"))
-    return joined.select(*columns, "_template").mapInArrow(texts, schema).withColumn("n_chars", F.length("text").cast("long"))
+    joined = pages.withColumn("_host", host).join(templates.toDF("_host", "_template", "_inside"), "_host", "left")
+    return joined.select(*columns, "_template", "_inside").mapInArrow(texts, schema).withColumn("n_chars", F.length("text").cast("long"))

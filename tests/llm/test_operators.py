@@ -167,6 +167,16 @@ def test_main_text_of_odd_pages(spark):
     assert got[3] == "Story 3"
 
 
+def test_recurring_parts_of_articles_are_left_out(spark):
+    """A block without a telling name on all pages, a paragraph that a third of the pages quote, and pages whose article is empty."""
+    block, quote = "<div><p>Read our daily letter</p></div>", "<p>As they said</p>"
+    marked = [(i, "http://a/", f"<article><p>Story {i}</p>{quote if i % 3 == 0 else ''}{block}</article>") for i in range(36)]
+    empty = [(100 + i, "http://b/", f"<article hidden>no</article><main></main>{block}<p>Tale {i}</p>") for i in range(12)]
+    frame = spark.createDataFrame([*marked, *empty], "page_id long, url string, html string")
+    got = {r.page_id: r.text for r in html_text.extract_text(frame).collect()}
+    assert got == {i: f"Story {i}" + " As they said" * (i % 3 == 0) for i in range(36)} | {100 + i: f"Tale {i}" for i in range(12)}
+
+
 def test_chats_are_read_back_exactly(spark):
     nasty = ["\\### Assistant: </turn> ok", "a\\", "<|image|>", "", None, "x: y\n</turn>\\\\</turn>"]
     for text in nasty:
