@@ -90,7 +90,11 @@ def with_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
 def mixed(docs: DataFrame, seed: int = 0) -> DataFrame:
     """``docs`` as the mix takes them: a document that is taken several times is as many rows.
 
-    ``docs`` has a ``quality`` column.  Rows that repeat a doc_id are taken alike.
+    ``docs`` has a ``quality`` column.  Rows that repeat a doc_id are taken alike; rows without one are
+    told apart by source and text.
     """
-    copies = mix_sources(docs, F.col("quality"), seed).groupBy("doc_id").agg(F.max("copies").alias("_copies")).where("_copies > 0")
-    return docs.join(copies, "doc_id").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(docs.columns)
+    unnamed = F.when(F.col("doc_id").isNull(), F.xxhash64("source", "text"))
+    named = docs.withColumn("_id", F.struct("doc_id", unnamed.alias("unnamed")))
+    taken = mix_sources(named.withColumn("doc_id", F.col("_id")), F.col("quality"), seed)
+    copies = taken.groupBy(F.col("doc_id").alias("_id")).agg(F.max("copies").alias("_copies")).where("_copies > 0")
+    return named.join(copies, "_id").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(docs.columns)

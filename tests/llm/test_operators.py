@@ -158,6 +158,15 @@ def test_mix_reaches_its_targets(spark):
     assert all(abs(total[s] - target[s]) <= 17 for s in size)
 
 
+def test_mix_takes_documents_without_an_id(spark):
+    """Weights 5 and 2 over equal sources: 10/7 of the first and 4/7 of the second."""
+    rows = [(i if i % 2 else None, f"{i} w w w w", "ab"[i >= 200], None) for i in range(400)]
+    got = mixing.mixed(spark.createDataFrame(rows, "doc_id long, text string, source string, quality double")).collect()
+    size = collections.Counter(r.source for r in got)
+    assert abs(size["a"] - 2000 / 7) <= 1 and abs(size["b"] - 800 / 7) <= 1
+    assert {r.text for r in got if r.source == "a"} == {t for _, t, s, _ in rows if s == "a"}
+
+
 def test_main_text_of_odd_pages(spark):
     page = "<nav>menu</nav><div class='cookie-notice'>ok?</div><article><h1>T &amp; x</h1><p>one <b>t</b>wo<br>three<p>four<div class=comments>hi</div></article><footer>f"
     site = [(i, "http://h/", f"<div><p>About us</p></div><p>Story {i}</p>") for i in range(12)]
