@@ -123,21 +123,35 @@ def windows_of(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return cut, text
 
 
-def fit(labelled: DataFrame, per_language: int = 600) -> ByteNetwork:
-    """Train a network on (text, lang) rows: at most ``per_language`` texts of each language.
+def fit(labelled: DataFrame, per_language: int = 600, per_text: int = 4) -> ByteNetwork:
+    """Train a network on (text, lang) rows: at most ``per_language`` different texts of each language.
 
-    The sample is the texts with the smallest hashes, so it is the same in every run.  Rows without
-    a text or a language are left out.
+    The sample is the texts with the smallest hashes, and of each of them ``per_text`` windows drawn from the
+    whole text, so it is the same in every run.  Rows without a text or a language are left out.
     """
-    # Four windows of a text are plenty for training; prediction reads whole texts.
-    rows = labelled.where("text is not null and lang is not null").select("lang", F.substring("text", 1, 4 * WINDOW).alias("text"))
-    pick = Window.partitionBy("lang").orderBy(F.xxhash64("text"), "text")
-    sample = rows.withColumn("pick", F.row_number().over(pick)).where(F.col("pick") <= per_language).orderBy("lang", "pick").select("lang", "text").toArrow()
+    rows = labelled.where("text is not null and lang is not null").select("lang", F.xxhash64("text").alias("hash"), "text")
+    pick = F.row_number().over(Window.partitionBy("lang").orderBy("hash"))
+    chosen = rows.select("lang", "hash").distinct().withColumn("pick", pick).where(F.col("pick") <= per_language).drop("pick")
+
+    def draw(batches):
+        for batch in batches:
+            for lo, hi in chunks(batch["text"]):
+                part = batch.slice(lo, hi - lo)
+                windows, text = windows_of(part["text"])
+                first = np.searchsorted(text, np.arange(hi - lo + 1))
+                drawn = [np.random.default_rng(abs(h)).permutation(n)[:per_text] for h, n in zip(part["hash"].to_pylist(), np.diff(first), strict=True)]
+                place, row = np.concatenate(drawn), np.repeat(np.arange(hi - lo), [len(d) for d in drawn])
+                yield pa.RecordBatch.from_arrays([
+                    part["lang"].take(pa.array(row)), part["hash"].take(pa.array(row)), pa.array(place.astype(np.int32)),
+                    pa.array([w.tobytes() for w in windows[first[row] + place]], pa.binary())], names=["lang", "hash", "place", "window"])
+
+    drawn = rows.join(F.broadcast(chosen), ["lang", "hash"]).select("lang", "hash", "text").mapInArrow(draw, "lang string, hash long, place int, window binary")
+    sample = drawn.distinct().orderBy("lang", "hash", "place").toArrow()
     lang = np.array(sample["lang"].to_pylist(), str)
     network = ByteNetwork(sorted(set(lang.tolist())))
     if len(network.languages) > 1:
-        windows, text = windows_of(sample["text"].combine_chunks())
-        network.train(windows, np.searchsorted(network.languages, lang[text]))
+        windows = np.frombuffer(b"".join(sample["window"].to_pylist()), np.uint8).reshape(-1, WINDOW)
+        network.train(windows, np.searchsorted(network.languages, lang))
     return network
 
 

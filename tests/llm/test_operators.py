@@ -137,6 +137,16 @@ def test_language_is_told_on_unseen_texts(spark):
     assert {r.lang_pred for r in language_id.predict(frame, language_id.fit(frame.limit(0))).collect()} == {"und"}
 
 
+def test_training_draws_from_whole_texts_and_takes_copies_once(spark, monkeypatch):
+    seen = []
+    monkeypatch.setattr(language_id.ByteNetwork, "train", lambda self, windows, labels: seen.extend(zip(map(bytes, windows), labels.tolist(), strict=True)))
+    texts = [(f"{lang}{i:03}" + "".join(f"{k:03}" + "." * 253 for k in range(40))[5:], lang) for lang in ("xx", "yy") for i in range(20)]
+    language_id.fit(spark.createDataFrame(texts * 30, "text string, lang string"), per_language=20, per_text=10)
+    assert collections.Counter(label for _, label in seen) == {0: 200, 1: 200}
+    places = {int(w[:3]) for w, _ in seen if w[:3].isdigit()}
+    assert min(places) < 10 and max(places) > 30
+
+
 def test_mix_reaches_its_targets(spark):
     rows = [(i, "w " * (i % 17), ("a", "b", "c", None)[(i % 10 > 5) + (i % 10 > 7) + (i % 10 > 8)], None) for i in range(2000)]
     got = mixing.mix_sources(spark.createDataFrame([*rows, (5000, None, "d", None)], DOCS)).collect()
