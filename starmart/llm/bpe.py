@@ -26,7 +26,7 @@ from starmart.llm.text_hashing import chunks, text_buffer, words
 _MOST_PIECES = 300_000  # remembered per worker; beyond this the memory starts afresh
 
 
-def _byte_characters() -> list[str]:
+def byte_characters() -> list[str]:
     """The printable character that stands for each byte in byte-level vocabularies."""
     plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
     other = iter(range(256, 512))
@@ -100,7 +100,7 @@ class Encoder:
     def __init__(self, vocabulary: Vocabulary):
         self.vocabulary = vocabulary
         self.special = {token: f"\t{chr(33 + i)}" for i, token in enumerate(vocabulary.special)}
-        spelled = _byte_characters()
+        spelled = byte_characters()
         self.inner = np.array([vocabulary.ids[c] for c in spelled])
         self.last = np.array([vocabulary.ids[c + vocabulary.end] for c in spelled])
         pairs = np.array([(a, b, m) for (a, b), (_, m) in vocabulary.merges.items()], np.int64).reshape(-1, 3)

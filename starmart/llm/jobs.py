@@ -10,8 +10,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm import bpe, html_text, language_id, mixing, near_duplicates, repeated_passages, url_rules, vector_duplicates, vector_search
-from starmart.llm.tables import read
+from starmart.llm import (
+    bpe, html_text, language_id, mixing, near_duplicates, repeated_passages, secret_scan, token_alignment, url_rules,
+    vector_duplicates, vector_search,
+)
+from starmart.llm.tables import read, stored
 
 #: Hosts and paths that crawled pages are filtered by, and what happens to them.
 URL_RULES = (("org", "/", "allow"), ("example.org", "/es/", "block"), ("example.org", "/en/1", "block"), ("com", "/fr/", "allow"), ("com", "/de/", "block"))
@@ -80,3 +83,31 @@ def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     values = ", ".join(f"('{host}', '{path}', '{verdict}')" for host, path, verdict in URL_RULES)
     rules = spark.sql(f"select * from values {values} as rules(host, path, verdict)")
     return url_rules.judge_urls(read(spark, folder, "pages").select("page_id", "url"), rules).drop("url")
+
+
+def document_alignments(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two published tokenizers line up in every document, with a digest of the groups."""
+    path = os.environ["TOKENIZER_DIR"]
+    tokenizers = token_alignment.Tokenizers.load(os.path.join(path, "byte_bpe_50k.json"), os.path.join(path, "piece_bpe_32k.model"))
+    return alignment_digests(token_alignment.align_tokens(read(spark, folder, "documents"), tokenizers))
+
+
+def alignment_digests(aligned: DataFrame) -> DataFrame:
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    digested = stored(aligned.withColumn("groups_sha256", digest).drop("groups"), "aligned")
+    return token_alignment.count_links(digested).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets of every document, counted by their known forms and listed as ``kind:begin:end``."""
+    return secret_lists(secret_scan.find_secrets(read(spark, folder, "documents")))
+
+
+def secret_lists(found: DataFrame) -> DataFrame:
+    def listed(secrets: str):
+        return F.array_join(F.transform(secrets, lambda s: F.concat_ws(":", s["kind"], s["begin"].cast("string"), s["end"].cast("string"))), ",")
+
+    known = found.withColumn("known", F.filter("secrets", lambda s: s["kind"] != secret_scan.RANDOM))
+    counts = [F.expr(f"cast(size(filter(known, s -> s.kind = '{kind}')) as long)").alias(f"n_{kind}") for kind in secret_scan.KNOWN]
+    return known.select("doc_id", *counts, F.sha2(listed("known"), 256).alias("base_sha256"), listed("secrets").alias("spans"))
