@@ -19,6 +19,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -61,6 +62,22 @@ class Tokenizers:
         return {"byte_level": self.byte_level, "pieces": self.pieces}
 
 
+@dataclass
+class Tokens:
+    """Tokens of a text."""
+
+    ids: np.ndarray
+    coarse: np.ndarray  # where each token ends, by the library's account
+    decoded: list[bytes]  # bytes of each id
+
+    def spell(self, text: str) -> bool:
+        return b"".join(map(self.decoded.__getitem__, self.ids.tolist())) == text.encode()
+
+    def ends(self, exact: bool) -> np.ndarray:
+        """Byte after each token.  Where characters have several bytes, decoded tokens tell how many each token holds."""
+        return self.coarse if exact else np.cumsum([len(self.decoded[i]) for i in self.ids.tolist()])
+
+
 class Aligner:
     """Aligns texts unit by unit, remembering the units that it has met."""
 
@@ -75,9 +92,13 @@ class Aligner:
         self.a.no_padding()
         spelled = {c: i for i, c in enumerate(byte_characters())}
         vocabulary = json.loads(files.byte_level)["model"]["vocab"]
-        self.a_bytes = {i: bytes(spelled[c] for c in token) for token, i in vocabulary.items() if all(c in spelled for c in token)}
+        self.a_bytes = [b""] * (max(vocabulary.values()) + 1)
+        for token, i in vocabulary.items():
+            self.a_bytes[i] = bytes(spelled.get(c, 0) for c in token)
         names = [self.b.id_to_piece(i) for i in range(self.b.get_piece_size())]
         self.b_bytes = [bytes([int(_FALLBACK.fullmatch(p)[1], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(names)]
+        # Ids as they stand in groups, with what follows them: one of the first tokenizer has two ends, of the second three.
+        self.spelled = pa.array([f"{i}{end}" for i in range(len(self.a_bytes)) for end in ",|"] + [f"{i}{end}" for i in range(len(names)) for end in (",", ";", "")])
         # A piece that goes on after a space could join two units: then texts are taken whole.
         self.unit = _WHOLE if any(re.search("[^▁]▁", p) for p in names) else _UNIT
         self._forget()
@@ -90,42 +111,63 @@ class Aligner:
         self.pair_codes = _numbers([])
         self.links = Rows(_numbers([]), _numbers([]))
 
-    def _align(self, unit: str, a_ids: list[int], a_ends: list[int], b_ids: list[int], b_ends: list[int]) -> tuple[str, tuple[int, ...], list[int]]:
-        """One unit's groups as text, its counts and its links."""
-        raw = unit.encode()
-        a_bytes, b_bytes = [self.a_bytes[i] for i in a_ids], [self.b_bytes[i] for i in b_ids]
-        if b"".join(a_bytes) != raw or b"".join(b_bytes) != raw:
-            return "", (-1, -1, -1, -1), []
-        if len(raw) > len(unit):
-            a_ends, b_ends = _refined(_byte_ends(unit, a_ends), a_bytes), _refined(b_ends, b_bytes)
-        links, groups, i, j, from_a, from_b = [], [], 0, 0, 0, 0
-        while i < len(a_ids):
-            links.append(a_ids[i] << 32 | b_ids[j])
-            a_end, b_end = a_ends[i], b_ends[j]
-            i, j = i + (a_end <= b_end), j + (b_end <= a_end)
-            if a_end == b_end:
-                groups.append(f"{','.join(map(str, a_ids[from_a:i]))}|{','.join(map(str, b_ids[from_b:j]))}")
-                from_a, from_b = i, j
-        return ";".join(groups), (len(a_ids), len(b_ids), len(groups), len(links)), links
+    def _tokens(self, text: str) -> tuple[Tokens, Tokens]:
+        """Tokens of both tokenizers for a text that starts with a space, with the ends that the libraries report."""
+        a = self.a.encode(text, add_special_tokens=False)
+        first = Tokens(_numbers(a.ids), _numbers([end for _, end in a.offsets]), self.a_bytes)
+        if len(text) == 1:  # the model puts a space before any text but an empty one
+            return first, Tokens(_numbers([self.b.piece_to_id("▁")]), _numbers([1]), self.b_bytes)
+        b = self.b.encode(text[1:], return_type="proto").pieces
+        return first, Tokens(_numbers([p.id for p in b]), _numbers([p.end for p in b]) + 1, self.b_bytes)
 
     def _learn(self, new: list[str]) -> None:
-        """Align units that weren't met before."""
-        found = []
-        for lo in range(0, len(new), 10_000):
-            units = new[lo:lo + 10_000]
-            a = self.a.encode_batch(units, add_special_tokens=False)
-            b = self.b.encode([u[1:] for u in units], return_type="proto", num_threads=1)
-            for unit, x, y in zip(units, a, b, strict=True):
-                # The model puts a space before any text but an empty one.
-                ids, ends = ([p.id for p in y.pieces], [p.end + 1 for p in y.pieces]) if len(unit) > 1 else ([self.b.piece_to_id("▁")], [1])
-                found.append(self._align(unit, x.ids, [end for _, end in x.offsets], ids, ends))
-        groups, sizes, links = zip(*found, strict=True)
-        self.known.update(zip(new, range(len(self.groups), len(self.groups) + len(new)), strict=True))
-        self.groups.extend(groups)
-        self.sizes = np.concatenate([self.sizes, np.array(sizes, np.int64)])
-        numbers = [self.pair_numbers.setdefault(pair, len(self.pair_numbers)) for unit in links for pair in unit]
+        """Align units that weren't met before; those that end in a word are encoded as one text."""
+        words = [u for u in new if not u[-1].isspace()]
+        parts = [words[lo:lo + 10_000] for lo in range(0, len(words), 10_000)] + [[u] for u in new if u[-1].isspace()]
+        for units in parts:
+            text = "".join(units)
+            a, b = self._tokens(text)
+            if a.spell(text) and b.spell(text):
+                self._remember(units, a, b)
+            else:  # rare: set aside the units that one of the two doesn't give back
+                for unit in units:
+                    a, b = self._tokens(unit)
+                    self._remember([unit], *((a, b) if a.spell(unit) and b.spell(unit) else (None, None)))
         self.pair_codes = np.fromiter(self.pair_numbers, np.int64, len(self.pair_numbers))
-        self.links = self.links + Rows(_numbers(numbers), _numbers([len(unit) for unit in links]))
+
+    def _remember(self, units: list[str], a: Tokens | None, b: Tokens | None) -> None:
+        """Group and link the tokens of units, all at once; without tokens, the units can't be aligned."""
+        self.known.update(zip(units, range(len(self.groups), len(self.groups) + len(units)), strict=True))
+        if a is None:
+            self.groups += [""] * len(units)
+            self.sizes = np.concatenate([self.sizes, np.full((len(units), 4), -1)])
+            self.links = self.links + Rows(_numbers([]), np.zeros(len(units), np.int64))
+            return
+        bounds = np.cumsum([0, *(len(u.encode()) for u in units)])
+        # Characters are bytes in a text without others; else the second's ends are bytes, the first's are characters.
+        exact = len("".join(units)) == bounds[-1]
+        a_ends, b_ends = a.ends(exact), b.ends(exact)
+        ends = np.sort(np.concatenate([a_ends, b_ends]), kind="stable")
+        both = np.append(ends[1:] == ends[:-1], False)
+        cuts, ends = ends[both], ends[~both]
+
+        def in_units(places: np.ndarray) -> np.ndarray:
+            return np.diff(np.searchsorted(places, bounds, "right"))
+
+        a_counts, b_counts = in_units(a_ends), in_units(b_ends)
+
+        # Between two ends, one token of each covers the bytes.
+        codes, number = np.unique(a.ids[np.searchsorted(a_ends, ends)] << 32 | b.ids[np.searchsorted(b_ends, ends)], return_inverse=True)
+        numbers = _numbers([self.pair_numbers.setdefault(c, len(self.pair_numbers)) for c in codes.tolist()])[number]
+        self.links = self.links + Rows(numbers, in_units(ends))
+        self.sizes = np.concatenate([self.sizes, np.stack([a_counts, b_counts, in_units(cuts), in_units(ends)], axis=1)])
+
+        a_word = 2 * a.ids + _among(a_ends, cuts)
+        b_word = 2 * len(self.a_bytes) + 3 * b.ids + _among(b_ends, cuts) + _among(b_ends, bounds)
+        order = np.argsort(np.concatenate([2 * np.searchsorted(cuts, a_ends), 2 * np.searchsorted(cuts, b_ends) + 1]), kind="stable")
+        words = self.spelled.take(pa.array(np.concatenate([a_word, b_word])[order]))
+        lists = pa.ListArray.from_arrays(pa.array(np.cumsum(np.append(0, a_counts + b_counts)).astype(np.int32)), words)
+        self.groups += pc.binary_join(lists, "").to_pylist()
 
     def align(self, texts: list[str | None]) -> pa.Table:
         """Counts, groups and distinct links of each text."""
@@ -154,21 +196,9 @@ class Aligner:
             pa.ListArray.from_arrays(pa.array(ends), pa.array(times.astype(np.int32)))], names=["n_a", "n_b", "n_groups", "n_links", "groups", "pairs", "times"])
 
 
-def _byte_ends(unit: str, ends: list[int]) -> list[int]:
-    """Ends counted in characters as ends counted in bytes."""
-    at = [0]
-    for c in unit:
-        at.append(at[-1] + len(c.encode()))
-    return [at[end] for end in ends]
-
-
-def _refined(coarse: list[int], tokens: list[bytes]) -> list[int]:
-    """Exact ends: the coarse ones, but for tokens that hold only some bytes of a character."""
-    ends, done = [], 0
-    for end, token in zip(coarse, tokens, strict=True):
-        done = end if end - done == len(token) else done + len(token)
-        ends.append(done)
-    return ends
+def _among(values: np.ndarray, sorted_: np.ndarray) -> np.ndarray:
+    """Which ``values`` are in a sorted array that reaches as far as they do."""
+    return sorted_[np.searchsorted(sorted_, values)] == values
 
 
 def align_tokens(docs: DataFrame, tokenizers: Tokenizers) -> DataFrame:
