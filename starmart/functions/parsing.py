@@ -19,6 +19,7 @@ DATE_PATTERN = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}\z"
 # Response times are milliseconds; -1 means the user did not respond.
 NO_RESPONSE = -1
 MILLIS_PER_DAY = 86_400_000
+WHITE_SPACE = " \t\n\v\f\r"
 
 
 def _col(c: Column | str) -> Column:
@@ -73,5 +74,5 @@ def stable_key(c: Column | str) -> Column:
 
 
 def event_kind(c: Column | str) -> Column:
-    """Event type as a funnel stage: trimmed of spaces and lower-cased ('OPEN', ' open')."""
-    return F.lower(F.trim(_col(c)))
+    """Event type as a funnel stage: trimmed of white space and lower-cased ('OPEN', ' open\\n')."""
+    return F.lower(F.btrim(_col(c), F.lit(WHITE_SPACE)))

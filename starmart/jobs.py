@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from starmart.operators import profile
 from starmart.plans import (
-    cleaning, dimensions, fact, history, identity, literal, loads, lookups, propensity, quality, reports,
+    audience, cleaning, dimensions, fact, history, identity, literal, loads, lookups, propensity, quality, reports,
     sketches,
 )
 from starmart.sources.readers import read_feeds, read_raw, union_feeds
@@ -162,9 +162,9 @@ def keep_earliest(spark, source_dir):
     return cleaning.keep_earliest(read_raw(spark, source_dir, "campaigns"))
 
 
-def sql_over_view(spark, source_dir):
-    """The event measures the fact keeps, selected by SQL over the clean events."""
-    return fact.event_measures(Export(spark, source_dir).clean_events())
+def sql_over_view(spark, source_dir, statement=quality.TYPING_BY_PRODUCT):
+    """A SQL statement over the typed events, bound as ``{events}``; by default what typing lost, by product."""
+    return spark.sql(statement, events=Export(spark, source_dir).clean_events())
 
 
 def filter_campaign_duration(spark, source_dir):
@@ -407,6 +407,34 @@ def cohort_open_retention(spark, source_dir):
     return reports.cohort_open_retention(Export(spark, source_dir).clean_events())
 
 
+def point_in_time_events(spark, source_dir):
+    """Events with their user's attributes as of the event's date."""
+    ex = Export(spark, source_dir)
+    return history.point_in_time_events(ex.clean_events(), history.scd2_user_dimension(ex.raw("users")))
+
+
+def engagement_cube(spark, source_dir):
+    """Engagement by month, team, country and device, with all subtotals."""
+    ex = Export(spark, source_dir)
+    return audience.engagement_cube(ex.fact_rows(), ex.dim_marketing())
+
+
+def mail_pressure_report(spark, source_dir):
+    """Responses by the number of mails in the 30 days before."""
+    return audience.mail_pressure_report(Export(spark, source_dir).clean_events())
+
+
+def mailing_audience(spark, source_dir):
+    """E-mail addresses that nobody unsubscribed."""
+    ex = Export(spark, source_dir)
+    return audience.mailing_audience(ex.raw("users"), ex.clean_users(), ex.clean_events())
+
+
+def campaign_overlap_with(spark, source_dir, campaign_id="C1000000"):
+    """Overlap of one campaign's clicking audience with all others."""
+    return audience.campaign_overlap_with(Export(spark, source_dir).fact_rows(), campaign_id)
+
+
 # -- parity, sketches, history, identity ----------------------------------------------
 
 def fact_events_literal(spark, source_dir):

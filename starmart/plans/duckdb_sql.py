@@ -35,7 +35,7 @@ def days_sql(ms: str) -> str:
 
 
 def kind_sql(col: str) -> str:
-    return f"lower(trim({col}))"
+    return f"lower(trim({col}, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)))"
 
 
 USERS_COLS = (

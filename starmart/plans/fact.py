@@ -49,7 +49,7 @@ def _lookup_columns(user_lookup: DataFrame, campaign_lookup: DataFrame) -> tuple
     return users, camps
 
 
-def _salted(key: Column, salt: Column) -> Column:
+def salted(key: Column, salt: Column) -> Column:
     """Join key (key, 0) for a present key, (NULL, salt) for a missing one."""
     return F.struct(key.alias("key"), F.when(key.isNull(), salt).otherwise(F.lit(0)).alias("salt"))
 
@@ -67,9 +67,9 @@ def resolve_events(clean_events: DataFrame, user_lookup: DataFrame, campaign_loo
     events = clean_events.select(*EVENT_COLUMNS, *extra)
     salt = F.pmod(F.xxhash64(*EVENT_COLUMNS), F.lit(NULL_KEY_SPREAD)) + 1
     by_campaign = events.join(
-        camps, _salted(F.col("campaign_id"), salt) == _salted(F.col("c_campaign_id"), F.lit(0)), "left")
+        camps, salted(F.col("campaign_id"), salt) == salted(F.col("c_campaign_id"), F.lit(0)), "left")
     resolved = by_campaign.join(
-        users, _salted(F.col("user_id"), salt) == _salted(F.col("u_user_number"), F.lit(0)), "left")
+        users, salted(F.col("user_id"), salt) == salted(F.col("u_user_number"), F.lit(0)), "left")
     reason = (
         F.when(F.col("u_user_number").isNull(), F.lit(UNKNOWN_USER))
         .when(F.col("c_campaign_id").isNull(), F.lit(UNKNOWN_CAMPAIGN))
@@ -91,19 +91,6 @@ def match_events(clean_events: DataFrame, user_lookup: DataFrame, campaign_looku
     return matched.withColumn("reject_reason", F.lit(None).cast("string"))
 
 
-# Columns of the fact that come from the event itself, by the name of the event's column.
-EVENT_MEASURES = {c: c for c in ("campaign_id", "user_id", "event_type", "user_response_time_in_days")} | {"event_status": "event_count"}
-EVENT_MEASURES_QUERY = f"select {', '.join(f'{a} as {b}' for a, b in EVENT_MEASURES.items())} from {{events}}"
-
-
-def event_measures(clean_events: DataFrame) -> DataFrame:
-    """The five event columns the fact keeps, ``event_status`` renamed to ``event_count``.
-
-    Written as Spark SQL over the events bound as a view, so analysts can adapt the text.
-    """
-    return clean_events.sparkSession.sql(EVENT_MEASURES_QUERY, events=clean_events)
-
-
 def fact_rows(resolved: DataFrame) -> DataFrame:
     """The matched events as fact rows, without the fact key."""
     start = F.col("c_course_campaign_start_date")
@@ -283,6 +270,4 @@ REJECTED_EVENT_TREND_SQL = _trend_sql()
 
 FACT_ROWS_SQL = f"WITH {FACT_ROWS_CTE} SELECT * FROM fact_rows"
 
-EVENT_MEASURES_SQL = f"WITH {q.CLEAN_EVENTS_CTE} " + EVENT_MEASURES_QUERY.format(events="clean_events")
-
 PREVIEW_ROWS_SQL = f"WITH {FACT_EVENTS_CTE} SELECT * FROM fact_events WHERE fact_key <= 10"

@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmart.functions.parsing import WHITE_SPACE
 from starmart.operators.graph import connected_components
 
 
 def normalised_email(c: str = "user_email"):
-    """E-mail as matched: trimmed and lower-cased; empty text matches nothing."""
-    e = F.lower(F.trim(F.col(c)))
+    """E-mail as matched: trimmed of white space and lower-cased; empty text matches nothing."""
+    e = F.lower(F.btrim(c, F.lit(WHITE_SPACE)))
     return F.when(e != "", e)
 
 

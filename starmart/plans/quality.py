@@ -236,11 +236,20 @@ FROM clean_users GROUP BY 1 HAVING count(*) >= 2"""
 
 FEED_TYPE_MISMATCHES_SQL = " UNION ALL ".join(
     f"""SELECT '{feed}' AS feed, count(*) AS row_count,
-  count(*) FILTER (WHERE lower(trim(event_type)) = '{feed.removesuffix('_events')}') AS matching,
-  count(*) FILTER (WHERE lower(trim(event_type)) IN ('sent', 'open', 'click', 'unsubscribe')
-                   AND lower(trim(event_type)) <> '{feed.removesuffix('_events')}') AS other_stage,
+  count(*) FILTER (WHERE {q.kind_sql('event_type')} = '{feed.removesuffix('_events')}') AS matching,
+  count(*) FILTER (WHERE {q.kind_sql('event_type')} IN ('sent', 'open', 'click', 'unsubscribe')
+                   AND {q.kind_sql('event_type')} <> '{feed.removesuffix('_events')}') AS other_stage,
   count(*) FILTER (WHERE event_type IS NOT NULL
-                   AND lower(trim(event_type)) NOT IN ('sent', 'open', 'click', 'unsubscribe')) AS unknown_type,
+                   AND {q.kind_sql('event_type')} NOT IN ('sent', 'open', 'click', 'unsubscribe')) AS unknown_type,
   count(*) FILTER (WHERE event_type IS NULL) AS null_type
 FROM {feed}""" for feed in FEEDS
 )
+
+
+# What typing made of the events of each product, for ``{events}`` bound to the clean events.
+TYPING_BY_PRODUCT = """SELECT marketing_product, count(*) AS events,
+  count(*) - count(user_id) AS without_user, count(*) - count(campaign_date) AS without_date,
+  count(*) - count(event_status) AS without_status, count(*) - count(user_response_time) AS without_response_time
+FROM {events} GROUP BY marketing_product"""
+
+TYPING_BY_PRODUCT_SQL = f"WITH {q.CLEAN_EVENTS_CTE} " + TYPING_BY_PRODUCT.format(events="clean_events")

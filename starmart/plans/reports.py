@@ -276,13 +276,13 @@ def cohort_open_retention(clean_events: DataFrame) -> DataFrame:
 
 # What each report returns, stated in DuckDB SQL over the raw tables.
 def _over_fact(body: str) -> str:
-    return f"WITH {FACT_ROWS_CTE},\nk AS (SELECT *, lower(trim(event_type)) AS kind FROM fact_rows " \
-           f"WHERE lower(trim(event_type)) IN ('sent', 'open', 'click', 'unsubscribe'))\n{body}"
+    return f"WITH {FACT_ROWS_CTE},\nk AS (SELECT *, {q.kind_sql('event_type')} AS kind FROM fact_rows " \
+           f"WHERE {q.kind_sql('event_type')} IN ('sent', 'open', 'click', 'unsubscribe'))\n{body}"
 
 
 def _over_events(body: str) -> str:
-    return f"WITH {q.CLEAN_EVENTS_CTE},\nk AS (SELECT *, lower(trim(event_type)) AS kind FROM clean_events " \
-           f"WHERE lower(trim(event_type)) IN ('sent', 'open', 'click', 'unsubscribe'))\n{body}"
+    return f"WITH {q.CLEAN_EVENTS_CTE},\nk AS (SELECT *, {q.kind_sql('event_type')} AS kind FROM clean_events " \
+           f"WHERE {q.kind_sql('event_type')} IN ('sent', 'open', 'click', 'unsubscribe'))\n{body}"
 
 
 CAMPAIGN_FUNNEL_SQL = _over_fact("""SELECT campaign_id,
@@ -311,8 +311,8 @@ FROM fact_rows GROUP BY campaign_year, campaign_month""")
 
 def _team_sql() -> str:
     return f"""WITH {FACT_ROWS_CTE},
-k AS (SELECT *, lower(trim(event_type)) AS kind FROM fact_rows
-      WHERE lower(trim(event_type)) IN ('sent', 'open', 'click', 'unsubscribe'))
+k AS (SELECT *, {q.kind_sql('event_type')} AS kind FROM fact_rows
+      WHERE {q.kind_sql('event_type')} IN ('sent', 'open', 'click', 'unsubscribe'))
 SELECT m.marketing_team, m.marketing_place, count(DISTINCT k.campaign_id) AS campaigns,
   count(*) FILTER (WHERE event_count = 1 AND kind = 'sent') AS sent,
   count(*) FILTER (WHERE event_count = 1 AND kind = 'open') AS opens,
@@ -370,7 +370,7 @@ HAVING count(*) FILTER (WHERE kind = 'sent') > 0 AND count(*) FILTER (WHERE kind
 
 def _target_sql() -> str:
     return f"""WITH {FACT_ROWS_CTE},
-k AS (SELECT *, lower(trim(event_type)) AS kind FROM fact_rows WHERE event_count = 1),
+k AS (SELECT *, {q.kind_sql('event_type')} AS kind FROM fact_rows WHERE event_count = 1),
 actual AS (SELECT campaign_id,
   count(*) FILTER (WHERE kind = 'sent') AS s, count(*) FILTER (WHERE kind = 'open') AS o,
   count(*) FILTER (WHERE kind = 'click') AS c, count(*) FILTER (WHERE kind = 'unsubscribe') AS u

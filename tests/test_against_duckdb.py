@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from starmart import jobs
-from starmart.plans import cleaning, dimensions, fact, history, loads, lookups, quality, reports
+from starmart.plans import audience, cleaning, dimensions, fact, history, loads, lookups, quality, reports
 from tests.conftest import assert_same, data
 
 STATEMENTS = {
@@ -67,7 +67,12 @@ STATEMENTS = {
     "user_key_collisions": quality.USER_KEY_COLLISIONS_SQL,
     "rejected_event_trend": fact.REJECTED_EVENT_TREND_SQL,
     "keep_earliest": cleaning.KEEP_EARLIEST_SQL,
-    "sql_over_view": fact.EVENT_MEASURES_SQL,
+    "sql_over_view": quality.TYPING_BY_PRODUCT_SQL,
+    "point_in_time_events": history.POINT_IN_TIME_EVENTS_SQL,
+    "engagement_cube": audience.ENGAGEMENT_CUBE_SQL,
+    "mail_pressure_report": audience.MAIL_PRESSURE_REPORT_SQL,
+    "mailing_audience": audience.MAILING_AUDIENCE_SQL,
+    "campaign_overlap_with": audience.overlap_sql("C1000000"),
     "feed_type_mismatches": quality.FEED_TYPE_MISMATCHES_SQL,
 }
 

@@ -49,4 +49,4 @@ def test_response_days_rounds_halves_away_from_zero(spark, values):
 def test_tokens_keys_and_kinds(spark):
     assert _one(spark, ["TEAM_EAST", "CENTRAL", "TEAM_", "A__B", None], second_token) == ["EAST", None, "", "", None]
     assert _one(spark, ["mobile"], stable_key) == ["532c28d5412dd75bf975fb951c740a30"]
-    assert _one(spark, [" open", "OPEN", "click ", None], event_kind) == ["open", "open", "click", None]
+    assert _one(spark, [" open", "OPEN", "click ", "\topen\r\n", None], event_kind) == ["open", "open", "click", "open", None]
