@@ -16,8 +16,8 @@ from starmart.plans import (
     sketches,
 )
 from starmart.sources.readers import read_feeds, read_raw, union_feeds
-from starmart.sources.schemas import RAW_TABLES
-from starmart.sources.store import read_table, scratch_path, shared_dir, write_table
+from starmart.sources.schemas import RAW_TABLES, WAREHOUSE_TABLES
+from starmart.sources.store import scratch_path, shared_dir
 from starmart.streaming import feeds as streams
 
 
@@ -284,20 +284,8 @@ def duplicate_event_report(spark, source_dir):
 
 
 def schema_report(spark, source_dir):
-    """Columns of the five dimensions and the fact."""
-    ex = Export(spark, source_dir)
-    tables = {
-        "dim_user": ex.dim_user(), "dim_country": ex.dim_country(), "dim_device": ex.dim_device(),
-        "dim_campaign": ex.dim_campaign(), "dim_marketing": ex.dim_marketing(),
-        "fact_events": _fact_shape(ex),
-    }
-    return profile.schema_report(spark, tables)
-
-
-def _fact_shape(ex: Export) -> DataFrame:
-    """The fact's columns and types without computing its key."""
-    rows = ex.fact_rows()
-    return rows.select(F.lit(None).cast("bigint").alias("fact_key"), *rows.columns)
+    """Columns of the five dimensions and the fact, as they are declared."""
+    return profile.schema_report(spark, {name: schema for name, schema in WAREHOUSE_TABLES.items() if name != "rejected_events"})
 
 
 def preview_rows(spark, source_dir):
@@ -520,11 +508,9 @@ def stream_event_fact(spark, source_dir):
     """Streamed feeds resolved against stored lookups; returns the fact rows appended."""
     ex = Export(spark, source_dir)
     out = scratch_path(spark, "stream-fact")
-    write_table(ex.user_lookup(), f"{out}/user_lookup")
-    write_table(ex.campaign_lookup(), f"{out}/campaign_lookup")
+    user_lookup, campaign_lookup = loads.cut_lineage(ex.user_lookup(), "user-lookup"), loads.cut_lineage(ex.campaign_lookup(), "campaign-lookup")
     queries = streams.event_fact(
-        streams.feed_streams(spark, source_dir), read_table(spark, f"{out}/user_lookup"),
-        read_table(spark, f"{out}/campaign_lookup"), f"{out}/fact", f"{out}/rejects", f"{out}/checkpoint")
+        streams.feed_streams(spark, source_dir), user_lookup, campaign_lookup, f"{out}/fact", f"{out}/rejects", f"{out}/checkpoint")
     for q in queries:
         q.awaitTermination()
     return streams.read_stream_output(spark, f"{out}/fact")

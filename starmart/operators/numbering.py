@@ -24,22 +24,37 @@ from pyspark.sql import functions as F
 from starmart.sources.store import scratch_path
 
 _POSITION_BITS = 33  # monotonically_increasing_id keeps the row position in its low 33 bits
+_COPIES_PER_TASK = 1_000_000
+
+
+def _told_apart(df: DataFrame) -> DataFrame:
+    """``df`` with ``_copy`` numbering the copies of each row; those of one row are made by many tasks."""
+    counted = df.groupBy(*df.columns).agg((F.count(F.lit(1)) - 1).alias("_last"))
+
+    def numbered(rows: DataFrame, first, last) -> DataFrame:
+        return rows.select(*df.columns, F.explode(F.sequence(first, last)).alias("_copy"))
+
+    few = numbered(counted.where(F.col("_last") < _COPIES_PER_TASK), F.lit(0).cast("bigint"), F.col("_last"))
+    often = counted.where(F.col("_last") >= _COPIES_PER_TASK)
+    parts = often.withColumn("_part", F.explode(F.sequence(F.lit(0).cast("bigint"), F.floor(F.col("_last") / _COPIES_PER_TASK)))).repartition("_part", *df.columns)
+    begin = F.col("_part") * _COPIES_PER_TASK
+    return few.unionByName(numbered(parts, begin, F.least(begin + _COPIES_PER_TASK - 1, F.col("_last"))))
 
 
 def number_rows(df: DataFrame, order: Sequence[Column], name: str, start: int = 1,
-                partitions: int | None = None) -> DataFrame:
+                partitions: int | None = None, distinct: bool = False) -> DataFrame:
     """Add column ``name`` numbering the rows ``start``, ``start + 1``, ... by ``order``.
 
     ``order`` must be total (include tie-breakers) for the numbers to be repeatable.
     The column is added first; the other columns keep their order.
+
+    Exact copies share every sort value, so no range bound could split a huge group of them.  They are counted
+    and told apart by their number first; ``distinct`` says that there are none.
     """
     spark = df.sparkSession
-    # Exact copies share every sort value, so no range bound could split a huge group of
-    # them; a random last tie-breaker spreads them.  Copies are interchangeable, so which
-    # copy gets which number does not change the numbered table.
     full = [*order, F.col("_copy")]
-    spread = df.withColumn("_copy", F.rand(seed=17))
-    ranged = spread.repartitionByRange(partitions, *full) if partitions else spread.repartitionByRange(*full)
+    told = df.withColumn("_copy", F.lit(0)) if distinct else _told_apart(df)
+    ranged = told.repartitionByRange(partitions, *full) if partitions else told.repartitionByRange(*full)
     staged = (
         ranged.sortWithinPartitions(*full)
         .withColumn("_range", F.spark_partition_id())

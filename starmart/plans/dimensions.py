@@ -69,7 +69,7 @@ def marketing_teams(teams: DataFrame, column: str = "digital_marketing_team") ->
 def dim_marketing(clean_campaigns: DataFrame) -> DataFrame:
     """Distinct upper-cased teams numbered 1..n by team text, NULL first."""
     teams = marketing_teams(clean_campaigns)
-    numbered = number_rows(teams, [F.col("marketing_team").asc_nulls_first()], "marketing_key")
+    numbered = number_rows(teams, [F.col("marketing_team").asc_nulls_first()], "marketing_key", distinct=True)
     return numbered.select(
         F.col("marketing_key").cast("int").alias("marketing_key"), "marketing_team", "marketing_place"
     )

@@ -5,6 +5,7 @@ what is repeated, and where the keys of clean users and campaigns conflict.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -246,6 +247,37 @@ FROM {feed}""" for feed in FEEDS
 )
 
 
+# The dimension that each key column of the fact leads to.
+KEYED_DIMENSIONS = {
+    "campaign_key": "dim_campaign", "user_key": "dim_user", "marketing_key": "dim_marketing", "country_key": "dim_country", "device_key": "dim_device",
+}
+
+
+def key_check(fact: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
+    """Fact rows whose keys lead to no row of their dimension, or to several; one row per key column.
+
+    ``dimensions`` holds a dimension by key column.  Fact rows are counted by key before they meet the
+    dimensions' counts, so no row is multiplied by a repeated key and a frequent key costs one row.
+    """
+    def listed(df: DataFrame, columns) -> DataFrame:
+        return df.select(_by_key_column({c: F.col(c).cast("string") for c in columns})).groupBy("key_column", "key").agg(F.count(F.lit(1)).alias("n"))
+
+    used = listed(fact, dimensions)
+    known = reduce(DataFrame.unionByName, (listed(df, [c]) for c, df in dimensions.items())).select(
+        F.col("key_column").alias("_column"), F.col("key").alias("_key"), F.col("n").alias("_times"))
+    found = used.join(known, (F.col("key_column") == F.col("_column")) & (F.col("key") == F.col("_key")), "left")
+    none = fact.sparkSession.range(1).select(_by_key_column({c: F.lit(None).cast("string") for c in dimensions})).select("key_column", F.lit(0).alias("n"), F.lit(1).alias("_times"))
+    n = F.col("n")
+    return found.select("key_column", "n", "_times").unionByName(none).groupBy("key_column").agg(
+        F.sum("n").alias("fact_rows"), F.sum(F.when(F.col("_times").isNull(), n).otherwise(0)).alias("orphaned"),
+        F.sum(F.when(F.col("_times") > 1, n).otherwise(0)).alias("ambiguous"))
+
+
+def _by_key_column(keys):
+    """One row for each (name, key)."""
+    return F.inline(F.array(*[F.struct(F.lit(name).alias("key_column"), key.alias("key")) for name, key in keys.items()]))
+
+
 # What typing made of the events of each product, for ``{events}`` bound to the clean events.
 TYPING_BY_PRODUCT = """SELECT marketing_product, count(*) AS events,
   count(*) - count(user_id) AS without_user, count(*) - count(campaign_date) AS without_date,

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from starmart.sources.schemas import FEEDS, RAW_TABLES
-from starmart.sources.store import file_version, is_file
+from starmart.sources.store import CSV_TEXT, file_version, is_file
 
 # Stored schemas of export files already read by this process, by file version.
 _STORED_SCHEMAS: dict[tuple, StructType] = {}
@@ -58,11 +58,12 @@ def stored_schema(spark: SparkSession, path: str, fmt: str) -> StructType:
     return schema
 
 
-def read_export(spark: SparkSession, path: str, schema: StructType, fmt: str = "parquet") -> DataFrame:
+def read_export(spark: SparkSession, path: str, schema: StructType, fmt: str = "parquet", **options) -> DataFrame:
     """Read one export file or folder with ``schema``, binding fields by position.
 
     CSV is read with Spark's own positional binding (header skipped, malformed fields
-    NULL, short rows padded, extra fields dropped).  Self-describing formats are read as
+    NULL, short rows padded, extra fields dropped); quotes inside texts are doubled, and texts may hold
+    line breaks, so a file is read by one task.  ``options`` are for exports in another dialect.  Self-describing formats are read as
     stored and re-bound column by column, so only the projected columns are scanned.
     """
     if fmt == "csv":
@@ -71,8 +72,7 @@ def read_export(spark: SparkSession, path: str, schema: StructType, fmt: str = "
             .option("header", True)
             .option("mode", "PERMISSIVE")
             .option("enforceSchema", True)
-            .option("ignoreLeadingWhiteSpace", False)
-            .option("ignoreTrailingWhiteSpace", False)
+            .options(**CSV_TEXT | options)
             .csv(path)
         )
     if is_file(spark, path):
@@ -86,6 +86,17 @@ def read_export(spark: SparkSession, path: str, schema: StructType, fmt: str = "
     return reduce(DataFrame.unionByName, (bind_fields(spark.read.format(fmt).load(files), schema) for files in namings.values()))
 
 
+def stored_namings(spark: SparkSession, path: str, fmt: str) -> list[StructType]:
+    """The schemas of an export's files, but for those whose columns go on from another's."""
+    merged = stored_schema(spark, path, fmt)
+    files = [] if is_file(spark, path) else spark.read.format(fmt).load(path).inputFiles()
+    found: list[StructType] = []
+    for schema in sorted((stored_schema(spark, file, fmt) for file in files), key=len, reverse=True):
+        if all(known.names[:len(schema)] != schema.names for known in found):
+            found.append(schema)
+    return found or [merged]
+
+
 def bind_fields(stored: DataFrame, schema: StructType) -> DataFrame:
     """The n-th stored column as the n-th field of ``schema``."""
     fields = stored.schema.fields

@@ -1,43 +1,27 @@
-"""Committed, versioned tables on any Hadoop-compatible file system.
+"""Where tables lie: the shared scratch folder, and stored tables split by load.
 
-Plain Parquet folders have no atomic replace: a job stopped half-way through an
-overwrite leaves a partial table, and a table cannot be overwritten while it is being
-read.  A table here is a folder of snapshot folders instead::
-
-    <table>/_v00001-base/            full contents written by write_table
-    <table>/_v00002-append-<batch>/  rows added by append_table
-    <table>/_v00003-base/            a later full rewrite
-
-A snapshot becomes visible only once its ``_COMMITTED`` marker exists, which is
-created after Spark has committed the write.  Readers take the newest committed base
-and every committed append after it.  Nothing is ever deleted, so a rerun or a restart
-after a stop simply commits a newer snapshot, and an append carrying a batch id that
-is already committed is skipped, which makes restarts of a load idempotent.
-
-Folder names start with an underscore, so Spark's own file listing ignores them; read
-the table with :func:`read_table`.
+A stored table is a folder of plain Parquet or CSV files that Spark's own writer partitions by ``load``, the name of the
+run that added the rows.  A run that is stopped and started again overwrites its own partition, and only that.  Any Spark
+reader can read such a folder; ``load`` is then one more column.
 """
 
 from __future__ import annotations
 
-import re
 import tempfile
 import uuid
-from dataclasses import dataclass
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
-_SNAPSHOT = re.compile(r"^_v(\d{5,})-(base|append)(?:-(.+))?$")
-_MARKER = "_COMMITTED"
-
+LOAD = "load"
+FULL_LOAD = "full"
 
-@dataclass(frozen=True)
-class Snapshot:
-    number: int
-    kind: str
-    batch: str | None
-    path: str
-    committed: bool
+# Text survives this dialect whatever it holds: quotes are doubled, line breaks stay, spaces aren't trimmed.
+CSV_TEXT = {
+    "quote": '"', "escape": '"', "multiLine": True, "lineSep": "\n", "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False,
+}
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -88,91 +72,64 @@ def file_version(spark: SparkSession, path: str) -> tuple[int, int] | None:
     return int(status.getModificationTime()), int(status.getLen())
 
 
-def snapshots(spark: SparkSession, table: str) -> list[Snapshot]:
-    """All snapshot folders of a table, committed or not, in commit order."""
-    fs, root, jvm = _fs(spark, table)
-    if not fs.exists(root):
-        return []
-    found = []
-    for status in fs.listStatus(root):
-        if not status.isDirectory():
-            continue
-        m = _SNAPSHOT.match(status.getPath().getName())
-        if not m:
-            continue
-        child = status.getPath()
-        committed = fs.exists(jvm.org.apache.hadoop.fs.Path(child, _MARKER))
-        found.append(Snapshot(int(m.group(1)), m.group(2), m.group(3), child.toString(), committed))
-    return sorted(found, key=lambda s: s.number)
-
-
-def live_snapshots(spark: SparkSession, table: str) -> list[Snapshot]:
-    """The committed snapshots that make up the table now: last base plus later appends.
-
-    A table built only by appends has no base; all its committed appends are live.
-    """
-    done = [s for s in snapshots(spark, table) if s.committed]
-    bases = [i for i, s in enumerate(done) if s.kind == "base"]
-    return done[bases[-1]:] if bases else done
+def table_exists(spark: SparkSession, path: str) -> bool:
+    return file_version(spark, path) is not None
 
 
-def table_exists(spark: SparkSession, table: str) -> bool:
-    return bool(live_snapshots(spark, table))
+def _write(df: DataFrame, path: str, mode: str, fmt: str, partitions: int | None, partition_by: Sequence[str], options: dict) -> None:
+    rows = df.repartition(partitions) if partitions else df
+    if fmt == "csv":
+        options = {**CSV_TEXT, "quoteAll": True, **options}
+    rows.write.format(fmt).mode("overwrite").option("partitionOverwriteMode", mode).options(**options).partitionBy(*partition_by).save(path)
 
 
-def _commit(spark: SparkSession, df: DataFrame, table: str, kind: str, batch: str | None,
-            fmt: str, partitions: int | None, partition_by: list[str] | None, options: dict) -> str:
-    existing = snapshots(spark, table)
-    number = (existing[-1].number + 1) if existing else 1
-    name = f"_v{number:05d}-{kind}" + (f"-{batch}" if batch else "")
-    target = f"{table.rstrip('/')}/{name}"
-    out = df.repartition(partitions) if partitions else df
-    if fmt == "csv":
-        # Spark's CSV writer trims spaces by default; stored text must stay as it was.
-        options = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, **options}
-    writer = out.write.format(fmt).mode("errorifexists").options(**options)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.save(target)
-    fs, hpath, jvm = _fs(spark, target)
-    fs.create(jvm.org.apache.hadoop.fs.Path(hpath, _MARKER), False).close()
-    return target
-
-
-def write_table(df: DataFrame, table: str, fmt: str = "parquet", partitions: int | None = None,
-                partition_by: list[str] | None = None, **options) -> str:
-    """Replace the table's contents with ``df`` by committing a new base snapshot.
-
-    ``partitions`` sets the number of files (a round-robin shuffle); ``partition_by``
-    lays files out by column values for partition pruning; ``options`` go to the
-    writer (``header`` for CSV, compression and so on).
+def write_table(df: DataFrame, path: str, load: str = FULL_LOAD, fmt: str = "parquet", partitions: int | None = None,
+                partition_by: Sequence[str] = (), **options) -> None:
+    """Make ``df`` the whole content of a table; what other loads added goes.
+
+    ``partitions`` sets the number of tasks that write, ``partition_by`` lays files out by column values for pruning, and
+    ``options`` go to Spark's writer.  ``df`` must not read the table itself: see :func:`rewrite_table`.
     """
-    return _commit(df.sparkSession, df, table, "base", None, fmt, partitions, partition_by, options)
+    _write(df.withColumn(LOAD, F.lit(load)), path, "static", fmt, partitions, (LOAD, *partition_by), options)
+
+
+def write_load(df: DataFrame, path: str, load: str, fmt: str = "parquet", partitions: int | None = None,
+               partition_by: Sequence[str] = (), **options) -> None:
+    """Add the rows of one load to a table, or replace them if that load ran before.  Other loads stay as they are."""
+    _write(df.withColumn(LOAD, F.lit(load)), path, "dynamic", fmt, partitions, (LOAD, *partition_by), options)
+
+
+def write_parts(df: DataFrame, path: str) -> None:
+    """As :func:`write_table`, for rows that name their ``load`` themselves."""
+    _write(df, path, "static", "parquet", None, (LOAD,), {})
+
+
+def read_table(spark: SparkSession, path: str, schema: StructType, fmt: str = "parquet", with_load: bool = False) -> DataFrame:
+    """The rows of a stored table, of all loads; ``with_load`` adds the name of each row's load."""
+    full = StructType([*schema.fields]).add(LOAD, StringType())
+    reader = spark.read.format(fmt).schema(full)
+    rows = (reader.options(**CSV_TEXT) if fmt == "csv" else reader).load(path)
+    if fmt == "csv":  # an empty text and a missing one look the same
+        text = {f.name for f in schema.fields if isinstance(f.dataType, StringType)}
+        rows = rows.withColumns({c: F.nullif(c, F.lit("")) for c in text})
+    return rows.select(*schema.names, *([LOAD] if with_load else []))
 
 
-def append_table(df: DataFrame, table: str, batch_id: str, fmt: str = "parquet",
-                 partitions: int | None = None, partition_by: list[str] | None = None, **options) -> str:
-    """Add the rows of ``df`` to an existing table as batch ``batch_id``.
+def rewrite_table(df: DataFrame, path: str, touched: Sequence[str], fmt: str = "parquet", partition_by: Sequence[str] = ()) -> None:
+    """Replace the ``touched`` loads of a table by ``df``, rows made from the table itself with their ``load``.
 
-    Existing snapshots are never rewritten.  If a committed append with the same batch id
-    already belongs to the live table, nothing is written and its path is returned.  The
-    first append creates the table.
+    Each load's files are exchanged once all new ones are written.  Loads that lose all their rows have nothing to be exchanged
+    for; then the table's rows are set aside and the whole table is written anew.
     """
     spark = df.sparkSession
-    if not re.fullmatch(r"[A-Za-z0-9_.=]+", batch_id):
-        raise ValueError(f"batch id must be a plain token: {batch_id!r}")
-    for snap in live_snapshots(spark, table):
-        if snap.kind == "append" and snap.batch == batch_id:
-            return snap.path
-    return _commit(spark, df, table, "append", batch_id, fmt, partitions, partition_by, options)
-
-
-def read_table(spark: SparkSession, table: str, fmt: str = "parquet", schema=None, **options) -> DataFrame:
-    """Read the live contents of a table written by :func:`write_table` / :func:`append_table`."""
-    live = live_snapshots(spark, table)
-    if not live:
-        raise FileNotFoundError(f"no committed table at {table}")
-    reader = spark.read.format(fmt).options(**options)
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.load([s.path for s in live])
+    staged_at = scratch_path(spark, "rewritten")
+    df.write.parquet(staged_at)
+    staged = spark.read.schema(df.schema).parquet(staged_at)
+    left = {r[0] for r in staged.select(LOAD).distinct().collect()}
+    if left.issuperset(touched):
+        _write(staged, path, "dynamic", fmt, None, (LOAD, *partition_by), {})
+        return
+    others = read_table(spark, path, StructType([f for f in df.schema.fields if f.name != LOAD]), fmt, with_load=True).where(~F.col(LOAD).isin(*touched))
+    whole_at = scratch_path(spark, "rewritten")
+    staged.unionByName(others).write.parquet(whole_at)
+    _write(spark.read.schema(df.schema).parquet(whole_at), path, "static", fmt, None, (LOAD, *partition_by), {})

@@ -8,10 +8,11 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from starmart.operators import numbering
 from starmart.operators.dedup import keep_first
 from starmart.operators.graph import connected_components
 from starmart.operators.numbering import number_rows
-from starmart.sources.store import append_table, read_table, snapshots, write_table
+from starmart.sources.store import read_table, rewrite_table, write_load, write_table
 
 
 def _skewed(spark, n=3000, seed=7):
@@ -89,22 +90,28 @@ def test_connected_components_against_union_find(spark):
     assert got == want
 
 
-def test_store_commits_appends_once_and_ignores_partial_writes(spark):
-    root = tempfile.mkdtemp(prefix="store-test-")
-    table = f"{root}/t"
+def test_loads_replace_their_own_rows_only(spark):
+    table, schema = f"{tempfile.mkdtemp(prefix='store-test-')}/t", spark.range(1).schema
+
+    def ids():
+        return sorted(r.id for r in read_table(spark, table, schema).collect())
+
     write_table(spark.range(3), table)
-    append_table(spark.range(3, 5), table, "b1")
-    append_table(spark.range(3, 5), table, "b1")
-    assert sorted(r.id for r in read_table(spark, table).collect()) == [0, 1, 2, 3, 4]
-    # A snapshot folder without its commit marker, as a stopped write leaves it.
-    spark.range(100, 101).write.parquet(f"{table}/_v00009-append-b2")
-    assert sorted(r.id for r in read_table(spark, table).collect()) == [0, 1, 2, 3, 4]
-    write_table(spark.range(7, 8), table)
-    assert [r.id for r in read_table(spark, table).collect()] == [7]
-    assert [s.number for s in snapshots(spark, table)] == [1, 2, 9, 10]
-
-
-def test_number_rows_spreads_a_huge_group_of_copies(spark):
+    for _ in range(2):
+        write_load(spark.range(3, 5), table, "b1")
+    assert ids() == [0, 1, 2, 3, 4]
+    both = read_table(spark, table, schema, with_load=True)
+    rewrite_table(both.where("load = 'b1'").withColumn("id", F.col("id") + 10), table, ["b1"])
+    assert ids() == [0, 1, 2, 13, 14]
+    both = read_table(spark, table, schema, with_load=True)
+    rewrite_table(both.where("load = 'b1' and id < 0"), table, ["b1"])
+    assert ids() == [0, 1, 2]
+    write_table(spark.range(0), table)
+    assert ids() == []
+
+
+def test_number_rows_spreads_a_huge_group_of_copies(spark, monkeypatch):
+    monkeypatch.setattr(numbering, "_COPIES_PER_TASK", 1000)
     copies = spark.range(4000).select(F.lit("same").alias("v"))
     others = spark.range(2000).select(F.col("id").cast("string").alias("v"))
     df = copies.unionByName(others)

@@ -34,8 +34,8 @@ def test_csv_round_trip_binds_by_position(spark, table, schema):
 def test_csv_sink_through_the_table_store(spark):
     raw = read_raw(spark, data("odd"), "campaigns")
     table = f"{tempfile.mkdtemp(prefix='store-csv-')}/campaigns"
-    write_table(raw, table, fmt="csv", partitions=3, header=True)
-    back = read_table(spark, table, fmt="csv", schema=CAMPAIGNS_SCHEMA, header=True)
+    write_table(raw, table, fmt="csv", partitions=3)
+    back = read_table(spark, table, CAMPAIGNS_SCHEMA, fmt="csv")
     assert rows(back.collect()) == rows(_as_csv_reads_it(raw).collect())
 
 
