@@ -28,10 +28,16 @@ DROPPED = frozenset(
     "head script style noscript template svg math canvas iframe object audio video nav header footer aside form button select textarea input dialog menu".split()
 )
 DROPPED_ROLES = frozenset("navigation banner contentinfo complementary search dialog alert alertdialog menu menubar form".split())
-# Words of class and id values that name parts of a page other than its article.
-BOILERPLATE = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|nav\w*|menu\w*|breadcrumbs?|sidebar|side-bar|header|footer|masthead|cookies?|consent|gdpr|notice"
-    r"|popup|modal|newsletter|subscribe|social|share|sharing|related|recommended|comments?|comment-\w+|disqus|replies|login|signup|search|pagination|widget)(?:$|[\s_-])", re.I)
+# Class and id values that name parts of a page other than its article: such a word at the end ("cookie-notice"), or at
+# the beginning of what is a box of it ("comment-list"), but not "share-price".
+_PARTS = (r"(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|nav\w*|menu\w*|breadcrumbs?|sidebar|side-bar|header|footer|masthead|cookies?|consent|gdpr|notice"
+          r"|popup|modal|newsletter|subscribe|social|share|sharing|related|recommended|comments?|disqus|replies|login|signup|search|pagination|widget)")
+_BOXES = r"(?:bar|block|body|box|buttons?|container|form|group|inner|items?|links?|lists?|message|panel|posts?|section|slot|text|thread|title|top|unit|wrap|wrapper|\d+)"
+BOILERPLATE = re.compile(rf"(?:^|\s)(?:[^\s]*[_-])?{_PARTS}(?:[_-]{_BOXES})*(?:$|\s)", re.I)
+# What a head may hold; anything else begins the body.
+_HEAD = frozenset("base link meta noscript script style template title".split())
+# A form with one of these is no form for readers but holds a page.
+_PAGE_PARTS = frozenset("article footer header main nav section".split())
 # An element of these kinds closes an open paragraph.
 _PARAGRAPH_ENDS = frozenset(
     "address article aside blockquote details div dl fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr main menu nav ol p pre section table ul".split())
@@ -54,10 +60,17 @@ class _Tree(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.root = Element("html")
         self.open = [self.root]
+        self.forms: list[Element] = []  # open ones that may yet turn out to hold a page
 
     def handle_starttag(self, tag, attrs):
+        if tag not in _HEAD and tag not in ("html", "head") and len(self.open) > 1 and self.open[1].tag == "head":
+            del self.open[1:]
         if tag in ("html", "body"):
             return
+        if tag in _PAGE_PARTS:
+            for form in self.forms:
+                form.dropped = False
+            self.forms.clear()
         if tag in _PARAGRAPH_ENDS:
             self._close("p", _SCOPES)
         for other in _SIBLINGS.get(tag, ()):
@@ -66,8 +79,10 @@ class _Tree(HTMLParser):
         article = tag in ("article", "main") or known.get("role") in ("article", "main")
         named = f"{known.get('class', '')} {known.get('id', '')}"
         hidden = "hidden" in known or known.get("aria-hidden") == "true"
-        dropped = tag in DROPPED or hidden or known.get("role") in DROPPED_ROLES or (tag not in ("article", "main") and bool(BOILERPLATE.search(named)))
-        element = Element(tag, dropped, article)
+        named_so = hidden or known.get("role") in DROPPED_ROLES or (tag not in ("article", "main") and bool(BOILERPLATE.search(named)))
+        element = Element(tag, tag in DROPPED or named_so, article)
+        if tag == "form" and not named_so:
+            self.forms.append(element)
         self.open[-1].children.append(element)
         if tag not in VOID:
             self.open.append(element)
@@ -81,6 +96,8 @@ class _Tree(HTMLParser):
     def _close(self, tag, scopes):
         for i in range(len(self.open) - 1, 0, -1):
             if self.open[i].tag == tag:
+                if self.forms and any(e.tag == "form" for e in self.open[i:]):
+                    self.forms.clear()
                 del self.open[i:]
                 return
             if self.open[i].tag in scopes:

@@ -24,6 +24,8 @@ LENGTH, WINDOW, SEED = 50, 20, 5
 CORE = LENGTH - WINDOW + 1
 BLOCK_ROWS = 100_000
 _CORES = "key long, id long, begin int, runs binary"
+_PLACE_BITS = np.uint64(24)
+_SECTION = 1 << 20  # positions searched at once, far fewer than the bits for them can tell apart
 _SPREAD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -32,13 +34,18 @@ def minimisers(hashes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.n
     seeds = grams(hashes, SEED)
     if len(hashes) < LENGTH:
         return np.zeros(0, np.int64), np.zeros(0, np.int64)
-    # The position in the low bits makes the first of equal seeds the smallest.
-    low = (seeds >> np.uint64(24) << np.uint64(24)) | np.arange(len(seeds), dtype=np.uint64)
-    for step in (1, 2, 4, 8, WINDOW - 16):
-        low = np.minimum(low[:-step], low[step:])
-    start = np.arange(len(hashes) - LENGTH + 1)
+    core = np.empty(len(hashes) - LENGTH + 1, np.int64)
+    for lo in range(0, len(core), _SECTION):
+        some = seeds[lo:lo + _SECTION + WINDOW - 1]
+        # The position in the low bits makes the first of equal seeds the smallest.
+        low = (some >> _PLACE_BITS << _PLACE_BITS) | np.arange(len(some), dtype=np.uint64)
+        for step in (1, 2, 4, 8, WINDOW - 16):
+            low = np.minimum(low[:-step], low[step:])
+        part = core[lo:lo + _SECTION]
+        part[:] = lo + (low[:len(part)] & ((np.uint64(1) << _PLACE_BITS) - np.uint64(1))).astype(np.int64)
+    start = np.arange(len(core))
     start = start[start + LENGTH <= bounds[np.searchsorted(bounds, start, "right")]]
-    return start, (low[start] & np.uint64((1 << 24) - 1)).astype(np.int64)
+    return start, core[start]
 
 
 def _cores(batches):

@@ -133,11 +133,19 @@ class SmallWorld:
             todo, width = np.concatenate(again), 4 * width
         return tuple(np.concatenate(c) for c in zip(*out, strict=True)) if out else (np.zeros(0, np.int64),) * 2
 
-    def links(self, queries: np.ndarray, least: float, width: int = 48, audited: int = 256) -> tuple[np.ndarray, np.ndarray]:
-        """As :meth:`within`, widening all beams until a sample of the queries misses none of its pairs."""
+    def links(self, queries: np.ndarray, least: float, width: int = 48, audited: int = 256, recall: float = 0.9) -> tuple[np.ndarray, np.ndarray]:
+        """As :meth:`within`, widening all beams until a sample of the queries finds enough of its nearest vectors.
+
+        The few nearest of each are looked for whether or not they are duplicates, so the audit also tells something where
+        duplicates are rare; of those, none may be missing.
+        """
         sample = queries[np.linspace(0, len(queries) - 1, min(audited, len(queries))).astype(int)].astype(np.float32)
-        true = (sample @ self.rows.T >= least).sum()
-        while width < len(self.rows) and len(self.within(sample, least, width)[0]) < true:
+        score, few = sample @ self.rows.T, min(5, len(self.rows))
+        true, last = (score >= least).sum(), np.partition(score, -few, axis=1)[:, -few]
+        while width < len(self.rows):
+            near = self._beam(0, sample, self._entry(0, sample, len(self.rows)), width)[1][:, :few]
+            if (near >= last[:, None] - 1e-6).mean() >= recall and len(self.within(sample, least, width)[0]) >= true:
+                break
             width *= 2
         return self.within(queries, least, width)
 
@@ -164,6 +172,8 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.95, shards:
     node that counts as many.  Vectors that are null, zero or hold a null or non-finite component link with nothing.
     Rows that repeat a vec_id are one vector; rows without one are left out.
 
+    Vectors are compared with those of their own length.
+
     There are at least ``shards`` shards and one for every ``shard_rows`` vectors.  A task searches one shard for a
     chunk of the vectors; of the links that it finds it returns each vector's count and one link per vector
     that keeps groups together, never all pairs.
@@ -173,17 +183,17 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.95, shards:
     count = copies.count()
     shards = max(shards, -(-count // shard_rows))
     chunks = max(1, -(-count // chunk))
-    nodes = copies.select("node", "copies", "vector", F.pmod(F.xxhash64("node"), F.lit(shards)).cast("int").alias("shard"))
+    nodes = copies.select("node", "copies", "vector", F.pmod(F.xxhash64("node"), F.lit(shards)).cast("int").alias("shard"), F.size("vector").alias("length"))
 
     def build(table: pa.Table) -> pa.Table:
         table = table.take(pa.array(np.argsort(table["order"].to_numpy(), kind="stable")))
         world = SmallWorld(unit(matrix(table["vector"])))
         links = [[layer[i].tolist() for layer in world.layers if i < len(layer)] for i in range(table.num_rows)]
-        return table.select(["shard", "node", "copies", "vector"]).append_column("place", pa.array(np.arange(table.num_rows))).append_column("links", pa.array(links, pa.list_(pa.list_(pa.int32()))))
+        return table.select(["length", "shard", "node", "copies", "vector"]).append_column("place", pa.array(np.arange(table.num_rows))).append_column("links", pa.array(links, pa.list_(pa.list_(pa.int32()))))
 
     graph = stored(
-        nodes.withColumn("order", F.xxhash64("node", F.lit(1))).groupBy("shard")
-        .applyInArrow(build, "shard int, node long, copies long, vector array<double>, place long, links array<array<int>>"), "graph")
+        nodes.withColumn("order", F.xxhash64("node", F.lit(1))).groupBy("length", "shard")
+        .applyInArrow(build, "length int, shard int, node long, copies long, vector array<double>, place long, links array<array<int>>"), "graph")
 
     def query(asked: pa.Table, held: pa.Table) -> pa.Table:
         if not asked.num_rows or not held.num_rows:
@@ -204,10 +214,10 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.95, shards:
         return pa.table([pa.array(known), pa.array(low), pa.array([total.get(i, 0) for i in known.tolist()], pa.int64())], schema=schema)
 
     schema = pa.schema([("node", pa.int64()), ("linked", pa.int64()), ("n_links", pa.int64())])
-    asked = nodes.select("node", "vector", F.pmod(F.xxhash64("node", F.lit(2)), F.lit(chunks)).cast("int").alias("chunk"), F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard"))
+    asked = nodes.select("node", "vector", "length", F.pmod(F.xxhash64("node", F.lit(2)), F.lit(chunks)).cast("int").alias("chunk"), F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard"))
     held = graph.toDF(*graph.columns).select("*", F.explode(F.sequence(F.lit(0), F.lit(chunks - 1))).alias("chunk"))
     found = stored(
-        asked.groupBy("shard", "chunk").cogroup(held.groupBy("shard", "chunk")).applyInArrow(query, "node long, linked long, n_links long"), "links")
+        asked.groupBy("length", "shard", "chunk").cogroup(held.groupBy("length", "shard", "chunk")).applyInArrow(query, "node long, linked long, n_links long"), "links")
     groups = components(found.select(F.col("node").alias("a"), F.col("linked").alias("b"))).toDF("node", "component_id")
     linked = found.groupBy("node").agg(F.sum("n_links").alias("n_links"))
     told = copies.join(linked, "node", "left").join(groups, "node", "left").select(

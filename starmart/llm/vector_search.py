@@ -9,6 +9,8 @@ that would have caught the wanted share of them.
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -96,9 +98,19 @@ def search(vectors: DataFrame, is_query: str, k: int = 5, recall: float = 0.98,
     the smaller vec_id; scores are exact.  Vectors that are null, zero or hold a null or non-finite component take no
     part.  Every other row is searched; ``sample`` queries with the smallest hashes set the windows.
 
+    Vectors are compared with those of their own length; each length is searched on its own.  Without a query there is no row.
+
     Windows are handled in blocks of ``block`` rows, a few thousand queries each, so the vectors around one
     crowded place spread over tasks.  Data without any structure need windows as wide as the table.
     """
+    usable_rows = stored(usable(vectors).dropDuplicates(["vec_id"]).withColumn("length", F.size("vector")), "usable")
+    lengths = [r[0] for r in usable_rows.where(is_query).select("length").distinct().collect()]
+    found = [_search(usable_rows.where(F.col("length") == n).drop("length"), is_query, k, recall, sample, block) for n in lengths]
+    return reduce(DataFrame.unionByName, found) if found else vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
+
+
+def _search(vectors: DataFrame, is_query: str, k: int, recall: float, sample: int, block: int) -> DataFrame:
+    """:func:`search` among vectors of one length, of which at least one is a query."""
     def keys(batches):
         for batch in batches:
             found = curve_keys(unit(matrix(batch["vector"]))) if batch.num_rows else np.zeros((0, CURVES), np.int64)
@@ -106,7 +118,7 @@ def search(vectors: DataFrame, is_query: str, k: int = 5, recall: float = 0.98,
                 batch["vec_id"], batch["vector"], pa.ListArray.from_arrays(pa.array(np.arange(len(found) + 1, dtype=np.int32) * CURVES), pa.array(found.ravel()))],
                 names=["vec_id", "vector", "keys"])
 
-    rows = stored(usable(vectors).dropDuplicates(["vec_id"]).mapInArrow(keys, "vec_id long, vector array<double>, keys array<long>"), "vectors")
+    rows = stored(vectors.mapInArrow(keys, "vec_id long, vector array<double>, keys array<long>"), "vectors")
     count = rows.count()
     numbered = number_rows(rows.select(F.posexplode("keys").alias("curve", "key"), "vec_id"), [F.col("curve"), F.col("key"), F.col("vec_id")], "place", start=0)
     places = stored(

@@ -11,21 +11,20 @@ from pyspark.sql import functions as F
 def usable(vectors: DataFrame, column: str = "embedding") -> DataFrame:
     """(vec_id, vector) of the rows that a cosine is defined for.
 
-    Left out are vectors that are null, all zero, or hold a null or non-finite component, rows without a vec_id, and
-    vectors that haven't the length that most have.
+    Left out are vectors that are null, all zero, or hold a null or non-finite component, and rows without a vec_id.
+    Vectors of different lengths can't be compared with each other; callers keep them apart.
     """
     rows = vectors.where("vec_id is not null").select(F.col("vec_id").cast("long").alias("vec_id"), F.col(column).cast("array<double>").alias("vector"))
     finite = "forall(vector, x -> x is not null and not isnan(x) and abs(x) < double('infinity')) and exists(vector, x -> x <> 0)"
-    rows = rows.where(F.expr(f"coalesce({finite}, false)"))
-    lengths = rows.groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n").limit(1).collect()
-    return rows.where(F.size("vector") == (lengths[0]["n"] if lengths else 0))
+    return rows.where(F.expr(f"coalesce({finite}, false)"))
 
 
 def matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """A column of equally long lists as the rows of a matrix."""
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
-    return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
+    values = column.flatten().to_numpy(zero_copy_only=False)
+    return values.reshape(len(column), len(values) // max(len(column), 1))
 
 
 def unit(rows: np.ndarray) -> np.ndarray:

@@ -238,3 +238,47 @@ def test_vectors_equal_brute_force(spark):
     found = vector_search.search(frame, "vec_id % 20 = 0", k=5).groupBy("query_id").agg(F.collect_set("vec_id").alias("ids")).collect()
     hits = [len(set(np.lexsort((np.arange(400), -cosine[r.query_id].round(12)))[:5]) & set(r.ids)) for r in found]
     assert len(found) == 20 and sum(hits) >= 0.9 * 100
+
+
+def test_vectors_of_two_lengths_and_no_queries(spark):
+    rng = np.random.default_rng(6)
+    long, short = rng.normal(size=(30, 8)), rng.normal(size=(20, 3))
+    data = [(i, r.tolist()) for i, r in enumerate([*long, *long[:5], *short, *short[:4]])]
+    frame = spark.createDataFrame([*data, data[0]], "vec_id long, embedding array<double>")
+    near = {r.vec_id: (r.n_links, r.component_id) for r in vector_duplicates.near_duplicate_vectors(frame).collect()}
+    want = {}
+    for i, a in data:
+        same = [j for j, b in data if len(a) == len(b) and np.dot(a, b) / np.linalg.norm(a) / np.linalg.norm(b) >= 0.95]
+        want[i] = len(same) - 1
+    assert {i: n for i, (n, _) in near.items()} == want and near[30] == (want[30], near[0][1])
+    found = vector_search.search(frame, "vec_id % 10 = 0", k=3).collect()
+    size = {i: len(v) for i, v in data}
+    assert len(found) == 3 * len([i for i in size if i % 10 == 0]) and all(size[r.query_id] == size[r.vec_id] for r in found)
+    assert vector_search.search(frame, "vec_id < 0").count() == vector_search.search(frame.limit(0), "vec_id % 10 = 0").count() == 0
+    assert vector_duplicates.near_duplicate_vectors(frame.limit(0)).count() == 0
+
+
+def test_minimisers_beyond_any_position(monkeypatch):
+    """Long texts are searched in sections; a run has the same minimiser wherever it stands."""
+    rng = np.random.default_rng(7)
+    run = rng.integers(0, 2**63, 60, np.uint64)
+    hashes = np.concatenate([run, rng.integers(0, 2**63, (1 << 24) + 1000, np.uint64), run])
+    start, core = repeated_passages.minimisers(hashes, np.array([0, len(hashes)]))
+    assert (start == np.arange(len(start))).all() and ((core >= start) & (core < start + repeated_passages.WINDOW)).all()
+    assert (core[-11:] - start[-11:] == core[:11] - start[:11]).all()
+    some = hashes[:5000]
+    whole = repeated_passages.minimisers(some, np.array([0, 5000]))[1]
+    monkeypatch.setattr(repeated_passages, "_SECTION", 77)
+    assert (repeated_passages.minimisers(some, np.array([0, 5000]))[1] == whole).all()
+
+
+def test_pages_with_an_open_head_a_form_around_them_and_telling_names(spark):
+    pages = {
+        "<html><head><title>t</title><body><article><p>One</p></article>": "One",
+        "<head><title>t</title><div><p>Two</p></div>": "Two",
+        "<form id=f><header>top</header><main><p>Three</p><input value=x><button>go</button></main></form>": "Three",
+        "<p>Four</p><form><label>Mail</label><p>Join us</p></form>": "Four",
+        "<article><p class='share-price'>Five</p><p class='share-buttons'>tell all</p><div class='comment-list'>hi</div><p class='site-notice'>!</p></article>": "Five",
+    }
+    assert {html: html_text.main_text(html) for html in pages} == pages
+    assert html_text.extract_text(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
