@@ -7,6 +7,8 @@ write below ``spark.checkpoint.dir``; the load plans also accept explicit locati
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -81,14 +83,25 @@ class Export:
         def build():
             events = self.clean_events() if not extra else cleaning.clean_events(
                 union_feeds(self.feeds(), feed_column="feed"), keep=extra)
-            return fact.resolve_events(events, self.user_lookup(), self.campaign_lookup(), extra)
+            return fact.resolve_events(events, self.user_lookup(), self.campaigns_without_key(), extra)
         return self._get(f"resolved:{extra}", build)
 
     def fact_rows(self) -> DataFrame:
-        """Matched fact rows without the key: the input of every fact report."""
+        """Matched fact rows without the fact key."""
         return self._get("fact_rows", lambda: fact.fact_rows(fact.match_events(
             self.clean_events(), self.user_lookup(), self.campaign_lookup())))
 
+    def campaigns_without_key(self) -> DataFrame:
+        """The campaign lookup for results without the marketing key, which spares numbering the teams."""
+        return lookups.campaign_lookup_without_key(self.clean_campaigns())
+
+    def matched_events(self) -> DataFrame:
+        return fact.match_events(self.clean_events(), self.user_lookup(), self.campaigns_without_key())
+
+    def report_rows(self) -> DataFrame:
+        """Fact rows for reports that leave out both the fact key and the marketing key."""
+        return self._get("report_rows", lambda: fact.fact_rows(self.matched_events()))
+
     def fact_events(self) -> DataFrame:
         return self._get("fact_events", lambda: fact.number_fact(self.fact_rows()))
 
@@ -314,12 +327,12 @@ def state_timezone_conflicts(spark, source_dir):
 
 def campaign_funnel(spark, source_dir):
     """Distinct users per funnel stage and rates, per campaign."""
-    return reports.campaign_funnel(Export(spark, source_dir).fact_rows())
+    return reports.campaign_funnel(Export(spark, source_dir).report_rows())
 
 
 def campaign_event_counts(spark, source_dir):
     """Fact rows, done rows and users per campaign and type."""
-    return reports.campaign_event_counts(Export(spark, source_dir).fact_rows())
+    return reports.campaign_event_counts(Export(spark, source_dir).report_rows())
 
 
 def daily_event_counts(spark, source_dir):
@@ -329,7 +342,7 @@ def daily_event_counts(spark, source_dir):
 
 def monthly_campaign_activity(spark, source_dir):
     """Fact activity by campaign start month."""
-    return reports.monthly_campaign_activity(Export(spark, source_dir).fact_rows())
+    return reports.monthly_campaign_activity(Export(spark, source_dir).report_rows())
 
 
 def team_performance(spark, source_dir):
@@ -340,49 +353,49 @@ def team_performance(spark, source_dir):
 
 def country_engagement(spark, source_dir):
     """Engagement per country and state."""
-    return reports.country_engagement(Export(spark, source_dir).fact_rows())
+    return reports.country_engagement(Export(spark, source_dir).report_rows())
 
 
 def device_engagement(spark, source_dir):
     """Engagement per device type."""
-    return reports.device_engagement(Export(spark, source_dir).fact_rows())
+    return reports.device_engagement(Export(spark, source_dir).report_rows())
 
 
 def response_time_stats(spark, source_dir):
     """Response-time summary per type."""
-    return reports.response_time_stats(Export(spark, source_dir).fact_rows())
+    return reports.response_time_stats(Export(spark, source_dir).report_rows())
 
 
 def top_campaigns_by_clicks(spark, source_dir):
     """Top ten campaigns by distinct clicking users."""
-    return reports.top_campaigns_by_clicks(Export(spark, source_dir).fact_rows())
+    return reports.top_campaigns_by_clicks(Export(spark, source_dir).report_rows())
 
 
 def top_users_by_engagement(spark, source_dir):
     """Top hundred users by done opens and clicks."""
-    return reports.top_users_by_engagement(Export(spark, source_dir).fact_rows())
+    return reports.top_users_by_engagement(Export(spark, source_dir).report_rows())
 
 
 def unsubscribed_users(spark, source_dir):
     """Users with a done unsubscribe."""
-    return reports.unsubscribed_users(Export(spark, source_dir).fact_rows())
+    return reports.unsubscribed_users(Export(spark, source_dir).report_rows())
 
 
 def never_engaged_users(spark, source_dir):
     """Users sent mail who never opened or clicked."""
-    return reports.never_engaged_users(Export(spark, source_dir).fact_rows())
+    return reports.never_engaged_users(Export(spark, source_dir).report_rows())
 
 
 def campaign_target_vs_actual(spark, source_dir):
     """Planned against done events per looked-up campaign."""
     ex = Export(spark, source_dir)
-    return reports.campaign_target_vs_actual(ex.campaign_lookup(), ex.dim_campaign(), ex.fact_rows())
+    return reports.campaign_target_vs_actual(ex.campaigns_without_key(), ex.dim_campaign(), ex.report_rows())
 
 
 def late_event_report(spark, source_dir):
     """Early, late and undated events per campaign."""
     ex = Export(spark, source_dir)
-    return reports.late_event_report(ex.clean_events(), ex.campaign_lookup())
+    return reports.late_event_report(ex.clean_events(), ex.campaigns_without_key())
 
 
 def user_first_last_event(spark, source_dir):
@@ -420,7 +433,30 @@ def mailing_audience(spark, source_dir):
 
 def campaign_overlap_with(spark, source_dir, campaign_id="C1000000"):
     """Overlap of one campaign's clicking audience with all others."""
-    return audience.campaign_overlap_with(Export(spark, source_dir).fact_rows(), campaign_id)
+    return audience.campaign_overlap_with(Export(spark, source_dir).report_rows(), campaign_id)
+
+
+def campaign_daily_funnel(spark, source_dir):
+    """Users per funnel stage, campaign and day."""
+    return reports.campaign_daily_funnel(Export(spark, source_dir).matched_events())
+
+
+def journey_paths(spark, source_dir):
+    """Orders in which recipients move through a campaign."""
+    return audience.journey_paths(Export(spark, source_dir).clean_events())
+
+
+def user_engagement_scores(spark, source_dir):
+    """Recency, frequency and click scores of responding users."""
+    return audience.user_engagement_scores(Export(spark, source_dir).clean_events())
+
+
+def anonymous_event_export(spark, source_dir, output=None, secret=None):
+    """The fact without people, written to ``output``; without a ``secret``, tokens change with every run."""
+    output = output or scratch_path(spark, "anonymous-events")
+    exported = audience.anonymous_events(Export(spark, source_dir).report_rows(), secret or secrets.token_hex(32))
+    exported.write.mode("errorifexists").parquet(output)
+    return spark.read.schema(exported.schema).parquet(output)
 
 
 # -- parity, sketches, history, identity ----------------------------------------------
@@ -440,7 +476,7 @@ def approx_distinct_users_per_campaign(spark, source_dir):
 
 def response_time_percentiles(spark, source_dir):
     """Approximate response-day percentiles per type."""
-    return sketches.response_time_percentiles(Export(spark, source_dir).fact_rows())
+    return sketches.response_time_percentiles(Export(spark, source_dir).report_rows())
 
 
 def heavy_campaigns(spark, source_dir):
@@ -540,7 +576,7 @@ def rejected_event_summary(spark, source_dir):
 
 def unsubscribe_propensity(spark, source_dir):
     """Learned unsubscribe score per user in the fact."""
-    return propensity.unsubscribe_propensity(Export(spark, source_dir).fact_rows())
+    return propensity.unsubscribe_propensity(Export(spark, source_dir).report_rows())
 
 
 def rejected_event_trend(spark, source_dir):

@@ -10,6 +10,7 @@ from starmart.plans import duckdb_sql as q
 from starmart.plans.fact import FACT_ROWS_CTE
 from starmart.plans.identity import normalised_email
 from starmart.plans.reports import with_kind
+from starmart.sources.schemas import EVENT_KINDS
 
 PRESSURE_DAYS = 30
 
@@ -94,6 +95,55 @@ def campaign_overlap_with(fact: DataFrame, campaign_id: str) -> DataFrame:
         "campaign_id", "users", "shared_users", F.try_divide(shared, size).alias("share_of_given"), (shared / (F.col("users") + size - shared)).alias("jaccard"))
 
 
+def journey_paths(clean_events: DataFrame) -> DataFrame:
+    """How many recipients take each path through a campaign: its steps by first date, those of one day in funnel order."""
+    done = with_kind(clean_events).where((F.col("event_status") == 1) & F.col("campaign_date").isNotNull() & F.col("campaign_id").isNotNull() & F.col("user_id").isNotNull())
+    dates = done.groupBy("campaign_id", "user_id").agg(*[F.min(F.when(F.col("kind") == kind, F.col("campaign_date"))).alias(kind) for kind in EVENT_KINDS])
+    step = [F.when(F.col(kind).isNotNull(), F.struct(F.col(kind).alias("day"), F.lit(i).alias("place"), F.lit(kind).alias("kind"))) for i, kind in enumerate(EVENT_KINDS)]
+    steps = dates.select("user_id", F.array_sort(F.array_compact(F.array(*step))).alias("steps"))
+    paths = steps.select(
+        "user_id", F.array_join("steps.kind", ">").alias("path"), F.datediff(F.element_at("steps", -1)["day"], F.element_at("steps", 1)["day"]).alias("days"))
+    per_user = paths.groupBy("path", "user_id").agg(F.count(F.lit(1)).alias("n"), F.sum("days").alias("days"))
+    taken = per_user.groupBy("path").agg(F.sum("n").alias("journeys"), F.count(F.lit(1)).alias("users"), F.sum("days").alias("_days"))
+    every = F.sum("journeys").over(Window.partitionBy())  # over one row a path, of which there are few
+    return taken.select("path", "journeys", "users", (F.col("journeys") / every).alias("share"), (F.col("_days") / F.col("journeys")).alias("mean_days"))
+
+
+def user_engagement_scores(clean_events: DataFrame) -> DataFrame:
+    """Scores of 1 to 5 for how recently, how widely and how actively each responding user responds.
+
+    A score depends on how many users have a lower value.  Users are counted per value, and only these counts, one for each day or
+    number of campaigns, are put in order.
+    """
+    responses = with_kind(clean_events).where(
+        (F.col("event_status") == 1) & F.col("kind").isin("open", "click") & F.col("campaign_id").isNotNull() & F.col("user_id").isNotNull())
+    per_campaign = responses.groupBy("user_id", "campaign_id").agg(F.max("campaign_date").alias("last"), F.max((F.col("kind") == "click").cast("int")).alias("clicked"))
+    scored = per_campaign.groupBy("user_id").agg(
+        F.max("last").alias("last_response"), F.count(F.lit(1)).alias("campaigns"), F.sum("clicked").alias("clicked_campaigns"))
+    for value, score in (("last_response", "recency_score"), ("campaigns", "frequency_score"), ("clicked_campaigns", "click_score")):
+        lower = Window.orderBy(F.asc_nulls_first("_value")).rowsBetween(Window.unboundedPreceding, -1)
+        counts = scored.groupBy(F.col(value).alias("_value")).agg(F.count(F.lit(1)).alias("_n"))
+        ranked = counts.select("_value", (F.lit(1) + F.floor(5 * F.coalesce(F.sum("_n").over(lower), F.lit(0)) / F.sum("_n").over(Window.partitionBy()))).cast("int").alias(score))
+        scored = scored.join(ranked, F.col(value).eqNullSafe(F.col("_value"))).drop("_value")
+    return scored
+
+
+def anonymous_events(fact: DataFrame, secret: str, least_users: int = 10) -> DataFrame:
+    """The fact for outside analysts: tokens instead of users, and places and devices only where enough users share them.
+
+    A token is a digest keyed with ``secret``: the same user has the same token as long as the secret stays, and without it
+    no user id can be tried out.
+    """
+    place = ["user_country", "user_state", "user_device_type"]
+    shared = fact.select(*place, "user_id").distinct().groupBy(*place).agg(F.count("user_id").alias("_users")).where(F.col("_users") >= least_users)
+    shared = shared.select(*[F.col(c).alias(f"_{c}") for c in place], F.lit(True).alias("_shown"))
+    joined = fact.join(shared, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in place], "left")
+    inner = F.sha2(F.concat(F.lit(f"{secret}:inner:"), F.col("user_id").cast("string")), 256)
+    return joined.select(
+        F.sha2(F.concat(F.lit(f"{secret}:outer:"), inner), 256).alias("user_token"), *[F.when(F.col("_shown"), F.col(c)).alias(c) for c in place],
+        "campaign_id", "user_response_time_in_days", "event_type", "event_count")
+
+
 _KIND = q.kind_sql("event_type")
 
 ENGAGEMENT_CUBE_SQL = f"""WITH {FACT_ROWS_CTE},
@@ -135,3 +185,28 @@ given AS (SELECT user_id FROM clicks WHERE campaign_id = '{campaign_id}')
 SELECT campaign_id, count(*) AS users, count(*) FILTER (WHERE user_id IN (SELECT user_id FROM given)) AS shared_users,
   shared_users / nullif((SELECT count(*) FROM given), 0) AS share_of_given, shared_users / (users + (SELECT count(*) FROM given) - shared_users) AS jaccard
 FROM clicks WHERE campaign_id <> '{campaign_id}' GROUP BY campaign_id"""
+
+
+JOURNEY_PATHS_SQL = f"""WITH {q.CLEAN_EVENTS_CTE},
+steps AS (SELECT campaign_id, user_id, {_KIND} AS kind, min(campaign_date) AS day FROM clean_events
+  WHERE event_status = 1 AND campaign_id IS NOT NULL AND user_id IS NOT NULL AND campaign_date IS NOT NULL AND {_KIND} IN ('sent', 'open', 'click', 'unsubscribe')
+  GROUP BY ALL),
+journeys AS (SELECT user_id, string_agg(kind, '>' ORDER BY day, list_position(['sent', 'open', 'click', 'unsubscribe'], kind)) AS path, max(day) - min(day) AS days
+  FROM steps GROUP BY campaign_id, user_id)
+SELECT path, count(*) AS journeys, count(DISTINCT user_id) AS users, count(*) / (SELECT count(*) FROM journeys) AS share, avg(days) AS mean_days
+FROM journeys GROUP BY path"""
+
+
+def _scores_sql() -> str:
+    def score(value: str, name: str) -> str:
+        lower = f"o.{value} < u.{value} OR (o.{value} IS NULL AND u.{value} IS NOT NULL)"
+        return f"CAST(1 + 5 * (SELECT count(*) FROM scored o WHERE {lower}) // (SELECT count(*) FROM scored) AS INTEGER) AS {name}"
+
+    return f"""WITH {q.CLEAN_EVENTS_CTE},
+scored AS (SELECT user_id, max(campaign_date) AS last_response, count(DISTINCT campaign_id) AS campaigns,
+    count(DISTINCT campaign_id) FILTER (WHERE {_KIND} = 'click') AS clicked_campaigns
+  FROM clean_events WHERE event_status = 1 AND user_id IS NOT NULL AND campaign_id IS NOT NULL AND {_KIND} IN ('open', 'click') GROUP BY user_id)
+SELECT *, {score('last_response', 'recency_score')}, {score('campaigns', 'frequency_score')}, {score('clicked_campaigns', 'click_score')} FROM scored u"""
+
+
+USER_ENGAGEMENT_SCORES_SQL = _scores_sql()

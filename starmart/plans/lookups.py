@@ -78,20 +78,17 @@ def users_by_number(user_lookup: DataFrame) -> DataFrame:
     return keep_first(numbered, ["user_number"], [F.col("user_id").asc()], tie_break=False)
 
 
-def campaign_lookup(clean_campaigns: DataFrame, dim_marketing: DataFrame) -> DataFrame:
-    """One clean row per campaign id with its marketing key; a NULL team matches nothing.
-
-    The kept row has the earliest start, NULL last, then the smallest name, NULL last.
-    Teams match case-insensitively, through the upper-cased team of the dimension.
-    """
-    first = keep_first(
+def _first_campaigns(clean_campaigns: DataFrame) -> DataFrame:
+    """One clean row per campaign id: the earliest start, NULL last, then the smallest name, NULL last."""
+    return keep_first(
         clean_campaigns,
         ["campaign_id"],
         [F.col("campaign_start_date").asc_nulls_last(), F.col("course_campaign_name").asc_nulls_last()],
     )
-    teams = dim_marketing.select("marketing_key", "marketing_team")
-    joined = first.join(teams, F.upper(first["digital_marketing_team"]) == teams["marketing_team"])
-    return joined.select(
+
+
+def _lookup_columns(campaigns: DataFrame) -> DataFrame:
+    return campaigns.select(
         "campaign_key",
         "marketing_key",
         "campaign_id",
@@ -102,6 +99,25 @@ def campaign_lookup(clean_campaigns: DataFrame, dim_marketing: DataFrame) -> Dat
     )
 
 
+def campaign_lookup(clean_campaigns: DataFrame, dim_marketing: DataFrame) -> DataFrame:
+    """One clean row per campaign id with its marketing key; a NULL team matches nothing.
+
+    Teams match case-insensitively, through the upper-cased team of the dimension.
+    """
+    first = _first_campaigns(clean_campaigns)
+    teams = dim_marketing.select("marketing_key", "marketing_team")
+    return _lookup_columns(first.join(teams, F.upper(first["digital_marketing_team"]) == teams["marketing_team"]))
+
+
+def campaign_lookup_without_key(clean_campaigns: DataFrame) -> DataFrame:
+    """The campaign lookup with a NULL marketing key, for results that leave it out.
+
+    Where the teams come from these same campaigns, each team that isn't NULL has its key.
+    """
+    first = _first_campaigns(clean_campaigns).where(F.col("digital_marketing_team").isNotNull())
+    return _lookup_columns(first.withColumn("marketing_key", F.lit(None).cast("int")))
+
+
 USER_LOOKUP_CTE = f"""{q.CLEAN_USERS_CTE},
 user_lookup AS (
   SELECT concat_ws('_', u.user_id, u.user_name) AS user_key, c.country_key, md5(u.user_device_type) AS device_key,

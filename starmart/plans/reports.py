@@ -151,10 +151,19 @@ def _ranked(top: DataFrame, order: list[Column], cols: list[str]) -> DataFrame:
     return top.select(F.row_number().over(Window.orderBy(*order)).alias("rank"), *cols)
 
 
+def _named(per_name: DataFrame, key: str, names: list[str]) -> DataFrame:
+    """One row per ``key`` from sums per key and names: the smallest of each name, the total of all else.
+
+    Summing per name first keeps the bulk of the rows in a hash aggregate, which a minimum of texts isn't.
+    """
+    sums = [c for c in per_name.columns if c not in (key, *names)]
+    return per_name.groupBy(key).agg(*[F.min(c).alias(c) for c in names], *[F.sum(c).alias(c) for c in sums])
+
+
 def top_campaigns_by_clicks(fact: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` campaigns with the most distinct clicking users, ranked."""
     clicks = with_kind(fact).where(_done() & (F.col("kind") == "click"))
-    per_campaign = clicks.groupBy("campaign_id").agg(
+    per_campaign = clicks.select("campaign_id", "user_id", "course_campaign_name").distinct().groupBy("campaign_id").agg(
         F.count_distinct("user_id").alias("clicked_users"),
         F.min("course_campaign_name").alias("course_campaign_name"),
     )
@@ -166,11 +175,8 @@ def top_campaigns_by_clicks(fact: DataFrame, k: int = 10) -> DataFrame:
 def top_users_by_engagement(fact: DataFrame, k: int = 100) -> DataFrame:
     """The ``k`` users with the most done opens and clicks, ranked."""
     engaged = with_kind(fact).where(_done() & F.col("kind").isin("open", "click"))
-    per_user = engaged.groupBy("user_id").agg(
-        F.count(F.lit(1)).alias("engagements"),
-        F.min("user_key").alias("user_key"),
-        F.min("user_name").alias("user_name"),
-    )
+    names = ["user_key", "user_name"]
+    per_user = _named(engaged.groupBy("user_id", *names).agg(F.count(F.lit(1)).alias("engagements")), "user_id", names)
     order = [F.col("engagements").desc(), F.col("user_id").asc()]
     top = per_user.orderBy(*order).limit(k)
     return _ranked(top, order, ["user_id", "user_key", "user_name", "engagements"])
@@ -179,9 +185,10 @@ def top_users_by_engagement(fact: DataFrame, k: int = 100) -> DataFrame:
 def unsubscribed_users(fact: DataFrame) -> DataFrame:
     """Users with a done unsubscribe: their key, unsubscribe rows and campaigns left."""
     rows = with_kind(fact).where(_done() & (F.col("kind") == "unsubscribe"))
-    return rows.groupBy("user_id").agg(
+    per_campaign = rows.groupBy("user_id", "user_key", "campaign_id").agg(F.count(F.lit(1)).alias("_events"))
+    return per_campaign.groupBy("user_id").agg(
         F.min("user_key").alias("user_key"),
-        F.count(F.lit(1)).alias("unsubscribe_events"),
+        F.sum("_events").alias("unsubscribe_events"),
         F.count_distinct("campaign_id").alias("campaigns"),
     )
 
@@ -189,11 +196,10 @@ def unsubscribed_users(fact: DataFrame) -> DataFrame:
 def never_engaged_users(fact: DataFrame) -> DataFrame:
     """Users with a done sent row and no done open or click anywhere."""
     done = with_kind(fact).where(_done())
-    per_user = done.groupBy("user_id").agg(
-        F.min("user_key").alias("user_key"),
+    per_user = _named(done.groupBy("user_id", "user_key").agg(
         _count_when(F.col("kind") == "sent").alias("sent_events"),
         _count_when(F.col("kind").isin("open", "click")).alias("_engaged"),
-    )
+    ), "user_id", ["user_key"])
     return per_user.where((F.col("sent_events") > 0) & (F.col("_engaged") == 0)).select(
         "user_id", "user_key", "sent_events"
     )
@@ -217,6 +223,18 @@ def campaign_target_vs_actual(campaign_lookup: DataFrame, dim_campaign: DataFram
     return joined.select(*cols)
 
 
+def campaign_daily_funnel(matched: DataFrame) -> DataFrame:
+    """Distinct users per funnel stage, campaign and event day, and how many days after the campaign's start that was.
+
+    ``matched`` are the events of the fact with their own date (:func:`starmart.plans.fact.match_events`).
+    """
+    done = with_kind(matched).where(_done("event_status"))
+    reached = done.select("campaign_id", F.col("campaign_date").alias("event_date"), F.col("c_course_campaign_start_date").alias("_start"), "kind", "user_id").distinct()
+    stages = (("sent", "sent"), ("open", "opened"), ("click", "clicked"), ("unsubscribe", "unsubscribed"))
+    return reached.groupBy("campaign_id", "event_date", "_start").agg(*[_count_when(F.col("kind") == k).alias(f"{name}_users") for k, name in stages]).select(
+        "campaign_id", "event_date", F.datediff("event_date", "_start").alias("days_since_start"), *[f"{name}_users" for _, name in stages])
+
+
 def late_event_report(clean_events: DataFrame, campaign_lookup: DataFrame) -> DataFrame:
     """Per looked-up campaign: matched events, undated, early, late and worst lateness.
 
@@ -418,3 +436,11 @@ JOIN (SELECT cohort_month AS cm, count(*) AS cohort_users FROM
          GROUP BY user_id) GROUP BY cohort_month) s ON s.cm = x.cohort_month
 WHERE month_offset >= 0
 GROUP BY cohort_month, month_offset, cohort_users""")
+
+CAMPAIGN_DAILY_FUNNEL_SQL = f"""WITH {RESOLVED_CTE}
+SELECT e.campaign_id, e.campaign_date AS event_date, CAST(e.campaign_date - any_value(c.course_campaign_start_date) AS INTEGER) AS days_since_start,
+  count(DISTINCT e.user_id) FILTER (WHERE kind = 'sent') AS sent_users, count(DISTINCT e.user_id) FILTER (WHERE kind = 'open') AS opened_users,
+  count(DISTINCT e.user_id) FILTER (WHERE kind = 'click') AS clicked_users, count(DISTINCT e.user_id) FILTER (WHERE kind = 'unsubscribe') AS unsubscribed_users
+FROM (SELECT *, {q.kind_sql('event_type')} AS kind FROM clean_events WHERE event_status = 1) e
+JOIN users_by_number u ON e.user_id = u.user_number JOIN campaign_lookup c ON e.campaign_id = c.campaign_id
+WHERE kind IN ('sent', 'open', 'click', 'unsubscribe') GROUP BY e.campaign_id, e.campaign_date"""

@@ -73,6 +73,9 @@ STATEMENTS = {
     "mail_pressure_report": audience.MAIL_PRESSURE_REPORT_SQL,
     "mailing_audience": audience.MAILING_AUDIENCE_SQL,
     "campaign_overlap_with": audience.overlap_sql("C1000000"),
+    "campaign_daily_funnel": reports.CAMPAIGN_DAILY_FUNNEL_SQL,
+    "journey_paths": audience.JOURNEY_PATHS_SQL,
+    "user_engagement_scores": audience.USER_ENGAGEMENT_SCORES_SQL,
     "feed_type_mismatches": quality.FEED_TYPE_MISMATCHES_SQL,
 }
 

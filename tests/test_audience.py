@@ -96,3 +96,18 @@ def test_overlap_is_the_same_from_both_sides(spark, folder):
     nobody = audience.campaign_overlap_with(fact, "no such campaign").collect()
     assert len(nobody) == len(there) + 1 and all(r.share_of_given is None and r.jaccard == 0 for r in nobody)
     fact.unpersist()
+
+
+def test_exported_events_name_nobody(spark):
+    fact = jobs.fact_events(spark, data("odd")).cache()
+    one, two = (audience.anonymous_events(fact, secret).cache() for secret in ("first", "second"))
+    assert one.columns == ["user_token", "user_country", "user_state", "user_device_type", "campaign_id", "user_response_time_in_days", "event_type", "event_count"]
+    assert rows(one.drop("user_token").collect()) == rows(two.drop("user_token").collect()) and one.count() == fact.count()
+    assert one.join(two, "user_token").count() == 0
+    assert one.select("user_token").distinct().count() == fact.select("user_id").distinct().count()
+    place = ["user_country", "user_state", "user_device_type"]
+    sizes = {tuple(r)[:3]: r.n for r in one.groupBy(*place).agg(F.count_distinct("user_token").alias("n")).collect()}
+    shown = {tuple(r)[:3] for r in fact.groupBy(*place).agg(F.count_distinct("user_id").alias("n")).where("n >= 10").collect()}
+    assert set(sizes) - {(None, None, None)} == shown and all(n >= 10 for p, n in sizes.items() if p != (None, None, None))
+    for df in (fact, one, two):
+        df.unpersist()
