@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm.tables import stored
@@ -121,8 +121,9 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
         "passages",
     )
     # A core cut by range bounds has first documents in each part; the first of them all is the source of the others.
-    first = F.min("id").over(Window.partitionBy("run"))
-    cut = compared.where("run is not null").select("id", "begin", (F.col("begin") + LENGTH).alias("end"), first.alias("source")).where("source < id")
+    cut = compared.where("run is not null").select("id", "begin", (F.col("begin") + LENGTH).alias("end"), "run")
+    first = cut.groupBy("run").agg(F.min("id").alias("source"))
+    cut = cut.join(first, "run").where("source < id").select("id", "begin", "end", "source")
     spans = compared.where("run is null").select("id", "begin", "end", "source").union(cut).distinct()
     return spans.groupBy("id").agg(
         F.sort_array(F.collect_set(F.struct("begin", "end"))).alias("found"), F.sort_array(F.collect_set("source")).alias("copied_from")
