@@ -13,10 +13,16 @@ from starmart.llm import bpe, jobs, language_id, mixing, near_duplicates, repeat
 from starmart.llm.tables import read, stored
 
 
+#: A language must be likelier than all others together.
+LEAST_LANGUAGE_SCORE = 0.5
+
+
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep documents in a language that the network tells; texts without letters go."""
-    told = language_id.predict(docs, language_id.fit(docs))
-    return told.where(F.col("lang_pred") != language_id.UNDETERMINED).select(docs.columns)
+    """Keep documents in a language that the network tells; texts without letters or of no clear language go."""
+    own = {c: f"_own_{c}" for c in ("lang_pred", "score") if c in docs.columns}
+    told = language_id.predict(docs.withColumnsRenamed(own), language_id.fit(docs))
+    clear = told.where((F.col("lang_pred") != language_id.UNDETERMINED) & (F.col("score") >= LEAST_LANGUAGE_SCORE))
+    return clear.drop("lang_pred", "score").withColumnsRenamed({new: c for c, new in own.items()}).select(docs.columns)
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
