@@ -24,21 +24,18 @@ from pyspark.sql import functions as F
 from starmart.sources.store import scratch_path
 
 _POSITION_BITS = 33  # monotonically_increasing_id keeps the row position in its low 33 bits
-_COPIES_PER_TASK = 1_000_000
+_COPIES_AT_ONCE = 100_000
 
 
 def _told_apart(df: DataFrame) -> DataFrame:
-    """``df`` with ``_copy`` numbering the copies of each row; those of one row are made by many tasks."""
-    counted = df.groupBy(*df.columns).agg((F.count(F.lit(1)) - 1).alias("_last"))
-
-    def numbered(rows: DataFrame, first, last) -> DataFrame:
-        return rows.select(*df.columns, F.explode(F.sequence(first, last)).alias("_copy"))
+    """``df`` with ``_copy`` numbering the copies of each row.
 
-    few = numbered(counted.where(F.col("_last") < _COPIES_PER_TASK), F.lit(0).cast("bigint"), F.col("_last"))
-    often = counted.where(F.col("_last") >= _COPIES_PER_TASK)
-    parts = often.withColumn("_part", F.explode(F.sequence(F.lit(0).cast("bigint"), F.floor(F.col("_last") / _COPIES_PER_TASK)))).repartition("_part", *df.columns)
-    begin = F.col("_part") * _COPIES_PER_TASK
-    return few.unionByName(numbered(parts, begin, F.least(begin + _COPIES_PER_TASK - 1, F.col("_last"))))
+    Copies are counted, which starts before the shuffle, and made again a few at a time; the range partitioning
+    that follows spreads those of one row over tasks.
+    """
+    counted = df.groupBy(*df.columns).agg((F.count(F.lit(1)) - 1).alias("_last"))
+    parts = counted.withColumn("_first", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("_last"), F.lit(_COPIES_AT_ONCE))))
+    return parts.select(*df.columns, F.explode(F.sequence("_first", F.least(F.col("_first") + _COPIES_AT_ONCE - 1, F.col("_last")))).alias("_copy"))
 
 
 def number_rows(df: DataFrame, order: Sequence[Column], name: str, start: int = 1,
@@ -49,7 +46,7 @@ def number_rows(df: DataFrame, order: Sequence[Column], name: str, start: int =
     The column is added first; the other columns keep their order.
 
     Exact copies share every sort value, so no range bound could split a huge group of them.  They are counted
-    and told apart by their number first; ``distinct`` says that there are none.
+    and told apart by their number first (:func:`_told_apart`); ``distinct`` says that there are none.
     """
     spark = df.sparkSession
     full = [*order, F.col("_copy")]

@@ -111,7 +111,7 @@ def test_loads_replace_their_own_rows_only(spark):
 
 
 def test_number_rows_spreads_a_huge_group_of_copies(spark, monkeypatch):
-    monkeypatch.setattr(numbering, "_COPIES_PER_TASK", 1000)
+    monkeypatch.setattr(numbering, "_COPIES_AT_ONCE", 1000)
     copies = spark.range(4000).select(F.lit("same").alias("v"))
     others = spark.range(2000).select(F.col("id").cast("string").alias("v"))
     df = copies.unionByName(others)
