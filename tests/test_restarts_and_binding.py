@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from starmart import jobs
 from starmart.plans import fact, loads
@@ -56,3 +57,13 @@ def test_csv_export_and_named_warehouse(spark, tmp_path):
     counts = [rows(jobs.load_user_dimensions(spark, str(export), warehouse).collect()) for _ in range(2)]
     assert counts[0] == counts[1]
     assert loads.stored(spark, warehouse, "dim_user").count() == jobs.dim_user(spark, data("sf0.001")).count()
+
+
+def test_streams_take_files_with_one_more_column(spark, tmp_path):
+    users = read_raw(spark, data("sf0.001"), "users")
+    source, out = str(tmp_path / "in"), str(tmp_path / "out")
+    users.coalesce(1).write.parquet(source)
+    users.withColumn("added_later", F.lit("x")).coalesce(1).write.mode("append").parquet(source)
+    streams.stream_source(spark, source, USERS_SCHEMA).writeStream.format("parquet").option(
+        "checkpointLocation", str(tmp_path / "log")).trigger(availableNow=True).start(out).awaitTermination()
+    assert rows(spark.read.parquet(out).collect()) == rows(users.union(users).collect())
