@@ -569,6 +569,13 @@ def stream_user_upsert(spark, source_dir):
     return loads.stored(spark, f"{out}/warehouse", "dim_user")
 
 
+def stream_recipient_status(spark, source_dir):
+    """How far each recipient got with each campaign, kept current from the streamed feeds."""
+    out = scratch_path(spark, "stream-status")
+    streams.recipient_status(streams.feed_streams(spark, source_dir), f"{out}/status", f"{out}/checkpoint").awaitTermination()
+    return streams.read_recipient_status(spark, f"{out}/status")
+
+
 def rejected_event_summary(spark, source_dir):
     """Rejected events per feed and reason."""
     return fact.rejected_summary(Export(spark, source_dir).resolved(extra=("feed",)))

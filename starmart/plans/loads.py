@@ -136,7 +136,7 @@ def build_warehouse(users: DataFrame, campaigns: DataFrame, feeds: Mapping[str,
     return stored_counts(users.sparkSession, warehouse, WAREHOUSE_TABLES, fact_format)
 
 
-def _add_to_fact(rows: DataFrame, warehouse: str, load: str, partitions: int | None) -> None:
+def _add_to_fact(rows: DataFrame, warehouse: str, load: str, partitions: int | None, fact_format: FactFormat = PARQUET) -> None:
     """Number a load's fact rows after those of the other loads and add them.
 
     A load that is run again keeps the number it began with, whatever was added after it.
@@ -144,10 +144,10 @@ def _add_to_fact(rows: DataFrame, warehouse: str, load: str, partitions: int | N
     spark, path, first = rows.sparkSession, table(warehouse, "fact_events"), 1
     if table_exists(spark, path):
         own = F.col(LOAD) == load
-        began, last = stored(spark, warehouse, "fact_events", with_load=True).agg(
+        began, last = stored(spark, warehouse, "fact_events", fact_format.fmt, with_load=True).agg(
             F.min(F.when(own, F.col("fact_key"))), F.max(F.when(~own, F.col("fact_key")))).first()
         first = began or (last or 0) + 1
-    write_load(fact.number_fact(rows, start=first), path, load, partitions=partitions)
+    write_load(fact.number_fact(rows, start=first), path, load, fact_format.fmt, partitions, fact_format.partition_by)
 
 
 def append_event_batch(events: DataFrame, users: DataFrame, campaigns: DataFrame, warehouse: str,
@@ -164,7 +164,8 @@ def append_event_batch(events: DataFrame, users: DataFrame, campaigns: DataFrame
     _add_to_fact(fact.fact_rows(resolved), warehouse, batch_id, partitions)
 
 
-def replay_rejected_events(users: DataFrame, campaigns: DataFrame, warehouse: str, load: str, partitions: int | None = None) -> None:
+def replay_rejected_events(users: DataFrame, campaigns: DataFrame, warehouse: str, load: str, partitions: int | None = None,
+                           fact_format: FactFormat = PARQUET) -> None:
     """Match the stored rejected events again, after their users or campaigns have arrived.
 
     Events that match now are added to the fact as load ``load``; rows already there stay as they are.  The others
@@ -183,10 +184,40 @@ def replay_rejected_events(users: DataFrame, campaigns: DataFrame, warehouse: st
 
     if not table_exists(spark, path) or outcome().isEmpty():
         write_load(resolved, path, load, partitions=partitions)
-    _add_to_fact(fact.fact_rows(outcome()), warehouse, load, partitions)
+    _add_to_fact(fact.fact_rows(outcome()), warehouse, load, partitions, fact_format)
     write_table(fact.rejected_rows(outcome()), table(warehouse, "rejected_events"), load=load, partitions=partitions)
 
 
+def restate_campaigns(users: DataFrame, campaigns: DataFrame, warehouse: str, load: str,
+                      partitions: int | None = None, fact_format: FactFormat = PARQUET) -> None:
+    """Carry a corrected campaign export into the stored warehouse.
+
+    The campaign dimensions are replaced.  Stored fact rows keep their keys and take over what changed about their campaign, a
+    renumbered marketing key included; loads without such a row aren't written.  Rejected events that match now are added
+    as load ``load``, numbered after the others.  Give each correction a load of its own.  Running one again changes
+    nothing, and completes a run that was stopped.
+
+    A fact row can't turn back into the event that it came from.  So a correction that takes away a campaign, or its team,
+    that stored rows belong to raises ``ValueError`` before anything changes.
+    """
+    spark, path, schema = users.sparkSession, table(warehouse, "fact_events"), WAREHOUSE_TABLES["fact_events"]
+    clean = cut_lineage(cleaning.clean_campaigns(campaigns), "clean-campaigns")
+    lookup = cut_lineage(lookups.campaign_lookup(clean, dimensions.dim_marketing(clean)), "campaign-lookup")
+    facts = stored(spark, warehouse, "fact_events", fact_format.fmt, with_load=True)
+    about = [c for c in schema.names if c in fact.CAMPAIGN_COLUMNS]
+    found = fact.restated_campaigns(facts.select(LOAD, *about).distinct(), lookup)
+    per_load = found.groupBy(LOAD).agg(F.count_if(~F.col("known")).alias("lost"), F.bool_or("restated").alias("restated")).collect()
+    lost = sum(r.lost for r in per_load)
+    if lost:
+        raise ValueError(f"the corrected campaigns lack {lost} that stored fact rows belong to")
+    _store_campaign_dimensions(clean, warehouse, partitions)
+    touched = [r[LOAD] for r in per_load if r.restated]
+    if touched:
+        rows = fact.restated_campaigns(facts.where(F.col(LOAD).isin(*touched)), lookup).select(*schema.names, LOAD)
+        rewrite_table(rows, path, touched, fact_format.fmt, fact_format.partition_by)
+    replay_rejected_events(users, campaigns, warehouse, load, partitions, fact_format)
+
+
 def erase_users(requested: DataFrame, warehouse: str, fact_format: FactFormat = PARQUET) -> None:
     """Remove people from the stored warehouse; ``requested`` has their ``user_id`` as numbers.
 

@@ -444,3 +444,34 @@ SELECT e.campaign_id, e.campaign_date AS event_date, CAST(e.campaign_date - any_
 FROM (SELECT *, {q.kind_sql('event_type')} AS kind FROM clean_events WHERE event_status = 1) e
 JOIN users_by_number u ON e.user_id = u.user_number JOIN campaign_lookup c ON e.campaign_id = c.campaign_id
 WHERE kind IN ('sent', 'open', 'click', 'unsubscribe') GROUP BY e.campaign_id, e.campaign_date"""
+
+
+def recipient_status(clean_events: DataFrame) -> DataFrame:
+    """How far each recipient got with each campaign: the first date of each kind of event, and the furthest kind.
+
+    Only done events that name both count.  A kind without any date has none, and still counts for ``status``.
+    """
+    done = with_kind(clean_events).where((F.col("event_status") == 1) & F.col("campaign_id").isNotNull() & F.col("user_id").isNotNull())
+    return latest_status(done.select(
+        "campaign_id", "user_id", *[F.when(F.col("kind") == k, F.col("campaign_date")).alias(f"{k}_date") for k in EVENT_KINDS], F.col("kind").alias("status")))
+
+
+def latest_status(statuses: DataFrame) -> DataFrame:
+    """One row per campaign and user out of several; their order and repeats don't matter."""
+    stage = F.array_position(F.array(*[F.lit(k) for k in EVENT_KINDS]), F.col("status"))
+    return statuses.groupBy("campaign_id", "user_id").agg(
+        *[F.min(f"{k}_date").alias(f"{k}_date") for k in EVENT_KINDS], F.max_by("status", stage).alias("status"))
+
+
+def _recipient_status_sql() -> str:
+    kind = q.kind_sql("event_type")
+    dates = ", ".join(f"min(campaign_date) FILTER (WHERE kind = '{k}') AS {k}_date" for k in EVENT_KINDS)
+    furthest = " ".join(f"WHEN bool_or(kind = '{k}') THEN '{k}'" for k in reversed(EVENT_KINDS))
+    return f"""WITH {q.CLEAN_EVENTS_CTE}
+SELECT campaign_id, user_id, {dates}, CASE {furthest} END AS status
+FROM (SELECT *, {kind} AS kind FROM clean_events)
+WHERE event_status = 1 AND campaign_id IS NOT NULL AND user_id IS NOT NULL AND kind IN {EVENT_KINDS}
+GROUP BY 1, 2"""
+
+
+RECIPIENT_STATUS_SQL = _recipient_status_sql()

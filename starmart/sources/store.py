@@ -99,9 +99,9 @@ def write_load(df: DataFrame, path: str, load: str, fmt: str = "parquet", partit
     _write(df.withColumn(LOAD, F.lit(load)), path, "dynamic", fmt, partitions, (LOAD, *partition_by), options)
 
 
-def write_parts(df: DataFrame, path: str) -> None:
-    """As :func:`write_table`, for rows that name their ``load`` themselves."""
-    _write(df, path, "static", "parquet", None, (LOAD,), {})
+def write_parts(df: DataFrame, path: str, mode: str = "static") -> None:
+    """As :func:`write_table`, for rows that name their ``load`` themselves; ``dynamic`` leaves other loads as they are."""
+    _write(df, path, mode, "parquet", None, (LOAD,), {})
 
 
 def read_table(spark: SparkSession, path: str, schema: StructType, fmt: str = "parquet", with_load: bool = False) -> DataFrame:
@@ -118,18 +118,18 @@ def read_table(spark: SparkSession, path: str, schema: StructType, fmt: str = "p
 def rewrite_table(df: DataFrame, path: str, touched: Sequence[str], fmt: str = "parquet", partition_by: Sequence[str] = ()) -> None:
     """Replace the ``touched`` loads of a table by ``df``, rows made from the table itself with their ``load``.
 
-    Each load's files are exchanged once all new ones are written.  Loads that lose all their rows have nothing to be exchanged
+    Each folder's files are exchanged once all new ones are written.  Folders that lose all their rows have nothing to be exchanged
     for; then the table's rows are set aside and the whole table is written anew.
     """
     spark = df.sparkSession
     staged_at = scratch_path(spark, "rewritten")
     df.write.parquet(staged_at)
     staged = spark.read.schema(df.schema).parquet(staged_at)
-    left = {r[0] for r in staged.select(LOAD).distinct().collect()}
-    if left.issuperset(touched):
-        _write(staged, path, "dynamic", fmt, None, (LOAD, *partition_by), {})
+    before = read_table(spark, path, StructType([f for f in df.schema.fields if f.name != LOAD]), fmt, with_load=True)
+    own, folder = F.col(LOAD).isin(*touched), [LOAD, *partition_by]
+    if before.where(own).select(folder).subtract(staged.select(folder)).isEmpty():
+        _write(staged, path, "dynamic", fmt, None, folder, {})
         return
-    others = read_table(spark, path, StructType([f for f in df.schema.fields if f.name != LOAD]), fmt, with_load=True).where(~F.col(LOAD).isin(*touched))
     whole_at = scratch_path(spark, "rewritten")
-    staged.unionByName(others).write.parquet(whole_at)
-    _write(spark.read.schema(df.schema).parquet(whole_at), path, "static", fmt, None, (LOAD, *partition_by), {})
+    staged.unionByName(before.where(~own)).write.parquet(whole_at)
+    _write(spark.read.schema(df.schema).parquet(whole_at), path, "static", fmt, None, folder, {})

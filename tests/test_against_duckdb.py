@@ -64,6 +64,7 @@ STATEMENTS = {
     "stream_daily_event_counts": reports.DAILY_EVENT_COUNTS_SQL,
     "stream_dedup_events": cleaning.DISTINCT_EVENTS_SQL,
     "stream_user_upsert": dimensions.DIM_USER_SQL,
+    "stream_recipient_status": reports.RECIPIENT_STATUS_SQL,
     "user_key_collisions": quality.USER_KEY_COLLISIONS_SQL,
     "rejected_event_trend": fact.REJECTED_EVENT_TREND_SQL,
     "keep_earliest": cleaning.KEEP_EARLIEST_SQL,

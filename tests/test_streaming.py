@@ -4,7 +4,11 @@ from __future__ import annotations
 
 import tempfile
 
+import pytest
+from pyspark.errors import StreamingQueryException
+
 from starmart import jobs
+from starmart.plans import reports
 from starmart.streaming import feeds as streams
 from tests.conftest import data, rows
 
@@ -60,3 +64,30 @@ def test_daily_counts_survive_restart_and_late_arrivals(spark):
     second = {r[:2]: r[2:] for r in run()}
     for (day, kind, events, done, users), n in first.items():
         assert second[(day, kind)] == (2 * events, 2 * done, users)
+
+
+def test_recipient_status_whatever_the_order_and_stops(spark, tmp_path, monkeypatch):
+    src, folder, out = data("sf0.001"), tmp_path / "arrivals", str(tmp_path / "status")
+    events = jobs.union_events(spark, src)
+    parts = [events.where(f"pmod(hash(user_id, event_type, campaign_date), 3) = {i}") for i in range(3)]
+    want = rows(reports.recipient_status(jobs.clean_events(spark, src)).collect())
+
+    def run():
+        stream = streams.stream_source(spark, f"{folder}/*", events.schema)
+        streams.recipient_status({"events": stream}, out, str(tmp_path / "checkpoint")).awaitTermination()
+
+    def stop(*args, **kwargs):
+        raise RuntimeError("stopped")
+
+    for i, part in enumerate([parts[2], parts[0], parts[1], parts[0]]):
+        part.write.parquet(f"{folder}/{i}")
+        for step in ("write_table", "write_parts") if i < 2 else ():
+            with monkeypatch.context() as m:
+                m.setattr(streams, step, stop)
+                with pytest.raises(StreamingQueryException):
+                    run()
+        with monkeypatch.context() as m:
+            if i == 1:  # the rows set aside are enough to finish
+                m.setattr(streams, "write_table", stop)
+            run()
+    assert rows(streams.read_recipient_status(spark, out).collect()) == want

@@ -5,13 +5,14 @@ All users, campaigns and events that are written out here are made up for the te
 
 from __future__ import annotations
 
+import collections
 import os
 
 import pytest
 from pyspark.sql import functions as F
 
 from starmart import jobs
-from starmart.plans import fact, loads, quality
+from starmart.plans import changes, fact, loads, quality
 from starmart.sources import store
 from starmart.sources.readers import read_export, read_feeds, read_raw, union_feeds
 from starmart.sources.schemas import RAW_TABLES, WAREHOUSE_TABLES
@@ -98,6 +99,92 @@ def test_late_users_and_campaigns_are_matched_once(spark, tmp_path, monkeypatch,
         assert keys == list(range(1, len(keys) + 1))
 
 
+def _corrected(campaigns):
+    team = F.when(F.col("campaign_category") == "finance", "team_west").otherwise(F.col("digital_marketing_team"))
+    return campaigns.withColumn("digital_marketing_team", team)
+
+
+def test_corrected_campaigns_reach_stored_facts(spark, tmp_path, monkeypatch):
+    folder = "odd"
+    warehouse, (users, campaigns, feeds) = str(tmp_path), _raw(spark, folder)
+    by_year = loads.FactFormat(partition_by=("campaign_year",))
+    # Made up: the stored fact has some campaigns a year too early, and some without a team.
+    first = campaigns.withColumns({
+        "course_campaign_start_date": F.regexp_replace("course_campaign_start_date", "2024$", "2023"),
+        "digital_marketing_team": F.when(~F.coalesce(F.col("campaign_id").endswith("7"), F.lit(False)), F.col("digital_marketing_team"))})
+    loads.build_warehouse(users, first, feeds, warehouse, fact_format=by_year)
+    before = loads.stored(spark, warehouse, "fact_events").collect()
+    right = _corrected(campaigns)
+    for step in ("rewrite_table", "_add_to_fact"):
+        with monkeypatch.context() as m:
+            m.setattr(loads, step, _stop)
+            with pytest.raises(RuntimeError):
+                loads.restate_campaigns(users, right, warehouse, "corrected", fact_format=by_year)
+    clean = loads.cleaning.clean_campaigns(right)
+    want = fact.fact_events(loads.cleaning.clean_events(union_feeds(feeds)), jobs.user_lookup(spark, data(folder)),
+                            loads.lookups.campaign_lookup(clean, loads.dimensions.dim_marketing(clean)))
+    for _ in range(2):
+        loads.restate_campaigns(users, right, warehouse, "corrected", fact_format=by_year)
+        after = loads.stored(spark, warehouse, "fact_events").collect()
+        assert rows(r[1:] for r in after) == rows(want.drop("fact_key").collect())
+        assert sorted(r.fact_key for r in after) == list(range(1, len(after) + 1)) and len(after) > len(before)
+        event = ("fact_key", "user_key", "campaign_id", "event_type", "event_count", "user_response_time_in_days")
+        assert not rows([r[c] for c in event] for r in before) - rows([r[c] for c in event] for r in after)
+        assert len(after) + loads.stored(spark, warehouse, "rejected_events").count() == union_feeds(feeds).count()
+        assert rows(loads.stored(spark, warehouse, "dim_marketing").collect()) == rows(loads.dimensions.dim_marketing(clean).collect())
+
+
+def test_a_correction_may_not_take_campaigns_away(spark, tmp_path):
+    warehouse, (users, campaigns, feeds) = str(tmp_path), _raw(spark)
+    loads.build_warehouse(users, campaigns, feeds, warehouse)
+    before = _tables(spark, warehouse)
+    with pytest.raises(ValueError, match="lack"):
+        loads.restate_campaigns(users, campaigns.where("campaign_id not like '%1'"), warehouse, "fewer")
+    assert _tables(spark, warehouse) == before
+
+
+def test_changes_between_tables(spark):
+    table = "k int, kind string, a string, b int, nr int"
+    old = spark.createDataFrame([(1, "x", "same", 1, 1), (2, "x", "old", None, 2), (None, "x", None, 3, 3), (4, "x", "gone", 4, 4), (5, "x", "A", 5, 5)], table)
+    new = spark.createDataFrame([(1, "x", "same", 1, 9), (2, "x", "new", None, 8), (None, "x", None, None, 7), (5, "x", "A", 5, 5), (5, "y", "A", 5, 6)], table)
+    assert tuple(changes.table_changes(old, new, ["k", "kind"], ["nr"]).first()) == (5, 5, 1, 1, 2, ["a", "b"])
+    assert tuple(changes.table_changes(new, old, ["k", "kind"], ["nr"]).first()) == (5, 5, 1, 1, 2, ["a", "b"])
+    assert tuple(changes.table_changes(old, old, ["k", "kind"]).first()) == (5, 5, 0, 0, 0, [])
+    assert tuple(changes.table_changes(old.limit(0), new.limit(0), ["k"]).first()) == (0, 0, 0, 0, 0, [])
+    # Repeated rows: three of four old ones find a partner, and only one of these has the same key.
+    keys = "event string, nr int"
+    old = spark.createDataFrame([("e", 1), ("e", 1), ("e", 2), ("e", 2), ("f", None)], keys)
+    new = spark.createDataFrame([("e", 2), ("e", 3), ("e", 3), ("f", None), ("f", None)], keys)
+    assert tuple(changes.table_changes(old, new, ["event"]).first()) == (5, 5, 1, 1, 2, ["nr"])
+
+
+def test_changes_between_warehouses(spark, tmp_path):
+    (users, campaigns, feeds), old, new = _raw(spark, "odd"), str(tmp_path / "old"), str(tmp_path / "new")
+    loads.build_warehouse(users.where("user_last_activity < 1704067200"), campaigns, feeds, old)
+    loads.build_warehouse(users, _corrected(campaigns), feeds, new)
+    before, after = _tables(spark, old), _tables(spark, new)
+    found = {r.table_name: r for r in changes.warehouse_changes(spark, old, new).collect()}
+    assert (_tables(spark, old), _tables(spark, new)) == (before, after) and set(found) == set(WAREHOUSE_TABLES) - {"rejected_events"}
+    for name, identity in changes.IDENTITY.items():
+        columns, skipped = WAREHOUSE_TABLES[name].names, changes.IGNORED.get(name, ())
+        places, rest = ([i for i, c in enumerate(columns) if (c in identity) == own and c not in skipped] for own in (True, False))
+        sides = []
+        for held in (before[name], after[name]):
+            by_key = collections.defaultdict(list)
+            for r in held.elements():
+                by_key[tuple(r[i] for i in places)].append(tuple(r[i] for i in rest))
+            sides.append(by_key)
+        added = removed = changed = 0
+        differing = set()
+        for key in set(sides[0]) | set(sides[1]):
+            was, now = (collections.Counter(side.get(key, ())) for side in sides)
+            pairs, left = min(was.total(), now.total()), ((was - now).elements(), (now - was).elements())
+            added, removed, changed = added + now.total() - pairs, removed + was.total() - pairs, changed + pairs - (was & now).total()
+            differing |= {columns[i] for a, b in zip(*left) for i, x, y in zip(rest, a, b) if x != y}
+        assert tuple(found[name])[1:] == (
+            sum(before[name].values()), sum(after[name].values()), added, removed, changed, [c for c in columns if c in differing]), name
+
+
 def _exports(spark, folder, target):
     for name in RAW_TABLES:
         raw = read_raw(spark, data(folder), name)
