@@ -121,17 +121,18 @@ def test_corrected_campaigns_reach_stored_facts(spark, tmp_path, monkeypatch):
             with pytest.raises(RuntimeError):
                 loads.restate_campaigns(users, right, warehouse, "corrected", fact_format=by_year)
     clean = loads.cleaning.clean_campaigns(right)
-    want = fact.fact_events(loads.cleaning.clean_events(union_feeds(feeds)), jobs.user_lookup(spark, data(folder)),
-                            loads.lookups.campaign_lookup(clean, loads.dimensions.dim_marketing(clean)))
+    teams = loads.dimensions.dim_marketing(clean)
+    want = rows(fact.fact_rows(fact.match_events(
+        loads.cleaning.clean_events(union_feeds(feeds)), jobs.user_lookup(spark, data(folder)), loads.lookups.campaign_lookup(clean, teams))).collect())
     for _ in range(2):
         loads.restate_campaigns(users, right, warehouse, "corrected", fact_format=by_year)
         after = loads.stored(spark, warehouse, "fact_events").collect()
-        assert rows(r[1:] for r in after) == rows(want.drop("fact_key").collect())
+        assert rows(r[1:] for r in after) == want
         assert sorted(r.fact_key for r in after) == list(range(1, len(after) + 1)) and len(after) > len(before)
         event = ("fact_key", "user_key", "campaign_id", "event_type", "event_count", "user_response_time_in_days")
         assert not rows([r[c] for c in event] for r in before) - rows([r[c] for c in event] for r in after)
         assert len(after) + loads.stored(spark, warehouse, "rejected_events").count() == union_feeds(feeds).count()
-        assert rows(loads.stored(spark, warehouse, "dim_marketing").collect()) == rows(loads.dimensions.dim_marketing(clean).collect())
+    assert rows(loads.stored(spark, warehouse, "dim_marketing").collect()) == rows(teams.collect())
 
 
 def test_a_correction_may_not_take_campaigns_away(spark, tmp_path):
