@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from starmart import jobs
+from starmart.sources.store import emptied_folders
 from tests.conftest import data
 
 
@@ -37,3 +38,15 @@ def test_fact_rows_never_pass_through_one_partition(spark):
         # Only the per-range row counts are gathered: one row per range, never fact rows.
         below = "\n".join(lines[i + 1:i + 5])
         assert "keys=[_range" in below and "campaign_key" not in below
+
+
+def _optimized(df) -> str:
+    return df._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_emptied_folders_are_found_without_bringing_the_rows_of_a_load_together(spark):
+    before = spark.createDataFrame([("a", 1), ("a", 1), ("b", None), ("c", 3)], "load string, year int")
+    after = spark.createDataFrame([("a", 1), ("c", 4)], "load string, year int")
+    gone = emptied_folders(before, after, ["load", "year"])
+    assert "Join" not in _optimized(gone)
+    assert {tuple(r) for r in gone.collect()} == {("b", None), ("c", 3)}
