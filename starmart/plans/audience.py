@@ -14,7 +14,9 @@ from starmart.sources.schemas import EVENT_KINDS
 
 PRESSURE_DAYS = 30
 
-# A cube over the fact: rows are first combined per user, and each user then counts once in each subtotal.
+# A cube over the fact: rows are first combined per user, and each user then counts once in each subtotal.  A user's rows are
+# gathered before they are copied for the 16 subtotals, so the copies go straight into the sums: CUBE would shuffle
+# all of them, with their users.
 ENGAGEMENT_CUBE = """
 WITH per_user AS (
   SELECT trunc(course_campaign_start_date, 'month') AS start_month, marketing_key, user_country, user_device_type, user_id,
@@ -23,18 +25,24 @@ WITH per_user AS (
     count_if(done AND kind = 'click') AS clicks, count_if(done AND kind = 'unsubscribe') AS unsubscribes
   FROM (SELECT *, event_count <=> 1 AS done, lower(btrim(event_type, ' \\t\\n\\u000B\\f\\r')) AS kind FROM {fact})
   GROUP BY ALL),
-subtotals AS (
-  SELECT grouping_id() AS left_out,
-    start_month, marketing_team, user_country, user_device_type, user_id,
-    sum(events) AS events, sum(sent) AS sent, sum(opens) AS opens, sum(clicks) AS clicks, sum(unsubscribes) AS unsubscribes
+by_user AS (
+  SELECT user_id, collect_list(struct(start_month, marketing_team, user_country, user_device_type, events, sent, opens, clicks, unsubscribes)) AS parts
   FROM per_user JOIN {teams} USING (marketing_key)
-  GROUP BY user_id, CUBE (start_month, marketing_team, user_country, user_device_type))
+  GROUP BY user_id),
+subtotals AS (
+  SELECT left_out, transform(parts, p -> struct(
+      if(left_out & 8 = 0, p.start_month, NULL) AS start_month, if(left_out & 4 = 0, p.marketing_team, NULL) AS marketing_team,
+      if(left_out & 2 = 0, p.user_country, NULL) AS user_country, if(left_out & 1 = 0, p.user_device_type, NULL) AS user_device_type)) AS places, parts
+  FROM by_user LATERAL VIEW explode(sequence(0, 15)) AS left_out),
+counted AS (
+  SELECT left_out, place.*, part.events, part.sent, part.opens, part.clicks, part.unsubscribes, if(array_position(places, place) = i + 1, 1, 0) AS users
+  FROM (SELECT left_out, places, i, places[i] AS place, part FROM subtotals LATERAL VIEW posexplode(parts) AS i, part))
 SELECT
   concat_ws(',', if(left_out & 8 = 0, 'start_month', NULL), if(left_out & 4 = 0, 'marketing_team', NULL),
     if(left_out & 2 = 0, 'user_country', NULL), if(left_out & 1 = 0, 'user_device_type', NULL)) AS grouped_by,
   start_month, marketing_team, user_country, user_device_type,
-  sum(events) AS events, count(*) AS users, sum(sent) AS sent, sum(opens) AS opens, sum(clicks) AS clicks, sum(unsubscribes) AS unsubscribes
-FROM subtotals
+  sum(events) AS events, sum(users) AS users, sum(sent) AS sent, sum(opens) AS opens, sum(clicks) AS clicks, sum(unsubscribes) AS unsubscribes
+FROM counted
 GROUP BY left_out, start_month, marketing_team, user_country, user_device_type
 """
 

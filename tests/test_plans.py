@@ -50,3 +50,7 @@ def test_emptied_folders_are_found_without_bringing_the_rows_of_a_load_together(
     gone = emptied_folders(before, after, ["load", "year"])
     assert "Join" not in _optimized(gone)
     assert {tuple(r) for r in gone.collect()} == {("b", None), ("c", 3)}
+
+
+def test_cube_copies_no_rows_before_a_shuffle(spark):
+    assert "Expand" not in _optimized(jobs.engagement_cube(spark, data("sf0.001")))
