@@ -9,6 +9,7 @@ them to one task.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 from operator import and_
 
@@ -57,6 +58,11 @@ def _lookup_columns(user_lookup: DataFrame, campaign_lookup: DataFrame) -> tuple
     return users, camps
 
 
+def salt_of(columns: Sequence[str]) -> Column:
+    """A number of 1 to ``NULL_KEY_SPREAD`` made from a row's values, to spread rows without a key."""
+    return (F.pmod(F.xxhash64(*columns), F.lit(NULL_KEY_SPREAD)) + 1).cast("int")
+
+
 def salted(key: Column, salt: Column) -> Column:
     """Join key (key, 0) for a present key, (NULL, salt) for a missing one."""
     return F.struct(key.alias("key"), F.when(key.isNull(), salt).otherwise(F.lit(0)).alias("salt"))
@@ -72,8 +78,9 @@ def resolve_events(clean_events: DataFrame, user_lookup: DataFrame, campaign_loo
     joins; events whose key is NULL are salted so they spread over many tasks.
     """
     users, camps = _lookup_columns(user_lookup, campaign_lookup)
-    events = clean_events.select(*EVENT_COLUMNS, *extra)
-    salt = F.pmod(F.xxhash64(*EVENT_COLUMNS), F.lit(NULL_KEY_SPREAD)) + 1
+    # The salt is a column of its own, so that the joins shuffle only what the result needs.
+    events = clean_events.select(*EVENT_COLUMNS, *extra, salt_of(EVENT_COLUMNS).alias("_salt"))
+    salt = F.col("_salt")
     by_campaign = events.join(
         camps, salted(F.col("campaign_id"), salt) == salted(F.col("c_campaign_id"), F.lit(0)), "left")
     resolved = by_campaign.join(
@@ -82,7 +89,7 @@ def resolve_events(clean_events: DataFrame, user_lookup: DataFrame, campaign_loo
         F.when(F.col("u_user_number").isNull(), F.lit(UNKNOWN_USER))
         .when(F.col("c_campaign_id").isNull(), F.lit(UNKNOWN_CAMPAIGN))
     )
-    return resolved.withColumn("reject_reason", reason)
+    return resolved.drop("_salt").withColumn("reject_reason", reason)
 
 
 def match_events(clean_events: DataFrame, user_lookup: DataFrame, campaign_lookup: DataFrame) -> DataFrame:

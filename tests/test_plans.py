@@ -54,3 +54,12 @@ def test_emptied_folders_are_found_without_bringing_the_rows_of_a_load_together(
 
 def test_cube_copies_no_rows_before_a_shuffle(spark):
     assert "Expand" not in _optimized(jobs.engagement_cube(spark, data("sf0.001")))
+
+
+def _join_conditions(df) -> list[str]:
+    return [line for line in _optimized(df).split("\n") if " Join " in f" {line.lstrip(' +-:')}"]
+
+
+def test_rejects_are_counted_without_shuffling_whole_events(spark):
+    joins = _join_conditions(jobs.rejected_event_summary(spark, data("sf0.001")))
+    assert joins and not any("xxhash64" in line for line in joins)
