@@ -63,3 +63,8 @@ def _join_conditions(df) -> list[str]:
 def test_rejects_are_counted_without_shuffling_whole_events(spark):
     joins = _join_conditions(jobs.rejected_event_summary(spark, data("sf0.001")))
     assert joins and not any("xxhash64" in line for line in joins)
+
+
+def test_reject_trend_does_not_shuffle_whole_events(spark):
+    joins = _join_conditions(jobs.rejected_event_trend(spark, data("sf0.001")))
+    assert joins and not any("xxhash64" in line for line in joins)
