@@ -10,7 +10,7 @@ from starmart.operators.dedup import tie_breakers
 from starmart.plans import duckdb_sql as q
 from starmart.plans.cleaning import clean_users, keep_latest
 from starmart.plans.dimensions import dim_user
-from starmart.plans.fact import NULL_KEY_SPREAD, salted
+from starmart.plans.fact import salt_of, salted
 
 TRACKED = ("user_name", "user_email", "user_country", "user_state", "user_timezone", "user_device_type")
 
@@ -67,10 +67,10 @@ def point_in_time_events(clean_events: DataFrame, versions: DataFrame) -> DataFr
     known = merged.select("_user", "_day", F.col("_as_of").isNull().alias("_asked"), F.last("_as_of", ignorenulls=True).over(so_far).alias("_as_of")).where(
         F.col("_asked") & F.col("_as_of").isNotNull())
 
-    salt = F.pmod(F.xxhash64(*clean_events.columns), F.lit(NULL_KEY_SPREAD)) + 1
-    events = clean_events.withColumn("_event_day", day)
+    # A column of its own: the join then shuffles only what the result needs.
+    events = clean_events.withColumns({"_event_day": day, "_salt": salt_of(clean_events.columns)})
     joined = events.join(
-        known, (salted(F.col("user_id"), salt) == salted(F.col("_user"), F.lit(0))) & (F.col("_event_day") == F.col("_day")), "left")
+        known, (salted(F.col("user_id"), F.col("_salt")) == salted(F.col("_user"), F.lit(0))) & (F.col("_event_day") == F.col("_day")), "left")
     return joined.select(
         "campaign_id", "user_id", "campaign_date", "event_type", "event_status", "user_response_time_in_days",
         *[F.col(f"_as_of.{c}").alias(c) for c in AS_OF_COLUMNS])

@@ -68,3 +68,8 @@ def test_rejects_are_counted_without_shuffling_whole_events(spark):
 def test_reject_trend_does_not_shuffle_whole_events(spark):
     joins = _join_conditions(jobs.rejected_event_trend(spark, data("sf0.001")))
     assert joins and not any("xxhash64" in line for line in joins)
+
+
+def test_events_as_of_a_day_are_joined_by_stored_salts(spark):
+    joins = _join_conditions(jobs.point_in_time_events(spark, data("sf0.001")))
+    assert joins and not any("xxhash64" in line for line in joins)
