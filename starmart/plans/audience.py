@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions import int_text
 from starmart.plans import duckdb_sql as q
-from starmart.plans.fact import FACT_ROWS_CTE
+from starmart.plans.fact import FACT_ROWS_CTE, dealt
 from starmart.plans.identity import normalised_email
 from starmart.plans.reports import with_kind
 from starmart.sources.schemas import EVENT_KINDS
@@ -106,7 +106,7 @@ def campaign_overlap_with(fact: DataFrame, campaign_id: str) -> DataFrame:
 def journey_paths(clean_events: DataFrame) -> DataFrame:
     """How many recipients take each path through a campaign: its steps by first date, those of one day in funnel order."""
     done = with_kind(clean_events).where((F.col("event_status") == 1) & F.col("campaign_date").isNotNull() & F.col("campaign_id").isNotNull() & F.col("user_id").isNotNull())
-    dates = done.groupBy("campaign_id", "user_id").agg(*[F.min(F.when(F.col("kind") == kind, F.col("campaign_date"))).alias(kind) for kind in EVENT_KINDS])
+    dates = dealt(done.select("campaign_id", "user_id", "kind", "campaign_date"), "campaign_id", "user_id").groupBy("campaign_id", "user_id").agg(*[F.min(F.when(F.col("kind") == kind, F.col("campaign_date"))).alias(kind) for kind in EVENT_KINDS])
     step = [F.when(F.col(kind).isNotNull(), F.struct(F.col(kind).alias("day"), F.lit(i).alias("place"), F.lit(kind).alias("kind"))) for i, kind in enumerate(EVENT_KINDS)]
     steps = dates.select("user_id", F.array_sort(F.array_compact(F.array(*step))).alias("steps"))
     paths = steps.select(

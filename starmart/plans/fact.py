@@ -58,6 +58,15 @@ def _lookup_columns(user_lookup: DataFrame, campaign_lookup: DataFrame) -> tuple
     return users, camps
 
 
+def dealt(rows: DataFrame, *keys: str) -> DataFrame:
+    """Rows dealt by ``keys`` over ``spark.sql.shuffle.partitions`` partitions that adaptive execution leaves apart.
+
+    It merges partitions by their compressed size, and events compress so well that a merged one takes gigabytes once it is
+    sorted or grouped.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def salt_of(columns: Sequence[str]) -> Column:
     """A number of 1 to ``NULL_KEY_SPREAD`` made from a row's values, to spread rows without a key."""
     return (F.pmod(F.xxhash64(*columns), F.lit(NULL_KEY_SPREAD)) + 1).cast("int")
@@ -98,11 +107,13 @@ def match_events(clean_events: DataFrame, user_lookup: DataFrame, campaign_looku
     Inner joins let Spark drop NULL keys before the shuffle, so this is the cheaper
     path when the rejects are not needed.  Campaigns join first: the shuffle for the users then
     follows, which lets adaptive execution split a campaign that holds many of the events.
+
+    The shuffle for the users keeps all its partitions (:func:`dealt`), and what is then grouped by user stays where it is.
     """
     users, camps = _lookup_columns(user_lookup, campaign_lookup)
     events = clean_events.select(*EVENT_COLUMNS)
-    matched = events.join(camps, F.col("campaign_id") == F.col("c_campaign_id")).join(
-        users, F.col("user_id") == F.col("u_user_number"))
+    known = dealt(events.join(camps, F.col("campaign_id") == F.col("c_campaign_id")), "user_id")
+    matched = known.join(users, F.col("user_id") == F.col("u_user_number"))
     return matched.withColumn("reject_reason", F.lit(None).cast("string"))
 
 

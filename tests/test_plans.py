@@ -73,3 +73,7 @@ def test_reject_trend_does_not_shuffle_whole_events(spark):
 def test_events_as_of_a_day_are_joined_by_stored_salts(spark):
     joins = _join_conditions(jobs.point_in_time_events(spark, data("sf0.001")))
     assert joins and not any("xxhash64" in line for line in joins)
+
+
+def test_daily_funnel_keeps_its_partitions_apart(spark):
+    assert "REPARTITION_BY_NUM" in _plan(jobs.campaign_daily_funnel(spark, data("sf0.001")))
