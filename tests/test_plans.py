@@ -77,3 +77,7 @@ def test_events_as_of_a_day_are_joined_by_stored_salts(spark):
 
 def test_daily_funnel_keeps_its_partitions_apart(spark):
     assert "REPARTITION_BY_NUM" in _plan(jobs.campaign_daily_funnel(spark, data("sf0.001")))
+
+
+def test_monthly_activity_keeps_its_partitions_apart(spark):
+    assert "REPARTITION_BY_NUM" in _plan(jobs.monthly_campaign_activity(spark, data("sf0.001")))
