@@ -81,3 +81,7 @@ def test_daily_funnel_keeps_its_partitions_apart(spark):
 
 def test_monthly_activity_keeps_its_partitions_apart(spark):
     assert "REPARTITION_BY_NUM" in _plan(jobs.monthly_campaign_activity(spark, data("sf0.001")))
+
+
+def test_event_counts_keep_their_partitions_apart(spark):
+    assert "REPARTITION_BY_NUM" in _plan(jobs.campaign_event_counts(spark, data("sf0.001")))
