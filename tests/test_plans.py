@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from starmart import jobs
+from starmart.plans import propensity
 from starmart.sources.store import emptied_folders
 from tests.conftest import data
 
@@ -85,3 +86,7 @@ def test_monthly_activity_keeps_its_partitions_apart(spark):
 
 def test_event_counts_keep_their_partitions_apart(spark):
     assert "REPARTITION_BY_NUM" in _plan(jobs.campaign_event_counts(spark, data("sf0.001")))
+
+
+def test_propensity_features_keep_their_partitions_apart(spark):
+    assert "REPARTITION_BY_NUM" in _plan(propensity.user_features(jobs.Export(spark, data("sf0.001")).report_rows()))
