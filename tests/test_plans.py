@@ -90,3 +90,7 @@ def test_event_counts_keep_their_partitions_apart(spark):
 
 def test_propensity_features_keep_their_partitions_apart(spark):
     assert "REPARTITION_BY_NUM" in _plan(propensity.user_features(jobs.Export(spark, data("sf0.001")).report_rows()))
+
+
+def test_funnel_keeps_its_partitions_apart(spark):
+    assert "REPARTITION_BY_NUM" in _plan(jobs.campaign_funnel(spark, data("sf0.001")))
