@@ -94,3 +94,7 @@ def test_propensity_features_keep_their_partitions_apart(spark):
 
 def test_funnel_keeps_its_partitions_apart(spark):
     assert "REPARTITION_BY_NUM" in _plan(jobs.campaign_funnel(spark, data("sf0.001")))
+
+
+def test_journeys_keep_their_partitions_apart(spark):
+    assert "REPARTITION_BY_NUM" in _plan(jobs.journey_paths(spark, data("sf0.001")))
