@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from starmart import jobs
+from starmart.operators import profile
 from starmart.plans import propensity
 from starmart.sources.store import emptied_folders
 from tests.conftest import data
@@ -98,3 +99,11 @@ def test_funnel_keeps_its_partitions_apart(spark):
 
 def test_journeys_keep_their_partitions_apart(spark):
     assert "REPARTITION_BY_NUM" in _plan(jobs.journey_paths(spark, data("sf0.001")))
+
+
+def test_duplicates_are_grouped_by_a_digest(spark):
+    texts = [("a", "b"), ("a", "b"), ("ab", ""), ("", "ab"), (None, "ab"), ("-", "ab"), ("1:a", None)]
+    df = spark.createDataFrame([(*t, 1) for t in texts] + [("a", "b", 2)], "x string, y string, n int")
+    report = profile.duplicate_report({"t": df})
+    assert [tuple(r) for r in report.collect()] == [("t", 8, 7, 1, 1)]
+    assert "sha2" in _optimized(report)
