@@ -35,7 +35,7 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document a mix of all sources takes; labelled quality weighs in."""
-    docs = read(spark, folder, "documents").select("doc_id", "text", "source")
+    docs = mixing.sizes(read(spark, folder, "documents"))
     mixed = mixing.mix_sources(mixing.with_quality(docs, read(spark, folder, "labels")), F.col("quality"))
     return mixed.select("doc_id", "size", "source_size", "target", "taken")
 

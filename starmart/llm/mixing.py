@@ -23,6 +23,11 @@ def word_count(text: str | Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
 
 
+def sizes(docs: DataFrame) -> DataFrame:
+    """(doc_id, source, size): all that the mix needs to know, so that joins before it don't shuffle texts."""
+    return docs.select("doc_id", "source", word_count("text").alias("size"))
+
+
 def source_targets(sized: DataFrame, weights: Sequence[float] = WEIGHTS, most: int = MOST_EPOCHS) -> DataFrame:
     """(source, source_size, target) for (source, size) rows.
 
@@ -51,8 +56,8 @@ def source_targets(sized: DataFrame, weights: Sequence[float] = WEIGHTS, most: i
 def mix_sources(docs: DataFrame, quality: Column | None = None, seed: int = 0) -> DataFrame:
     """How many times the mix takes each document.
 
-    ``docs`` has ``doc_id``, ``text`` and ``source``; ``quality`` is a positive weight (1 where it is
-    null or not positive).  Returns (doc_id, source, size, source_size, target, copies, taken), sizes in
+    ``docs`` has ``doc_id``, ``source`` and ``text``, or instead of the text its ``size`` (:func:`sizes`); ``quality`` is a positive
+    weight (1 where it is null or not positive).  Returns (doc_id, source, size, source_size, target, copies, taken), sizes in
     words, one row for each row of ``docs``.  A document's key depends on its id, so reruns agree.
 
     A document is taken in the partial pass if at least half of it fits below what is left of the target, so a
@@ -61,7 +66,8 @@ def mix_sources(docs: DataFrame, quality: Column | None = None, seed: int = 0) -
     """
     weight = F.lit(1.0) if quality is None else F.when(quality > 0, quality.cast("double")).otherwise(1.0)
     uniform = (F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed)), 11).cast("double") + 0.5) * 2.0**-53
-    sized = docs.select("doc_id", "source", word_count("text").alias("size"), (-F.log(uniform) / weight).alias("key"))
+    size = word_count("text") if "text" in docs.columns else F.col("size")
+    sized = docs.select("doc_id", "source", size.alias("size"), (-F.log(uniform) / weight).alias("key"))
     sized = sized.withColumn("bin", F.floor((1 - F.exp(-F.col("key"))) * BINS).cast("int"))
     bins = sized.groupBy("source", "bin").agg(F.sum("size").alias("bin_size"))
     before = Window.partitionBy("source").orderBy("bin").rowsBetween(Window.unboundedPreceding, -1)

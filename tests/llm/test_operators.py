@@ -14,7 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from starmart.llm import bpe, chat, html_text, language_id, mixing, near_duplicates, repeated_passages, url_rules, vector_duplicates, vector_search
+from starmart.llm import bpe, chat, html_text, jobs, language_id, mixing, near_duplicates, repeated_passages, url_rules, vector_duplicates, vector_search
 
 DOCS = "doc_id long, text string, source string, lang string"
 
@@ -168,6 +168,16 @@ def test_mix_reaches_its_targets(spark):
     assert all(abs(total[s] - target[s]) <= 17 for s in size)
 
 
+def test_mix_joins_labels_without_texts(spark, tmp_path):
+    """Labels join sizes: no shuffle or sort carries the texts."""
+    spark.createDataFrame([(i, "a b c", "s", None) for i in range(50)], DOCS).write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(i, i % 2) for i in range(50)], "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    mixed = jobs.source_mix(spark, str(tmp_path))
+    below = mixed._jdf.queryExecution().optimizedPlan().toString().split("Join LeftOuter")[1:]
+    assert below and all("regexp" in part.split("Relation")[0] for part in below)
+    assert sum(r.taken for r in mixed.collect()) == 150
+
+
 def test_mix_takes_documents_without_an_id(spark):
     """Weights 5 and 2 over equal sources: 10/7 of the first and 4/7 of the second."""
     rows = [(i if i % 2 else None, f"{i} w w w w", "ab"[i >= 200], None) for i in range(400)]
