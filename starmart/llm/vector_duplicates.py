@@ -1,15 +1,15 @@
-"""Near-duplicate vectors, found with hierarchical navigable small-world graphs.
+"""Near-duplicate vectors, found with a hierarchical navigable small-world graph.
 
-Vectors are dealt to shards.  A shard's graph links each vector to near ones, with a sparser graph over
-a part of them on top of each layer; a search goes down through the layers and then keeps a beam of the nearest
-seen so far.  Every vector searches every shard.  A beam that is full of duplicates is widened, and so are
-all beams of a shard if a comparison with brute force on a sample finds duplicates missing.
+The graph holds landmarks, a sample of the vectors.  It links each to near ones, with a sparser graph over a part of them on top of
+each layer; a search goes down through the layers and then keeps a beam of the nearest seen so far.  Every vector looks for the few
+landmarks nearest to it.  Duplicates find the same ones, so only vectors that share a landmark are compared, exactly.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,19 +19,23 @@ from starmart.llm.vectors import cosines, matrix, unit, usable
 
 LINKS, FANOUT, BATCH = 16, 16, 512
 
+# A landmark for about so many vectors, at most so many in all, and how many of them each vector looks for.
+ROWS_A_LANDMARK, MOST_LANDMARKS, LANDMARKS_EACH = 128, 4096, 8
+# Landmarks that are closer to each other than this would part a dense group.
+CLOSE = 0.8
+
 
 class SmallWorld:
     """A layered graph over unit vectors, whose first rows form the upper layers."""
 
-    def __init__(self, rows: np.ndarray, layers: list[np.ndarray] | None = None):
+    def __init__(self, rows: np.ndarray):
         self.rows = rows.astype(np.float32)
         sizes = [len(rows)]
         while sizes[-1] > 4 * FANOUT:
             sizes.append(sizes[-1] // FANOUT)
-        self.layers = [np.full((n, 2 * LINKS), -1, np.int32) for n in sizes] if layers is None else layers
-        if layers is None:
-            for level in range(len(sizes) - 1, -1, -1):
-                self._build(level)
+        self.layers = [np.full((n, 2 * LINKS), -1, np.int32) for n in sizes]
+        for level in range(len(sizes) - 1, -1, -1):
+            self._build(level)
 
     def _build(self, level: int) -> None:
         """Insert a layer's vectors in growing batches, each found its neighbours among those before it."""
@@ -118,36 +122,35 @@ class SmallWorld:
         order = np.argsort(-score, axis=1, kind="stable")
         return np.take_along_axis(ids, order, axis=1), np.take_along_axis(score, order, axis=1)
 
-    def within(self, queries: np.ndarray, least: float, width: int) -> tuple[np.ndarray, np.ndarray]:
-        """(query, row) pairs with a cosine of about ``least`` or more; full beams are widened and searched again."""
-        queries, out, todo = queries.astype(np.float32), [], np.arange(len(queries))
-        while len(todo):
-            width, again = min(width, len(self.rows)), []
-            for lo in range(0, len(todo), BATCH):
-                some = todo[lo:lo + BATCH]
-                ids, score = self._beam(0, queries[some], self._entry(0, queries[some], len(self.rows)), width)
-                full = (score[:, -1] >= least) & (width < len(self.rows))
-                row, slot = np.nonzero((score >= least) & ~full[:, None])
-                out.append((some[row], ids[row, slot]))
-                again.append(some[full])
-            todo, width = np.concatenate(again), 4 * width
-        return tuple(np.concatenate(c) for c in zip(*out, strict=True)) if out else (np.zeros(0, np.int64),) * 2
-
-    def links(self, queries: np.ndarray, least: float, width: int = 48, audited: int = 256, recall: float = 0.9) -> tuple[np.ndarray, np.ndarray]:
-        """As :meth:`within`, widening all beams until a sample of the queries finds enough of its nearest vectors.
-
-        The few nearest of each are looked for whether or not they are duplicates, so the audit also tells something where
-        duplicates are rare; of those, none may be missing.
-        """
-        sample = queries[np.linspace(0, len(queries) - 1, min(audited, len(queries))).astype(int)].astype(np.float32)
-        score, few = sample @ self.rows.T, min(5, len(self.rows))
-        true, last = (score >= least).sum(), np.partition(score, -few, axis=1)[:, -few]
-        while width < len(self.rows):
-            near = self._beam(0, sample, self._entry(0, sample, len(self.rows)), width)[1][:, :few]
-            if (near >= last[:, None] - 1e-6).mean() >= recall and len(self.within(sample, least, width)[0]) >= true:
-                break
-            width *= 2
-        return self.within(queries, least, width)
+    def nearest(self, queries: np.ndarray, k: int) -> np.ndarray:
+        """About the ``k`` nearest rows of each query, -1 where there are fewer."""
+        queries, width = queries.astype(np.float32), min(4 * k, len(self.rows))
+        found = [self._beam(0, some, self._entry(0, some, len(self.rows)), width)[0][:, :k] for some in np.split(queries, range(BATCH, len(queries), BATCH))]
+        return np.concatenate(found)
+
+
+def landmark_graph(sample: np.ndarray, threshold: float, recall: float = 0.995) -> SmallWorld:
+    """A graph over as many of the ``sample`` as leave duplicates together.
+
+    A fifth of the sample is kept apart for an audit: each of these gets a partner made at just the threshold.  While too many of
+    them share no landmark with it, there are too many landmarks.
+    """
+    sample, fifth = unit(sample), np.arange(len(sample)) % 5 == 4
+    rows, asked = sample[~fifth], sample[fifth]
+    close = [(np.tril(rows[lo:lo + BATCH] @ rows.T, lo - 1) >= CLOSE).any(axis=1) for lo in range(0, len(rows), BATCH)]
+    rows = rows[~np.concatenate(close)]
+    aside = np.random.default_rng(0).normal(size=asked.shape)
+    aside -= (aside * asked).sum(axis=1, keepdims=True) * asked
+    partner = threshold * asked + np.sqrt(1 - threshold**2) * aside / np.maximum(np.linalg.norm(aside, axis=1, keepdims=True), 1e-9)
+    while True:
+        world = SmallWorld(rows)
+        if len(rows) <= LANDMARKS_EACH or _shared(world.nearest(asked, LANDMARKS_EACH), world.nearest(partner, LANDMARKS_EACH)).any(axis=(1, 2)).mean() >= recall:
+            return world
+        rows = rows[:max(len(rows) // 2, LANDMARKS_EACH)]
+
+
+def _shared(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    return (a[:, :, None] == b[:, None, :]) & (a[:, :, None] >= 0)
 
 
 def _lowest(a: np.ndarray, b: np.ndarray, n: int) -> np.ndarray:
@@ -164,7 +167,7 @@ def _lowest(a: np.ndarray, b: np.ndarray, n: int) -> np.ndarray:
         label = new
 
 
-def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.95, shards: int = 4, shard_rows: int = 100_000, chunk: int = 8192) -> DataFrame:
+def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.95, part_rows: int = 8192) -> DataFrame:
     """Group vectors linked by a cosine of at least ``threshold``, directly or through others.
 
     ``vectors`` has vec_id and embedding.  Returns (vec_id, n_links, component_id, kept): how many other vectors are
@@ -174,50 +177,60 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.95, shards:
 
     Vectors are compared with those of their own length.
 
-    There are at least ``shards`` shards and one for every ``shard_rows`` vectors.  A task searches one shard for a
-    chunk of the vectors; of the links that it finds it returns each vector's count and one link per vector
-    that keeps groups together, never all pairs.
+    The vectors of a landmark are dealt to parts of about ``part_rows``, and a task compares two parts.  Of the links that it finds it
+    returns each vector's count and one link per vector that keeps groups together, never all pairs.
     """
+    tasks = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     rows = usable(vectors).dropDuplicates(["vec_id"])
-    copies = stored(rows.groupBy("vector").agg(F.min("vec_id").alias("node"), F.count(F.lit(1)).alias("copies")), "nodes")
-    count = copies.count()
-    shards = max(shards, -(-count // shard_rows))
-    chunks = max(1, -(-count // chunk))
-    nodes = copies.select("node", "copies", "vector", F.pmod(F.xxhash64("node"), F.lit(shards)).cast("int").alias("shard"), F.size("vector").alias("length"))
-
-    def build(table: pa.Table) -> pa.Table:
-        table = table.take(pa.array(np.argsort(table["order"].to_numpy(), kind="stable")))
-        world = SmallWorld(unit(matrix(table["vector"])))
-        links = [[layer[i].tolist() for layer in world.layers if i < len(layer)] for i in range(table.num_rows)]
-        return table.select(["length", "shard", "node", "copies", "vector"]).append_column("place", pa.array(np.arange(table.num_rows))).append_column("links", pa.array(links, pa.list_(pa.list_(pa.int32()))))
-
-    graph = stored(
-        nodes.withColumn("order", F.xxhash64("node", F.lit(1))).groupBy("length", "shard")
-        .applyInArrow(build, "length int, shard int, node long, copies long, vector array<double>, place long, links array<array<int>>"), "graph")
-
-    def query(asked: pa.Table, held: pa.Table) -> pa.Table:
-        if not asked.num_rows or not held.num_rows:
-            return schema.empty_table()
-        held = held.take(pa.array(np.argsort(held["place"].to_numpy())))
-        per_row = held["links"].to_pylist()
-        depth = max(map(len, per_row))
-        layers = [np.array([r[level] for r in per_row if len(r) > level], np.int32) for level in range(depth)]
-        rows, queries = unit(matrix(held["vector"])), unit(matrix(asked["vector"]))
-        q, r = SmallWorld(rows, layers).links(queries, threshold - 1e-5)
-        ids, nodes = asked["node"].to_numpy(), held["node"].to_numpy()
-        exact = np.concatenate([cosines(queries[q[i:i + 100_000]], rows[r[i:i + 100_000]]) for i in range(0, len(q), 100_000)] or [np.zeros(0)])
-        linked = (exact >= threshold) & (ids[q] != nodes[r])
-        q, r = q[linked], r[linked]
-        known, number = np.unique(np.concatenate([ids[q], nodes[r]]), return_inverse=True)
-        low = known[_lowest(number[:len(q)], number[len(q):], len(known))]
-        total = dict(zip(*(x.tolist() for x in _sums(ids[q], held["copies"].to_numpy()[r])), strict=True))
-        return pa.table([pa.array(known), pa.array(low), pa.array([total.get(i, 0) for i in known.tolist()], pa.int64())], schema=schema)
-
-    schema = pa.schema([("node", pa.int64()), ("linked", pa.int64()), ("n_links", pa.int64())])
-    asked = nodes.select("node", "vector", "length", F.pmod(F.xxhash64("node", F.lit(2)), F.lit(chunks)).cast("int").alias("chunk"), F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard"))
-    held = graph.toDF(*graph.columns).select("*", F.explode(F.sequence(F.lit(0), F.lit(chunks - 1))).alias("chunk"))
-    found = stored(
-        asked.groupBy("length", "shard", "chunk").cogroup(held.groupBy("length", "shard", "chunk")).applyInArrow(query, "node long, linked long, n_links long"), "links")
+    grouped = rows.groupBy("vector").agg(F.min("vec_id").alias("node"), F.count(F.lit(1)).alias("copies"))
+    copies = stored(grouped.repartition(tasks, "node"), "nodes")
+    one_in = max(ROWS_A_LANDMARK, -(-copies.count() // MOST_LANDMARKS))
+    sample = copies.where(F.pmod(F.xxhash64("node", F.lit(1)), F.lit(one_in)) == 0).select("vector", F.size("vector").alias("length")).orderBy("length", F.xxhash64("vector")).toArrow()
+    lengths = sample["length"].to_numpy()
+    graphs = {int(n): landmark_graph(matrix(sample["vector"].filter(pa.array(lengths == n))), threshold) for n in np.unique(lengths)}
+
+    def route(batches):
+        for batch in batches:
+            sizes = pc.list_value_length(batch["vector"]).to_numpy(zero_copy_only=False)
+            for n in np.unique(sizes):
+                some = batch.filter(pa.array(sizes == n))
+                near = graphs[n].nearest(unit(matrix(some["vector"])), LANDMARKS_EACH) if n in graphs else np.zeros((len(some), 1), int)
+                marks = pa.array([m[m >= 0] for m in near.astype(np.int32)], pa.list_(pa.int32()))
+                yield pa.RecordBatch.from_arrays([*(some[c] for c in ("node", "copies", "vector")), marks], ["node", "copies", "vector", "marks"])
+
+    routed = stored(copies.select("node", "copies", "vector").mapInArrow(route, "node long, copies long, vector array<double>, marks array<int>"), "routed")
+    marked = routed.select("*", F.size("vector").alias("length"), F.explode("marks").alias("mark"))
+    parts = marked.groupBy("length", "mark").agg(F.ceil(F.count(F.lit(1)) / part_rows).cast("int").alias("parts"))
+    own = marked.join(F.broadcast(parts), ["length", "mark"]).withColumn("part", F.pmod(F.xxhash64("node", F.lit(2)), F.col("parts")).cast("int"))
+    pairs = own.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).select(
+        "length", "mark", F.least("part", "other").alias("first"), F.greatest("part", "other").alias("second"), "part", "node", "copies", "vector", "marks")
+    keys = ["length", "mark", "first", "second"]
+
+    def compare(table: pa.Table) -> pa.Table:
+        mark, first, second = (table[c][0].as_py() for c in keys[1:])
+        units, part, copied = unit(matrix(table["vector"])), table["part"].to_numpy(), table["copies"].to_numpy()
+        marks = np.array([m + [-1] * (LANDMARKS_EACH - len(m)) for m in table["marks"].to_pylist()])
+        rough, left, right = units.astype(np.float32), np.flatnonzero(part == first), np.flatnonzero(part == second)
+        n_links, group, at_once = np.zeros(len(units), np.int64), np.arange(len(units)), max(1, 6_400_000 // units.shape[1])
+        for lo in range(0, len(left), BATCH):
+            a, b = np.nonzero(rough[left[lo:lo + BATCH]] @ rough[right].T >= threshold - 1e-5)
+            a, b = left[lo:lo + BATCH][a], right[b]
+            if first == second:
+                a, b = a[a < b], b[a < b]
+            for at in range(0, len(a), at_once):
+                x, y = a[at:at + at_once], b[at:at + at_once]
+                # A pair that shares several landmarks counts at the first of them.
+                earlier = (_shared(marks[x], marks[y]) & (marks[x] < mark)[:, :, None]).any(axis=(1, 2))
+                linked = ~earlier & (cosines(units[x], units[y]) >= threshold)
+                x, y = x[linked], y[linked]
+                np.add.at(n_links, x, copied[y])
+                np.add.at(n_links, y, copied[x])
+                if len(x):
+                    group = _lowest(np.concatenate([x, np.arange(len(group))]), np.concatenate([y, group]), len(group))
+        known, nodes = n_links > 0, table["node"].to_numpy()
+        return pa.table({"node": nodes[known], "linked": nodes[group[known]], "n_links": n_links[known]})
+
+    found = stored(pairs.repartition(tasks, *keys).groupBy(*keys).applyInArrow(compare, "node long, linked long, n_links long"), "links")
     groups = components(found.select(F.col("node").alias("a"), F.col("linked").alias("b"))).toDF("node", "component_id")
     linked = found.groupBy("node").agg(F.sum("n_links").alias("n_links"))
     told = copies.join(linked, "node", "left").join(groups, "node", "left").select(
@@ -226,8 +239,3 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.95, shards:
     return ids.join(rows.join(told, "vector").drop("vector"), "vec_id", "left").select(
         "vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), F.coalesce("component_id", "vec_id").alias("component_id"),
         (F.coalesce("component_id", "vec_id") == F.col("vec_id")).alias("kept"))
-
-
-def _sums(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    known, number = np.unique(keys, return_inverse=True)
-    return known, np.bincount(number, values, len(known)).astype(np.int64)

@@ -14,7 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from starmart.llm import bpe, chat, html_text, jobs, language_id, mixing, near_duplicates, repeated_passages, url_rules, vector_duplicates, vector_search
+from starmart.llm import bpe, chat, html_text, jobs, language_id, mixing, near_duplicates, repeated_passages, url_rules, vector_duplicates, vector_search, vectors
 
 DOCS = "doc_id long, text string, source string, lang string"
 
@@ -250,6 +250,25 @@ def test_vectors_equal_brute_force(spark):
     assert len(found) == 20 and sum(hits) >= 0.9 * 100
 
 
+def test_vectors_are_compared_by_landmark(spark):
+    """Thousands of vectors with pairs at just the threshold and a dense group, in parts; few are compared with all."""
+    rng = np.random.default_rng(8)
+    rows = vectors.unit(rng.normal(size=(6000, 32)))
+    aside = rng.normal(size=(1000, 32))
+    aside -= (aside * rows[:1000]).sum(axis=1, keepdims=True) * rows[:1000]
+    rows[1000:2000] = 0.951 * rows[:1000] + np.sqrt(1 - 0.951**2) * vectors.unit(aside)
+    rows[2000:2600] = rows[2000] + rng.normal(size=(600, 32)) * 0.03
+    frame = spark.createDataFrame([(i, r.tolist()) for i, r in enumerate(rows)], "vec_id long, embedding array<double>")
+    unit = vectors.unit(rows)
+    links = (unit @ unit.T >= 0.95).sum(axis=1) - 1
+    got = {r.vec_id: r for r in vector_duplicates.near_duplicate_vectors(frame, part_rows=500).collect()}
+    found = np.array([got[i].n_links for i in range(6000)])
+    assert (found <= links).all() and found.sum() >= 0.99 * links.sum() and (found[:2000] == links[:2000]).mean() >= 0.99
+    assert {got[i].component_id for i in range(2000, 2600)} == {2000} and sum(got[i].component_id == i - 1000 for i in range(1000, 2000)) >= 990
+    graph = vector_duplicates.landmark_graph(rows[2600:], 0.95)
+    assert len(graph.rows) > 1000 and graph.nearest(unit[:10], 8).shape == (10, 8)
+
+
 def test_vectors_of_two_lengths_and_no_queries(spark):
     rng = np.random.default_rng(6)
     long, short = rng.normal(size=(30, 8)), rng.normal(size=(20, 3))
