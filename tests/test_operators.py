@@ -121,6 +121,15 @@ def test_number_rows_spreads_a_huge_group_of_copies(spark, monkeypatch):
     assert [r.v for r in got] == sorted(["same"] * 4000 + [str(i) for i in range(2000)])
 
 
+def test_number_rows_of_stored_files_without_counting_copies(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(numbering, "_told_apart", None)
+    spark.range(6000).select(F.when(F.col("id") < 4000, "same").otherwise(F.col("id").cast("string")).alias("v")).write.parquet(f"{tmp_path}/rows")
+    numbered = number_rows(spark.read.parquet(f"{tmp_path}/rows"), [F.col("v").asc()], "key", partitions=8, from_files=True)
+    got = numbered.orderBy("key").collect()
+    assert [r.key for r in got] == list(range(1, 6001))
+    assert [r.v for r in got] == sorted(["same"] * 4000 + [str(i) for i in range(4000, 6000)])
+
+
 def test_connected_components_settle_a_long_chain(spark):
     # Made-up chain: item i shares value v(i) with item i + 1, so the chain has 200 links.
     pairs = [(f"i{i:04d}", f"v{i}") for i in range(201)] + [(f"i{i + 1:04d}", f"v{i}") for i in range(200)]
