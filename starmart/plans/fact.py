@@ -48,6 +48,9 @@ CAMPAIGN_COLUMNS = (
 # partitions instead of sending all of them to the one partition NULL hashes to.
 NULL_KEY_SPREAD = 1024
 
+# The events of one campaign meet it in up to so many tasks.
+CAMPAIGN_SHARES = 8
+
 
 def _lookup_columns(user_lookup: DataFrame, campaign_lookup: DataFrame) -> tuple[DataFrame, DataFrame]:
     users = users_by_number(user_lookup).select(
@@ -105,14 +108,17 @@ def match_events(clean_events: DataFrame, user_lookup: DataFrame, campaign_looku
     """The matched events only, by inner joins, in the shape of :func:`resolve_events`.
 
     Inner joins let Spark drop NULL keys before the shuffle, so this is the cheaper
-    path when the rejects are not needed.  Campaigns join first: the shuffle for the users then
-    follows, which lets adaptive execution split a campaign that holds many of the events.
+    path when the rejects are not needed.
 
-    The shuffle for the users keeps all its partitions (:func:`dealt`), and what is then grouped by user stays where it is.
+    Both shuffles keep all their partitions (:func:`dealt`), and what is then grouped by user stays where it is.  A campaign that
+    holds many of the events is split by user into ``CAMPAIGN_SHARES``.
     """
     users, camps = _lookup_columns(user_lookup, campaign_lookup)
-    events = clean_events.select(*EVENT_COLUMNS)
-    known = dealt(events.join(camps, F.col("campaign_id") == F.col("c_campaign_id")), "user_id")
+    share = F.pmod(F.xxhash64("user_id"), F.lit(CAMPAIGN_SHARES)).cast("int")
+    events = clean_events.select(*EVENT_COLUMNS, share.alias("_share")).where("campaign_id is not null and user_id is not null")
+    camps = camps.withColumn("_c_share", F.explode(F.sequence(F.lit(0), F.lit(CAMPAIGN_SHARES - 1))))
+    same = (F.col("campaign_id") == F.col("c_campaign_id")) & (F.col("_share") == F.col("_c_share"))
+    known = dealt(dealt(events, "campaign_id", "_share").join(camps, same).drop("_share", "_c_share"), "user_id")
     matched = known.join(users, F.col("user_id") == F.col("u_user_number"))
     return matched.withColumn("reject_reason", F.lit(None).cast("string"))
 

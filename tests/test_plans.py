@@ -85,6 +85,11 @@ def test_monthly_activity_keeps_its_partitions_apart(spark):
     assert "REPARTITION_BY_NUM" in _plan(jobs.monthly_campaign_activity(spark, data("sf0.001")))
 
 
+def test_events_meet_their_campaigns_in_partitions_that_stay_apart(spark):
+    plan = _plan(jobs.monthly_campaign_activity(spark, data("sf0.001")))
+    assert any("REPARTITION_BY_NUM" in line and "_share" in line for line in plan.splitlines())
+
+
 def test_event_counts_keep_their_partitions_apart(spark):
     assert "REPARTITION_BY_NUM" in _plan(jobs.campaign_event_counts(spark, data("sf0.001")))
 
