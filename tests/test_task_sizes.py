@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import re
 
+import pytest
+
 from starmart import jobs
 from starmart.operators.numbering import number_rows
 from starmart.plans import fact
@@ -17,6 +19,20 @@ def _partitions(df):
     return [int(n) for n in re.findall(r"hashpartitioning\([^\n]*, (\d+)\), REPARTITION_BY_NUM", plan)]
 
 
+@pytest.mark.parametrize("job", ["campaign_event_counts"])
+def test_larger_files_are_dealt_over_more_tasks(spark, monkeypatch, job):
+    from starmart.plans.propensity import user_features
+
+    def planned():
+        if job == "unsubscribe_features":
+            return user_features(jobs.Export(spark, data("sf0.01")).report_rows())
+        return getattr(jobs, job)(spark, data("sf0.01"))
+
+    assert set(_partitions(planned())) == {8}
+    monkeypatch.setattr(store, "BYTES_A_TASK", 16 << 10)
+    assert min(_partitions(planned())) > 30
+
+
 def test_stored_rows_are_numbered_in_more_ranges_if_they_are_larger(spark, monkeypatch, tmp_path):
     spark.range(20_000).selectExpr("id", "md5(cast(id as string)) text").write.parquet(str(tmp_path / "rows"))
     rows = spark.read.parquet(str(tmp_path / "rows"))
