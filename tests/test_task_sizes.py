@@ -19,7 +19,7 @@ def _partitions(df):
     return [int(n) for n in re.findall(r"hashpartitioning\([^\n]*, (\d+)\), REPARTITION_BY_NUM", plan)]
 
 
-@pytest.mark.parametrize("job", ["campaign_event_counts", "unsubscribe_features", "campaign_funnel", "rejected_event_trend", "rejected_events"])
+@pytest.mark.parametrize("job", ["campaign_event_counts", "unsubscribe_features", "campaign_funnel", "journey_paths", "rejected_events", "rejected_event_trend"])
 def test_larger_files_are_dealt_over_more_tasks(spark, monkeypatch, job):
     from starmart.plans.propensity import user_features
 
