@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from starmart import jobs
 from starmart.operators import profile
-from starmart.plans import propensity
+from starmart.plans import fact, propensity
 from starmart.sources.store import emptied_folders
 from tests.conftest import data
 
@@ -72,6 +72,15 @@ def test_reject_trend_does_not_shuffle_whole_events(spark):
     assert joins and not any("xxhash64" in line for line in joins)
 
 
+def test_only_events_without_a_key_are_salted(spark):
+    keys = [(1, "C1"), (None, "C1"), (1, None), (None, None)]
+    others = [f"'{c}' {c}" for c in fact.EVENT_COLUMNS if c not in ("user_id", "campaign_id")]
+    events = spark.createDataFrame(keys, "user_id long, campaign_id string").selectExpr("user_id", "campaign_id", *others)
+    assert [r[0] is None for r in events.select(fact.keyless_salt()).collect()] == [True, False, False, False]
+    resolved = jobs.Export(spark, data("sf0.001")).resolved()
+    assert any("_salt" in line and "CASE WHEN" in line for line in _optimized(resolved).splitlines())
+
+
 def test_events_as_of_a_day_are_joined_by_stored_salts(spark):
     joins = _join_conditions(jobs.point_in_time_events(spark, data("sf0.001")))
     assert joins and not any("xxhash64" in line for line in joins)
